@@ -54,3 +54,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers by shipping it with ``addPyFile``.
+
+    Called by the jobs that run Python on executors (``mapInPandas``); a no-op
+    after the first call in a session.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_isobar_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="isobar-pkg-"), "isobar.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._isobar_shipped = True

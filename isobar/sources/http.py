@@ -56,6 +56,8 @@ def http_fetch(requests_df: DataFrame, transport: Transport | None = None,
     ``partitions`` bounds the number of concurrent callers of the API. Rows with a
     null URL are passed through with null response fields and no call.
     """
+    from isobar.session import ship_package
+    ship_package(requests_df.sparkSession)
     transport = transport or RequestsTransport()
     out_schema = StructType(list(requests_df.schema.fields) + RESPONSE_FIELDS)
     if partitions:
