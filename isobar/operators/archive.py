@@ -122,3 +122,52 @@ def checkpoint_manifest_reconcile(stream_commits: DataFrame, archive_files: Data
               .when(F.col("files") > 0, "files_without_commit")
               .otherwise("pending"))
     return both.withColumn("status", status)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checkpoint and manifest audits.
+
+CONSUMER_LAG_SQL = r"""
+WITH ends AS (
+  SELECT topic, partition, MAX("offset") + 1 AS end_offset FROM messages GROUP BY 1, 2
+), committed AS (
+  SELECT topic, partition, arg_max(end_offset, batch_id) AS committed_offset
+  FROM stream_commits WHERE committed_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT e.topic, e.partition, e.end_offset, COALESCE(c.committed_offset, 0) AS committed_offset,
+  e.end_offset - COALESCE(c.committed_offset, 0) AS lag
+FROM ends e LEFT JOIN committed c USING (topic, partition)"""
+
+BATCH_THROUGHPUT_SQL = r"""
+SELECT batch_id, offsets, partitions, planned_at, committed_at, duration_s,
+  CASE WHEN duration_s > 0 THEN offsets / duration_s END AS rate
+FROM (
+  SELECT batch_id, CAST(SUM(end_offset - start_offset) AS BIGINT) AS offsets, COUNT(*) AS partitions,
+    MIN(planned_at) AS planned_at, MAX(committed_at) AS committed_at,
+    epoch(MAX(committed_at)) - epoch(MIN(planned_at)) AS duration_s
+  FROM stream_commits GROUP BY batch_id)
+WHERE committed_at IS NOT NULL"""
+
+CHECKPOINT_MANIFEST_RECONCILE_SQL = r"""
+WITH c AS (
+  SELECT batch_id, bool_or(committed_at IS NOT NULL) AS committed FROM stream_commits GROUP BY 1
+), f AS (
+  SELECT batch_id, COUNT(*) AS files FROM archive_files WHERE batch_id IS NOT NULL GROUP BY 1
+), b AS (
+  SELECT COALESCE(c.batch_id, f.batch_id) AS batch_id, COALESCE(c.committed, false) AS committed,
+    COALESCE(f.files, 0) AS files
+  FROM c FULL OUTER JOIN f ON c.batch_id = f.batch_id
+)
+SELECT batch_id, committed, files,
+  CASE WHEN committed AND files > 0 THEN 'ok' WHEN committed THEN 'committed_without_files'
+       WHEN files > 0 THEN 'files_without_commit' ELSE 'pending' END AS status
+FROM b"""
+
+ORPHAN_ARCHIVE_FILES_SQL = r"""
+WITH committed_text AS (
+  SELECT DISTINCT l.line FROM archive_lines l JOIN archive_files f USING (file_name) WHERE f.batch_id IS NOT NULL
+)
+SELECT f.file_name, f.size_bytes, COUNT(l.line_no) AS lines,
+  COUNT(l.line_no) FILTER (WHERE l.line IN (SELECT line FROM committed_text)) AS repeated
+FROM archive_files f LEFT JOIN archive_lines l USING (file_name)
+WHERE f.batch_id IS NULL GROUP BY f.file_name, f.size_bytes"""

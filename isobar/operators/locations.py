@@ -18,6 +18,8 @@ from isobar.functions.coords import (canonical_decimal, chord_for_km, coordinate
 from isobar.functions.fields import is_finite_number
 
 DEFAULT_BASE_URL = "https://weather-api.invalid/v1/forecast"
+from isobar.operators.messages import DEDUP_OBSERVATIONS_CTE
+from isobar.operators.observations import HOURLY_TEMPERATURE_CTE
 
 
 def validate_locations(locations: DataFrame) -> DataFrame:
@@ -158,3 +160,83 @@ def nearby_location_components(locations: DataFrame, radius_km: float = 1.0) ->
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (comps.join(sizes, "label")
             .select(F.col("node").alias("location_id"), F.col("label").alias("component_id"), "size"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB). Neighbour searches here compare every pair of places,
+# which is fine for a check over a small place list and is exactly what the
+# grid join above avoids at scale.
+
+VALIDATED_LOCATIONS_CTE = r"""
+loc_trim AS (
+  SELECT location_id, name, timezone, enabled,
+    regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS lat_t, regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS lon_t
+  FROM locations
+), loc_status AS (
+  SELECT *,
+    CASE WHEN lat_t IS NULL OR lat_t = '' OR lon_t IS NULL OR lon_t = '' THEN 'missing_coordinate'
+         WHEN NOT regexp_full_match(lat_t, '[+-]?[0-9]+(\.[0-9]+)?')
+           OR NOT regexp_full_match(lon_t, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_number'
+         WHEN abs(CAST(lat_t AS DOUBLE)) > 90 OR abs(CAST(lon_t AS DOUBLE)) > 180 THEN 'out_of_range'
+         ELSE 'ok' END AS status
+  FROM loc_trim
+), places AS (
+  SELECT location_id, CAST(lat_t AS DOUBLE) AS lat, CAST(lon_t AS DOUBLE) AS lon FROM loc_status WHERE status = 'ok'
+)"""
+
+VALIDATE_LOCATIONS_SQL = "WITH " + VALIDATED_LOCATIONS_CTE + r"""
+SELECT location_id, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name,
+  CASE WHEN status = 'ok' THEN CAST(lat_t AS DOUBLE) END AS lat,
+  CASE WHEN status = 'ok' THEN CAST(lon_t AS DOUBLE) END AS lon,
+  timezone, enabled, status
+FROM loc_status"""
+
+BUILD_REQUEST_URLS_SQL = "WITH " + VALIDATED_LOCATIONS_CTE + r"""
+SELECT location_id,
+  CASE WHEN enabled AND status = 'ok' THEN
+    'https://weather-api.invalid/v1/forecast?latitude=' || url_encode(lat_t) || '&longitude=' || url_encode(lon_t)
+    || '&current_weather=True'
+    || COALESCE('&timezone=' || url_encode(regexp_replace(timezone, '^\s+|\s+$', '', 'g')), '') END AS url,
+  CASE WHEN NOT enabled THEN 'disabled' WHEN status <> 'ok' THEN 'bad_coordinates' END AS reason
+FROM loc_status"""
+
+DUPLICATE_LOCATIONS_SQL = "WITH " + VALIDATED_LOCATIONS_CTE + r""", k AS (
+  SELECT location_id, CAST(lat_t AS DECIMAL(38, 30)) AS la, CAST(lon_t AS DECIMAL(38, 30)) AS lo
+  FROM loc_status WHERE status = 'ok'
+), g AS (
+  SELECT location_id, MIN(location_id) OVER (PARTITION BY la, lo) AS canonical_id,
+    COUNT(*) OVER (PARTITION BY la, lo) AS group_size FROM k
+)
+SELECT location_id, canonical_id, group_size FROM g WHERE group_size >= 2"""
+
+_HAVERSINE = ("2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2) + "
+              "cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))")
+
+NEARBY_LOCATION_COMPONENTS_SQL = "WITH RECURSIVE " + VALIDATED_LOCATIONS_CTE + f""", edges AS (
+  SELECT a.location_id AS a, b.location_id AS b FROM places a JOIN places b ON a.location_id <> b.location_id
+  WHERE {_HAVERSINE} <= 1.0
+), reach(node, other) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a
+), comp AS (
+  SELECT node AS location_id, MIN(other) AS component_id FROM reach GROUP BY node
+)
+SELECT location_id, component_id, COUNT(*) OVER (PARTITION BY component_id) AS size FROM comp"""
+
+GRID_CELL_DAILY_MEAN_SQL = "WITH " + DEDUP_OBSERVATIONS_CTE + ", " + VALIDATED_LOCATIONS_CTE + r"""
+SELECT CAST(floor(p.lat) AS INTEGER) AS cell_lat, CAST(floor(p.lon) AS INTEGER) AS cell_lon,
+  CAST(o.obs_time AS DATE) AS day, COUNT(DISTINCT o.location_id) AS places, COUNT(*) AS observations,
+  AVG(o.temperature) AS mean_temp
+FROM obs_temp o JOIN places p USING (location_id) GROUP BY 1, 2, 3"""
+
+NEIGHBOR_OUTLIERS_SQL = "WITH " + HOURLY_TEMPERATURE_CTE + ", " + VALIDATED_LOCATIONS_CTE + f""", pairs AS (
+  SELECT a.location_id AS a, b.location_id AS b FROM places a JOIN places b ON a.location_id <> b.location_id
+  WHERE {_HAVERSINE} <= 50.0
+), nb AS (
+  SELECT p.a AS location_id, h.hour, COUNT(*) AS neighbors, AVG(h.mean_temp) AS neighbor_mean
+  FROM pairs p JOIN hourly h ON h.location_id = p.b GROUP BY 1, 2
+)
+SELECT h.location_id, h.hour, h.mean_temp, nb.neighbors, nb.neighbor_mean, h.mean_temp - nb.neighbor_mean AS diff
+FROM hourly h JOIN nb USING (location_id, hour) JOIN places USING (location_id)
+WHERE nb.neighbors >= 2 AND abs(h.mean_temp - nb.neighbor_mean) > 10.0"""

@@ -176,3 +176,125 @@ def late_messages(messages: DataFrame, min_lateness_s: float = 3600.0,
     lateness = epoch_seconds(F.col("prior_max")) - epoch_seconds(F.col("timestamp"))
     return (with_prior.select("partition", "offset", "timestamp", lateness.alias("lateness_s"))
             .where(F.col("lateness_s") > min_lateness_s))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views). It states the same
+# parsing rules with DuckDB's JSON functions and checks the Spark jobs above.
+
+# Every message typed as an observation with its place and topic position.
+KEYED_OBSERVATIONS_CTE = r"""
+keyed_txt AS (
+  SELECT partition, "offset", key, "timestamp" AS message_ts, try(decode(value)) AS txt FROM messages
+), keyed_obj AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS obj
+  FROM keyed_txt
+), keyed_typed AS (
+  SELECT partition, "offset",
+    CASE WHEN regexp_full_match(try(decode(key)), '[0-9]+') THEN TRY_CAST(try(decode(key)) AS BIGINT) END AS location_id,
+    message_ts,
+    CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(obj, '$.timestamp') AS DOUBLE) END AS "timestamp",
+    CASE WHEN json_type(obj, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(obj, '$.temperature') AS DOUBLE) END AS temperature,
+    CASE WHEN json_type(obj, '$.weathercode') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(obj, '$.weathercode') AS INTEGER) END AS weathercode,
+    CASE WHEN json_type(obj, '$.is_day') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(obj, '$.is_day') AS INTEGER) END AS is_day,
+    CASE WHEN json_type(obj, '$.raw_time') = 'VARCHAR' THEN json_extract_string(obj, '$.raw_time')
+         WHEN json_type(obj, '$.raw_time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(obj, '$.raw_time') AS VARCHAR) END AS raw_time
+  FROM keyed_obj
+), keyed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(raw_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+         THEN CASE WHEN CAST(substr(raw_time, 12, 2) AS INTEGER) < 24
+                   THEN TRY_CAST(replace(raw_time, 'T', ' ') AS TIMESTAMP) END END AS obs_time
+  FROM keyed_typed
+)"""
+
+# One row per (location_id, obs_time): the earliest-ingested poll and the poll count.
+DEDUP_OBSERVATIONS_CTE = KEYED_OBSERVATIONS_CTE + r""", dedup_ranked AS (
+  SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY location_id, obs_time ORDER BY "timestamp" ASC NULLS LAST, partition, "offset") AS rn,
+    COUNT(*) OVER (PARTITION BY location_id, obs_time) AS polls
+  FROM keyed WHERE location_id IS NOT NULL AND obs_time IS NOT NULL
+), dedup AS (
+  SELECT location_id, obs_time, temperature, weathercode, is_day, "timestamp", partition, "offset", polls
+  FROM dedup_ranked WHERE rn = 1
+), obs_temp AS (
+  SELECT * FROM dedup WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+), times AS (
+  SELECT DISTINCT location_id, obs_time FROM keyed WHERE location_id IS NOT NULL AND obs_time IS NOT NULL
+)"""
+
+KEYED_OBSERVATIONS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
+SELECT partition, "offset", location_id, message_ts, "timestamp", temperature, weathercode, is_day, raw_time, obs_time
+FROM keyed"""
+
+DEDUP_OBSERVATIONS_SQL = "WITH " + DEDUP_OBSERVATIONS_CTE + r"""
+SELECT location_id, obs_time, temperature, weathercode, is_day, "timestamp", partition, "offset", polls FROM dedup"""
+
+QUARANTINE_BAD_MESSAGES_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
+SELECT m.partition, m."offset", m.key, m.value, m."timestamp"
+FROM keyed k JOIN messages m ON m.partition = k.partition AND m."offset" = k."offset" AND m.topic = 'weather_data'
+WHERE k."timestamp" IS NULL AND k.temperature IS NULL AND k.weathercode IS NULL AND k.is_day IS NULL
+  AND k.raw_time IS NULL"""
+
+SCHEMA_DRIFT_REPORT_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r""", objs AS (
+  SELECT partition, "offset", obj FROM keyed_obj WHERE obj IS NOT NULL
+), names AS (
+  SELECT DISTINCT partition, "offset", unnest(json_keys(obj)) AS field FROM objs
+)
+SELECT field, COUNT(*) AS messages,
+  field IN ('timestamp', 'temperature', 'weathercode', 'is_day', 'raw_time') AS expected,
+  (SELECT COUNT(*) FROM objs) AS objects_total
+FROM names GROUP BY field"""
+
+KEY_HEAVY_HITTERS_SQL = r"""
+SELECT key, COUNT(*) AS messages, COUNT(*) / (SELECT COUNT(*) FROM messages) AS share
+FROM messages GROUP BY key HAVING COUNT(*) / (SELECT COUNT(*) FROM messages) >= 0.01"""
+
+DUPLICATE_PUBLISHES_SQL = r"""
+SELECT key, value, "timestamp", COUNT(*) AS copies,
+  arg_min(partition, (partition, "offset")) AS first_partition,
+  arg_min("offset", (partition, "offset")) AS first_offset
+FROM messages GROUP BY key, value, "timestamp" HAVING COUNT(*) >= 2"""
+
+LATE_MESSAGES_SQL = r"""
+SELECT partition, "offset", "timestamp", epoch(prior_max) - epoch("timestamp") AS lateness_s
+FROM (
+  SELECT partition, "offset", "timestamp",
+    MAX("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM messages)
+WHERE epoch(prior_max) - epoch("timestamp") > 3600"""
+
+MESSAGE_FAULT_REPORT_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r""", f AS (
+  SELECT t.partition, t."offset", t.key, m.value, t.txt,
+    CASE WHEN json_valid(t.txt) THEN t.txt END AS js
+  FROM keyed_txt t JOIN messages m ON m.partition = t.partition AND m."offset" = t."offset"
+), g AS (
+  SELECT *, CASE WHEN js IS NOT NULL AND json_type(js) = 'OBJECT' THEN js END AS obj FROM f
+)
+SELECT partition, "offset",
+  CASE
+    WHEN value IS NULL OR octet_length(value) = 0 THEN 'null_value'
+    WHEN js IS NULL THEN 'not_json'
+    WHEN obj IS NULL THEN 'not_object'
+    WHEN NOT (json_exists(obj, '$.timestamp') AND json_exists(obj, '$.temperature') AND json_exists(obj, '$.weathercode')
+              AND json_exists(obj, '$.is_day') AND json_exists(obj, '$.raw_time')) THEN 'missing_field'
+    WHEN json_type(obj, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+      OR json_type(obj, '$.temperature') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+      OR (json_type(obj, '$.weathercode') <> 'NULL' AND NOT (json_type(obj, '$.weathercode') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract(obj, '$.weathercode') AS INTEGER) IS NOT NULL))
+      OR (json_type(obj, '$.is_day') <> 'NULL' AND NOT (json_type(obj, '$.is_day') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract(obj, '$.is_day') AS INTEGER) IS NOT NULL))
+      OR json_type(obj, '$.raw_time') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') THEN 'wrong_type'
+    WHEN len(list_filter(json_keys(obj), lambda k: k NOT IN ('timestamp', 'temperature', 'weathercode', 'is_day', 'raw_time'))) > 0
+      THEN 'extra_field'
+    ELSE 'ok' END AS fault,
+  CASE WHEN key IS NULL THEN 'null_key'
+       WHEN regexp_full_match(try(decode(key)), '[0-9]+') AND TRY_CAST(try(decode(key)) AS BIGINT) IS NOT NULL THEN 'ok'
+       ELSE 'malformed' END AS key_status
+FROM g"""

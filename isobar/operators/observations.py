@@ -14,6 +14,7 @@ from isobar.functions.fields import (hour_of, is_finite_number, location_id_from
                                      ntz_epoch_seconds_in_zone, utc_date)
 
 WET_CODE_RANGES = ((51, 67), (71, 77), (80, 86), (95, 99))  # drizzle/rain, snow, showers, thunderstorm
+from isobar.operators.messages import DEDUP_OBSERVATIONS_CTE as _D
 
 
 def with_temperature(obs: DataFrame) -> DataFrame:
@@ -186,3 +187,104 @@ def is_wet_code(code):
     for lo, hi in WET_CODE_RANGES:
         cond = cond | code.between(lo, hi)
     return cond
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the deduplicated observations of the stored topic.
+
+HOURLY_TEMPERATURE_CTE = _D + r""", hourly AS (
+  SELECT location_id, date_trunc('hour', obs_time) AS hour, COUNT(*) AS n, MIN(temperature) AS min_temp,
+    MAX(temperature) AS max_temp, AVG(temperature) AS mean_temp
+  FROM obs_temp GROUP BY 1, 2
+)"""
+
+DAILY_SUMMARY_CTE = _D + r""", daily AS (
+  SELECT location_id, CAST(obs_time AS DATE) AS day, COUNT(*) AS observations,
+    COUNT(*) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS temp_n,
+    MIN(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS min_temp,
+    MAX(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS max_temp,
+    AVG(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS mean_temp
+  FROM dedup GROUP BY 1, 2
+)"""
+
+HOURLY_TEMPERATURE_SQL = "WITH " + HOURLY_TEMPERATURE_CTE + "\nSELECT * FROM hourly"
+
+DAILY_TEMPERATURE_SUMMARY_SQL = "WITH " + DAILY_SUMMARY_CTE + "\nSELECT * FROM daily"
+
+DAY_NIGHT_SPREAD_SQL = "WITH " + _D + r"""
+SELECT location_id, day, day_mean, night_mean, day_mean - night_mean AS spread FROM (
+  SELECT location_id, CAST(obs_time AS DATE) AS day,
+    AVG(temperature) FILTER (WHERE is_day = 1) AS day_mean, AVG(temperature) FILTER (WHERE is_day = 0) AS night_mean
+  FROM obs_temp GROUP BY 1, 2)
+WHERE day_mean IS NOT NULL AND night_mean IS NOT NULL"""
+
+WEATHERCODE_DAILY_MODE_SQL = "WITH " + _D + r""", c AS (
+  SELECT location_id, CAST(obs_time AS DATE) AS day, weathercode, COUNT(*) AS n
+  FROM dedup WHERE weathercode IS NOT NULL GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY location_id, day ORDER BY n DESC, weathercode) AS rk,
+    SUM(n) OVER (PARTITION BY location_id, day) AS coded FROM c
+)
+SELECT location_id, day, weathercode AS mode_code, n AS mode_count, CAST(coded AS BIGINT) AS coded FROM r WHERE rk = 1"""
+
+WEATHERCODE_FREQUENCY_SQL = "WITH " + _D + r""", c AS (
+  SELECT location_id, weathercode, COUNT(*) AS n FROM dedup WHERE weathercode IS NOT NULL GROUP BY 1, 2
+)
+SELECT location_id, weathercode, n, n / SUM(n) OVER (PARTITION BY location_id) AS share FROM c"""
+
+TEMPERATURE_ZSCORE_ANOMALIES_SQL = "WITH " + _D + r""", m AS (
+  SELECT location_id, obs_time, temperature, CAST(date_trunc('month', obs_time) AS DATE) AS month FROM obs_temp
+), s AS (
+  SELECT location_id, month, AVG(temperature) AS month_mean, STDDEV_POP(temperature) AS month_sd FROM m GROUP BY 1, 2
+)
+SELECT m.location_id, m.obs_time, m.temperature, m.month, s.month_mean, s.month_sd,
+  (m.temperature - s.month_mean) / s.month_sd AS z
+FROM m JOIN s USING (location_id, month)
+WHERE s.month_sd > 0 AND abs((m.temperature - s.month_mean) / s.month_sd) > 3"""
+
+FROST_DAYS_MONTHLY_SQL = "WITH " + DAILY_SUMMARY_CTE + r"""
+SELECT location_id, CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS days_observed,
+  COUNT(*) FILTER (WHERE min_temp < 0.0) AS frost_days
+FROM daily WHERE temp_n > 0 GROUP BY 1, 2"""
+
+TOP_HOTTEST_PLACES_DAILY_SQL = "WITH " + DAILY_SUMMARY_CTE + r"""
+SELECT day, CAST(rank AS INTEGER) AS rank, location_id, max_temp FROM (
+  SELECT day, location_id, max_temp,
+    ROW_NUMBER() OVER (PARTITION BY day ORDER BY max_temp DESC, location_id) AS rank
+  FROM daily WHERE max_temp IS NOT NULL)
+WHERE rank <= 10"""
+
+OBSERVATION_FRESHNESS_SQL = "WITH " + _D + r""", d AS (
+  SELECT o.location_id, o."timestamp" - epoch(timezone(l.timezone, o.obs_time)) AS delay_s
+  FROM dedup o JOIN locations l USING (location_id)
+  WHERE l.timezone IS NOT NULL AND o."timestamp" IS NOT NULL AND NOT isnan(o."timestamp")
+)
+SELECT location_id, COUNT(*) AS observations, MIN(delay_s) AS min_delay_s, AVG(delay_s) AS mean_delay_s,
+  MAX(delay_s) AS max_delay_s, COUNT(*) FILTER (WHERE delay_s < -900 OR delay_s > 7200) AS off_clock
+FROM d GROUP BY location_id"""
+
+LOCATION_LAST_SEEN_SQL = "WITH " + _D + r""", o AS (
+  SELECT location_id, COUNT(*) AS observations, MAX(obs_time) AS last_obs_time FROM dedup GROUP BY 1
+), i AS (
+  SELECT location_id, MAX("timestamp") AS last_ingest FROM keyed
+  WHERE location_id IS NOT NULL AND obs_time IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp")
+  GROUP BY 1
+)
+SELECT l.location_id, COALESCE(o.observations, 0) AS observations, o.last_obs_time, i.last_ingest,
+  ((SELECT MAX(last_ingest) FROM i) - i.last_ingest) / 3600.0 AS silent_hours
+FROM locations l LEFT JOIN o USING (location_id) LEFT JOIN i USING (location_id)"""
+
+POLL_REDUNDANCY_SQL = "WITH " + _D + r"""
+SELECT location_id, COUNT(*) AS messages, COUNT(DISTINCT obs_time) AS observations,
+  COUNT(*) / COUNT(DISTINCT obs_time) AS ratio
+FROM keyed WHERE location_id IS NOT NULL AND obs_time IS NOT NULL GROUP BY location_id"""
+
+DAILY_COVERAGE_SQL = "WITH " + _D + r"""
+SELECT location_id, CAST(obs_time AS DATE) AS day, COUNT(DISTINCT obs_time) AS slots,
+  COUNT(DISTINCT obs_time) / 96.0 AS coverage
+FROM times WHERE minute(obs_time) IN (0, 15, 30, 45) GROUP BY 1, 2"""
+
+LATEST_OBSERVATION_PER_LOCATION_SQL = "WITH " + _D + r"""
+SELECT location_id, obs_time, temperature, weathercode, is_day, "timestamp" FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY obs_time DESC) AS rk FROM dedup)
+WHERE rk = 1"""

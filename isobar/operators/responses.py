@@ -45,28 +45,45 @@ def _falsy(cw: Column) -> Column:
             | ((kind == "array") & (text == "[]")))
 
 
-def outcome_column(status: Column, body: Column, parsed: Column) -> Column:
-    """The outcome of one attempt from status, raw body and ``from_json(body, 'current_weather variant')``."""
-    cw = parsed["current_weather"]
+def outcome_column(status: Column, cw: Column, top_kind: Column) -> Column:
+    """The outcome of one attempt.
+
+    ``cw`` is the body's current_weather as a variant (SQL null when the body is not
+    a JSON object holding that key); ``top_kind`` is the JSON type of the whole body
+    (see ``body_kind``), only needed when ``cw`` is null.
+    """
     has_all_keys = F.lit(True)
     for key in CURRENT_WEATHER_KEYS:
         has_all_keys = has_all_keys & F.variant_get(cw, f"$.{key}", "variant").isNotNull()
     return (F.when(status.isNull(), "network_error")
             .when(status != 200, "http_error")
-            .when(parsed.isNull() & (body.isNull() | ~is_json(body)), "invalid_json")
-            .when(parsed.isNull(), "bad_shape")
+            .when(cw.isNull() & top_kind.isNull(), "invalid_json")
+            .when(cw.isNull() & (top_kind != "object"), "bad_shape")
             .when(cw.isNull() | _falsy(cw), "no_current_weather")
             .when((json_kind(cw) != "object") | ~has_all_keys, "bad_shape")
             .otherwise("ok"))
 
 
+def body_kind(status: Column, body: Column, cw: Column) -> Column:
+    """JSON type of the whole body, computed only for usable-status bodies without current_weather.
+
+    Parsing the whole body into a variant is the expensive step, so it runs only for
+    the rare bodies the cheap ``current_weather`` extraction cannot place.
+    """
+    return F.when((status == 200) & cw.isNull(), json_kind(F.from_json(body, "variant")))
+
+
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``current`` to each attempt row (no deduplication)."""
-    parsed = F.from_json(F.col("body"), "current_weather variant")
-    return (responses.withColumn("_parsed", parsed)
-            .withColumn("outcome", outcome_column(F.col("status"), F.col("body"), F.col("_parsed")))
-            .withColumn("current", F.col("_parsed.current_weather"))
-            .drop("_parsed"))
+    """Add ``outcome`` and ``current`` to each attempt row (no deduplication).
+
+    Only ``current_weather`` is extracted from the body; the parser skips the rest
+    of the document without building it.
+    """
+    cw = F.from_json(F.col("body"), "current_weather variant")["current_weather"]
+    return (responses.withColumn("current", cw)
+            .withColumn("_body_kind", body_kind(F.col("status"), F.col("body"), F.col("current")))
+            .withColumn("outcome", outcome_column(F.col("status"), F.col("current"), F.col("_body_kind")))
+            .drop("_body_kind"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -210,3 +227,106 @@ def fetch_latency_quantiles(responses: DataFrame, accuracy: int = 10_000) -> Dat
     return (rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the outcome rules stated with DuckDB's JSON functions.
+
+CLASSIFIED_ATTEMPTS_CTE = r"""
+attempts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY response_id) AS rn FROM responses) WHERE rn = 1
+), attempts_json AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM attempts
+), attempts_cw AS (
+  SELECT *,
+    CASE WHEN j IS NOT NULL THEN json_type(j) END AS jt,
+    CASE WHEN j IS NOT NULL THEN CASE WHEN json_type(j) = 'OBJECT' THEN json_type(j, '$.current_weather') END END AS cwt,
+    CASE WHEN j IS NOT NULL THEN CASE WHEN json_type(j) = 'OBJECT' THEN json_extract(j, '$.current_weather') END END AS cw
+  FROM attempts_json
+), classified AS (
+  SELECT *,
+    CASE
+      WHEN status IS NULL THEN 'network_error'
+      WHEN status <> 200 THEN 'http_error'
+      WHEN j IS NULL THEN 'invalid_json'
+      WHEN jt <> 'OBJECT' THEN 'bad_shape'
+      WHEN cwt IS NULL OR cwt = 'NULL'
+        OR (cwt = 'BOOLEAN' AND CAST(cw AS VARCHAR) = 'false')
+        OR (cwt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(cw AS DOUBLE) = 0)
+        OR (cwt = 'VARCHAR' AND json_extract_string(j, '$.current_weather') = '')
+        OR (cwt = 'OBJECT' AND len(json_keys(cw)) = 0)
+        OR (cwt = 'ARRAY' AND json_array_length(cw) = 0) THEN 'no_current_weather'
+      WHEN cwt <> 'OBJECT' OR NOT (json_exists(cw, '$.time') AND json_exists(cw, '$.temperature')
+           AND json_exists(cw, '$.weathercode') AND json_exists(cw, '$.is_day')) THEN 'bad_shape'
+      ELSE 'ok' END AS outcome
+  FROM attempts_cw
+), fetches AS (
+  SELECT location_id, scheduled_at, COUNT(*) AS attempts,
+    arg_min(outcome, (attempt, fetched_at, response_id)) AS first_outcome,
+    arg_max(outcome, (attempt, fetched_at, response_id)) AS final_outcome
+  FROM classified GROUP BY 1, 2
+)"""
+
+CLASSIFY_RESPONSES_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + "\nSELECT response_id, location_id, outcome FROM classified"
+
+QUARANTINE_REJECTED_RESPONSES_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT response_id, location_id, scheduled_at, attempt, outcome, status, body, error
+FROM classified WHERE outcome <> 'ok'"""
+
+REFETCH_FAILED_RESPONSES_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT location_id, scheduled_at, attempts, first_outcome, final_outcome,
+  first_outcome <> 'ok' AND final_outcome = 'ok' AS recovered
+FROM fetches"""
+
+RETRY_EFFECTIVENESS_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT first_outcome, COUNT(*) AS fetches, COUNT(*) FILTER (WHERE attempts > 1) AS retried,
+  COUNT(*) FILTER (WHERE first_outcome <> 'ok' AND final_outcome = 'ok') AS recovered,
+  CASE WHEN COUNT(*) FILTER (WHERE attempts > 1) > 0
+       THEN COUNT(*) FILTER (WHERE first_outcome <> 'ok' AND final_outcome = 'ok')
+            / COUNT(*) FILTER (WHERE attempts > 1) END AS recovery_rate
+FROM fetches GROUP BY first_outcome"""
+
+RESPONSE_OUTCOME_ROLLUP_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT CAST(timezone('UTC', scheduled_at) AS DATE) AS day, outcome, COUNT(*) AS attempts
+FROM classified GROUP BY CUBE (1, 2)"""
+
+LOCATION_ERROR_RATES_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT c.location_id, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE outcome <> 'ok') AS failed,
+  COUNT(*) FILTER (WHERE outcome <> 'ok') / COUNT(*) AS failure_rate,
+  c.location_id IN (SELECT location_id FROM locations) AS listed
+FROM classified c GROUP BY c.location_id"""
+
+TOP_FAILING_LOCATIONS_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r""", f AS (
+  SELECT location_id, COUNT(*) FILTER (WHERE outcome <> 'ok') AS failed, COUNT(*) AS attempts
+  FROM classified GROUP BY 1 HAVING COUNT(*) FILTER (WHERE outcome <> 'ok') > 0
+)
+SELECT CAST(rank AS INTEGER) AS rank, location_id, failed, attempts FROM (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY failed DESC, location_id) AS rank FROM f) WHERE rank <= 20"""
+
+POLL_SLOT_COVERAGE_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r""", s AS (
+  SELECT location_id, COUNT(DISTINCT scheduled_at) AS polled,
+    COUNT(DISTINCT scheduled_at) FILTER (WHERE outcome = 'ok') AS ok_slots
+  FROM classified
+  WHERE scheduled_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND scheduled_at < TIMESTAMPTZ '2026-05-30 00:00:00+00'
+    AND date_trunc('hour', scheduled_at) = scheduled_at
+  GROUP BY 1
+)
+SELECT l.location_id, COALESCE(s.polled, 0) AS polled, COALESCE(s.ok_slots, 0) AS ok_slots,
+  COALESCE(s.ok_slots, 0) / 2160.0 AS coverage
+FROM locations l LEFT JOIN s USING (location_id) WHERE l.enabled"""
+
+# Accepted attempts with their typed fields.
+ACCEPTED_OBSERVATIONS_CTE = CLASSIFIED_ATTEMPTS_CTE + r""", accepted AS (
+  SELECT response_id, location_id, fetched_at AS "timestamp",
+    CASE WHEN json_type(cw, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(cw, '$.temperature') AS DOUBLE) END AS temperature,
+    CASE WHEN json_type(cw, '$.weathercode') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(cw, '$.weathercode') AS INTEGER) END AS weathercode,
+    CASE WHEN json_type(cw, '$.is_day') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(cw, '$.is_day') AS INTEGER) END AS is_day,
+    CASE WHEN json_type(cw, '$.time') = 'VARCHAR' THEN json_extract_string(cw, '$.time')
+         WHEN json_type(cw, '$.time') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(cw, '$.time') AS VARCHAR)
+         END AS raw_time
+  FROM classified WHERE outcome = 'ok'
+)"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from isobar.functions.fields import hour_of, is_finite_number, ntz_from_seconds, ntz_seconds
 from isobar.operators.observations import is_wet_code, with_temperature
+from isobar.operators.messages import DEDUP_OBSERVATIONS_CTE as _D
+from isobar.operators.observations import DAILY_SUMMARY_CTE as _DAILY
+from isobar.operators.observations import HOURLY_TEMPERATURE_CTE as _HOURLY
 
 
 def _by_time(key: str = "location_id", order: str = "obs_time") -> Window:
@@ -147,3 +150,106 @@ def precipitation_episodes(obs: DataFrame) -> DataFrame:
             .agg(F.min("obs_time").alias("start_time"), F.max("obs_time").alias("end_time"),
                  F.count(F.lit(1)).alias("observations"), F.max("weathercode").alias("max_code"))
             .drop("run_id"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the sequence jobs, written with plain windows and
+# self-joins over the deduplicated observations.
+
+TEMPERATURE_SPIKES_SQL = "WITH " + _D + r""", l AS (
+  SELECT location_id, obs_time, temperature,
+    LAG(obs_time) OVER w AS prev_obs_time, LAG(temperature) OVER w AS prev_temperature
+  FROM obs_temp WINDOW w AS (PARTITION BY location_id ORDER BY obs_time)
+)
+SELECT location_id, obs_time, prev_obs_time, temperature, prev_temperature, temperature - prev_temperature AS change
+FROM l WHERE prev_obs_time IS NOT NULL AND obs_time - prev_obs_time <= INTERVAL 60 MINUTE
+  AND abs(temperature - prev_temperature) >= 8.0"""
+
+STUCK_READINGS_SQL = "WITH " + _D + r""", s AS (
+  SELECT location_id, obs_time, temperature, weathercode,
+    CASE WHEN LAG(temperature) OVER w = temperature AND LAG(weathercode) OVER w = weathercode THEN 0 ELSE 1 END AS new_run
+  FROM obs_temp WHERE weathercode IS NOT NULL WINDOW w AS (PARTITION BY location_id ORDER BY obs_time)
+), r AS (
+  SELECT *, SUM(new_run) OVER (PARTITION BY location_id ORDER BY obs_time ROWS UNBOUNDED PRECEDING) AS run_id FROM s
+)
+SELECT location_id, MIN(obs_time) AS run_start, MAX(obs_time) AS run_end, COUNT(*) AS length,
+  ANY_VALUE(temperature) AS temperature, ANY_VALUE(weathercode) AS weathercode
+FROM r GROUP BY location_id, run_id HAVING COUNT(*) >= 8"""
+
+REPORTING_GAPS_SQL = "WITH " + _D + r""", g AS (
+  SELECT location_id, LAG(obs_time) OVER (PARTITION BY location_id ORDER BY obs_time) AS gap_start, obs_time AS gap_end
+  FROM times
+)
+SELECT location_id, gap_start, gap_end, epoch(gap_end - gap_start) / 3600.0 AS gap_hours
+FROM g WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 3 HOUR"""
+
+REPORTING_SESSIONS_SQL = "WITH " + _D + r""", s AS (
+  SELECT location_id, obs_time,
+    CASE WHEN obs_time - LAG(obs_time) OVER (PARTITION BY location_id ORDER BY obs_time) <= INTERVAL 2 HOUR
+         THEN 0 ELSE 1 END AS new_session
+  FROM times
+), r AS (
+  SELECT *, SUM(new_session) OVER (PARTITION BY location_id ORDER BY obs_time ROWS UNBOUNDED PRECEDING) AS sid FROM s
+)
+SELECT location_id, MIN(obs_time) AS session_start, MAX(obs_time) AS session_end, COUNT(*) AS observations
+FROM r GROUP BY location_id, sid"""
+
+ROLLING_24H_MEAN_SQL = "WITH " + _D + r"""
+SELECT a.location_id, a.obs_time, a.temperature, COUNT(*) AS n, AVG(b.temperature) AS mean_24h
+FROM obs_temp a JOIN obs_temp b ON a.location_id = b.location_id
+  AND b.obs_time > a.obs_time - INTERVAL 24 HOUR AND b.obs_time <= a.obs_time
+GROUP BY a.location_id, a.obs_time, a.temperature"""
+
+GAP_FILL_HOURLY_SQL = "WITH " + _HOURLY + r""", bounds AS (
+  SELECT location_id, MIN(hour) AS lo, MAX(hour) AS hi FROM hourly GROUP BY 1
+), grid AS (
+  SELECT location_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM bounds
+), j AS (
+  SELECT g.location_id, g.hour, h.mean_temp FROM grid g LEFT JOIN hourly h USING (location_id, hour)
+), f AS (
+  SELECT *,
+    last_value(CASE WHEN mean_temp IS NOT NULL THEN hour END IGNORE NULLS) OVER pre AS h0,
+    last_value(mean_temp IGNORE NULLS) OVER pre AS v0,
+    first_value(CASE WHEN mean_temp IS NOT NULL THEN hour END IGNORE NULLS) OVER post AS h1,
+    first_value(mean_temp IGNORE NULLS) OVER post AS v1
+  FROM j
+  WINDOW pre AS (PARTITION BY location_id ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         post AS (PARTITION BY location_id ORDER BY hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT location_id, hour,
+  CASE WHEN mean_temp IS NOT NULL THEN mean_temp
+       ELSE v0 + (v1 - v0) * epoch(hour - h0) / epoch(h1 - h0) END AS temp,
+  mean_temp IS NULL AS filled
+FROM f"""
+
+HEAT_WAVE_RUNS_SQL = "WITH " + _DAILY + r""", hot AS (
+  SELECT location_id, day, max_temp,
+    day - CAST(ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY day) AS INTEGER) AS grp
+  FROM daily WHERE max_temp >= 30.0
+)
+SELECT location_id, MIN(day) AS start_day, MAX(day) AS end_day, CAST(COUNT(*) AS INTEGER) AS days,
+  MAX(max_temp) AS peak_temp
+FROM hot GROUP BY location_id, grp HAVING COUNT(*) >= 3"""
+
+CODE_TRANSITION_COUNTS_SQL = "WITH " + _D + r""", t AS (
+  SELECT LAG(weathercode) OVER (PARTITION BY location_id ORDER BY obs_time) AS from_code, weathercode AS to_code
+  FROM dedup WHERE weathercode IS NOT NULL
+), c AS (
+  SELECT from_code, to_code, COUNT(*) AS transitions FROM t WHERE from_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT from_code, to_code, transitions, transitions / SUM(transitions) OVER (PARTITION BY from_code) AS probability
+FROM c"""
+
+PRECIPITATION_EPISODES_SQL = "WITH " + _D + r""", w AS (
+  SELECT location_id, obs_time, weathercode,
+    (weathercode BETWEEN 51 AND 67 OR weathercode BETWEEN 71 AND 77 OR weathercode BETWEEN 80 AND 86
+     OR weathercode BETWEEN 95 AND 99) AS wet
+  FROM dedup WHERE weathercode IS NOT NULL
+), s AS (
+  SELECT *, CASE WHEN LAG(wet) OVER (PARTITION BY location_id ORDER BY obs_time) = wet THEN 0 ELSE 1 END AS new_run FROM w
+), r AS (
+  SELECT *, SUM(new_run) OVER (PARTITION BY location_id ORDER BY obs_time ROWS UNBOUNDED PRECEDING) AS run_id FROM s
+)
+SELECT location_id, MIN(obs_time) AS start_time, MAX(obs_time) AS end_time, COUNT(*) AS observations,
+  MAX(weathercode) AS max_code
+FROM r WHERE wet GROUP BY location_id, run_id"""

@@ -12,6 +12,8 @@ from isobar.streaming.tables import read_latest, version_path, write_version
 
 BY_DAY_COLUMNS = ("partition", "offset", "location_id", "obs_time", "day", "timestamp", "temperature",
                   "weathercode", "is_day", "raw_time")
+from isobar.operators.messages import KEYED_OBSERVATIONS_CTE
+from isobar.operators.responses import ACCEPTED_OBSERVATIONS_CTE
 
 
 def observations_by_day(messages: DataFrame) -> DataFrame:
@@ -70,3 +72,19 @@ def merge_ingested_observations(spark: SparkSession, accepted: DataFrame, table_
         ledger = earlier.unionByName(ledger)
     write_version(ledger, ledger_path, version)
     return spark.read.parquet(version_path(data_path, version)).select(*MERGED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the table contents.
+
+OBSERVATIONS_TABLE_BY_DAY_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
+SELECT partition, "offset", location_id, obs_time, CAST(obs_time AS DATE) AS day, "timestamp", temperature,
+  weathercode, is_day, raw_time
+FROM keyed"""
+
+UPSERT_INGESTED_OBSERVATIONS_SQL = "WITH " + ACCEPTED_OBSERVATIONS_CTE + r"""
+SELECT location_id, raw_time, arg_min("timestamp", ("timestamp", response_id)) AS "timestamp",
+  arg_min(temperature, ("timestamp", response_id)) AS temperature,
+  arg_min(weathercode, ("timestamp", response_id)) AS weathercode,
+  arg_min(is_day, ("timestamp", response_id)) AS is_day, COUNT(*) AS polls
+FROM accepted WHERE raw_time IS NOT NULL GROUP BY location_id, raw_time"""

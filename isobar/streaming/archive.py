@@ -14,6 +14,7 @@ from isobar.sinks.archive import start_csv_archive
 from isobar.sinks.console import start_console_preview
 from isobar.sources.topic import TopicSource, starting_offsets_json, topic_stream
 from isobar.streaming.runner import run_queries
+from isobar.operators.messages import KEYED_OBSERVATIONS_CTE
 
 
 def parsed_stream(spark: SparkSession, source: TopicSource, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -88,3 +89,22 @@ def start_resumed_archive(spark: SparkSession, source: TopicSource, stream_commi
 def archive_paths(root: str) -> tuple[str, str]:
     """Output and checkpoint folders of one archive, as separate siblings."""
     return os.path.join(root, "archive"), os.path.join(root, "checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what the archive holds once the stream is drained.
+# The CSV writer trims leading and trailing white space of text values.
+
+_ARCHIVED_RAW_TIME = r"regexp_replace(raw_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+ARCHIVE_OBSERVATIONS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + f"""
+SELECT "timestamp", temperature, weathercode, is_day, {_ARCHIVED_RAW_TIME} AS raw_time FROM keyed"""
+
+ARCHIVE_RESTART_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + f""", resume AS (
+  SELECT partition, arg_max(end_offset, batch_id) AS resume_offset
+  FROM stream_commits WHERE committed_at IS NOT NULL GROUP BY partition
+)
+SELECT k.partition, k."offset", k."timestamp", k.temperature, k.weathercode, k.is_day,
+  {_ARCHIVED_RAW_TIME.replace('raw_time', 'k.raw_time', 1)} AS raw_time
+FROM keyed k LEFT JOIN resume r ON r.partition = k.partition
+WHERE k."offset" >= COALESCE(r.resume_offset, 0)"""

@@ -20,6 +20,7 @@ from isobar.functions.fields import epoch_to_timestamp, is_finite_number
 from isobar.operators.messages import keyed_observations
 
 LATENESS = "3 days"
+from isobar.operators.messages import KEYED_OBSERVATIONS_CTE
 
 
 def event_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -114,3 +115,48 @@ def best_conditions(rows: DataFrame) -> DataFrame:
     values = F.struct(*CONDITION_VALUES)
     return (rows.groupBy("location_id").agg(F.max_by(values, current_conditions_order()).alias("b"))
             .select("location_id", *[f"b.{c}" for c in CONDITION_VALUES]))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the final content of each stream's sink once every
+# window has closed, computed in batch from the stored topic.
+
+_EVENTS = r""", events AS (
+  SELECT *, timezone('UTC', make_timestamp(CAST(round("timestamp" * 1e6) AS BIGINT))) AS event_time
+  FROM keyed WHERE location_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp")
+)"""
+
+_WINDOW_AGG = r"""COUNT(*) AS messages,
+  COUNT(*) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS temp_n,
+  AVG(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS mean_temp,
+  MAX(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS max_temp"""
+
+STREAM_HOURLY_WINDOW_STATS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + _EVENTS + f""", b AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start FROM events
+)
+SELECT location_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, {_WINDOW_AGG}
+FROM b GROUP BY location_id, window_start"""
+
+STREAM_SLIDING_WINDOW_STATS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + _EVENTS + f""", b AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) - k * INTERVAL 1 HOUR AS window_start
+  FROM events, (SELECT unnest([0, 1, 2]) AS k)
+)
+SELECT location_id, window_start, window_start + INTERVAL 3 HOUR AS window_end, {_WINDOW_AGG}
+FROM b GROUP BY location_id, window_start"""
+
+STREAM_SESSION_WINDOWS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + _EVENTS + r""", s AS (
+  SELECT location_id, event_time,
+    CASE WHEN event_time - LAG(event_time) OVER (PARTITION BY location_id ORDER BY event_time) <= INTERVAL 2 HOUR
+         THEN 0 ELSE 1 END AS new_session
+  FROM events
+), r AS (
+  SELECT *, SUM(new_session) OVER (PARTITION BY location_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM s
+)
+SELECT location_id, MIN(event_time) AS session_start, MAX(event_time) + INTERVAL 2 HOUR AS session_end,
+  COUNT(*) AS messages
+FROM r GROUP BY location_id, sid"""
+
+STREAM_ENRICH_LOCATIONS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
+SELECT k.partition, k."offset", k.location_id, l.name, l.timezone, k."timestamp", k.temperature, k.weathercode,
+  k.is_day, k.raw_time
+FROM keyed k LEFT JOIN locations l ON l.location_id = k.location_id"""
