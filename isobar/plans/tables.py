@@ -82,9 +82,9 @@ SELECT partition, "offset", location_id, obs_time, CAST(obs_time AS DATE) AS day
   weathercode, is_day, raw_time
 FROM keyed"""
 
-UPSERT_INGESTED_OBSERVATIONS_SQL = "WITH " + ACCEPTED_OBSERVATIONS_CTE + r"""
-SELECT location_id, raw_time, arg_min("timestamp", ("timestamp", response_id)) AS "timestamp",
-  arg_min(temperature, ("timestamp", response_id)) AS temperature,
-  arg_min(weathercode, ("timestamp", response_id)) AS weathercode,
-  arg_min(is_day, ("timestamp", response_id)) AS is_day, COUNT(*) AS polls
-FROM accepted WHERE raw_time IS NOT NULL GROUP BY location_id, raw_time"""
+UPSERT_INGESTED_OBSERVATIONS_SQL = "WITH " + ACCEPTED_OBSERVATIONS_CTE + r""", ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY location_id, raw_time ORDER BY "timestamp", response_id) AS rk,
+    COUNT(*) OVER (PARTITION BY location_id, raw_time) AS polls
+  FROM accepted WHERE raw_time IS NOT NULL
+)
+SELECT location_id, raw_time, "timestamp", temperature, weathercode, is_day, polls FROM ranked WHERE rk = 1"""
