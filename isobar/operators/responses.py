@@ -114,10 +114,21 @@ def project_observation(accepted: DataFrame, keep: tuple[str, ...] = ("response_
         as_text(F.variant_get(cw, "$.time", "variant")).alias("raw_time"))
 
 
+def record_json(cols=RECORD_FIELDS) -> Column:
+    """The five record fields as one JSON object, nulls written out.
+
+    ``to_json`` quotes non-finite doubles ("NaN"), which would read back as text;
+    for the two double fields they are written as the bare tokens NaN, Infinity and
+    -Infinity, as Python's json module writes them, so they parse back as numbers.
+    """
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'"(timestamp|temperature)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+
+
 def encode_messages(observations: DataFrame, key_col: str | None = "location_id",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Observation records as Kafka messages: JSON value with nulls written out, decimal key."""
-    value = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
+    value = record_json().cast("binary")
     key = F.col(key_col).cast("string").cast("binary") if key_col else F.lit(None).cast("binary")
     return observations.select(*keep, key.alias("key"), value.alias("value"))
 
@@ -126,7 +137,7 @@ def ingest_observations(responses: DataFrame) -> DataFrame:
     """Accepted attempts as observation rows plus their encoded message value."""
     accepted = classify(distinct_attempts(responses)).where(F.col("outcome") == "ok")
     obs = project_observation(accepted)
-    value = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
+    value = record_json().cast("binary")
     return obs.select("response_id", "location_id", *RECORD_FIELDS, value.alias("value"))
 
 
