@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from isobar.functions.fields import (epoch_seconds, key_status, location_id_from_key,
                                      obs_time_from_raw)
-from isobar.functions.json_values import (as_double, is_int32, is_json, is_number, is_text,
-                                          json_kind, parse_record, record_variants, top_level_keys,
-                                          utf8_text)
+from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, parse_record_frame,
+                                          top_level_keys, utf8_text, with_record_kinds)
 from isobar.schemas import RECORD_FIELDS
 
 
@@ -25,13 +24,15 @@ def decode_value(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def parse_messages(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse json_str into the ``data`` struct of the five typed fields (one row per input row)."""
-    return decoded.select(*keep, parse_record(F.col("json_str")).alias("data"))
+    """Parse json_str into the five typed record fields (one row per input row), after ``keep``."""
+    return parse_record_frame(decoded, F.col("json_str"), list(keep))
 
 
 def flatten_payload(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``data.*`` as top-level columns, after any key columns."""
-    return parsed.select(*keep, "data.*")
+    """The record fields as top-level columns after any key columns (a ``data`` struct is expanded)."""
+    if "data" in parsed.columns:
+        return parsed.select(*keep, "data.*")
+    return parsed.select(*keep, *RECORD_FIELDS)
 
 
 def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -45,14 +46,13 @@ def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 def keyed_observations(messages: DataFrame) -> DataFrame:
     """Every message as a typed observation with its place (from the key) and topic position."""
-    parsed = messages.select(
+    base = messages.select(
         "partition", "offset",
         location_id_from_key(F.col("key")).alias("location_id"),
         F.col("timestamp").alias("message_ts"),
-        parse_record(utf8_text(F.col("value"))).alias("data"))
-    return parsed.select(
-        "partition", "offset", "location_id", "message_ts", *[f"data.{c}" for c in RECORD_FIELDS],
-        obs_time_from_raw(F.col("data.raw_time")).alias("obs_time"))
+        utf8_text(F.col("value")).alias("_text"))
+    parsed = parse_record_frame(base, F.col("_text"), ["partition", "offset", "location_id", "message_ts"])
+    return parsed.withColumn("obs_time", obs_time_from_raw(F.col("raw_time")))
 
 
 def _first_ingest_order() -> Column:
@@ -82,24 +82,25 @@ def observation_times(keyed: DataFrame) -> DataFrame:
 
 def message_fault_report(messages: DataFrame) -> DataFrame:
     """The first fault of every message and the state of its key."""
-    raw = F.col("value")
-    text = utf8_text(raw)
-    keys = top_level_keys(text)
-    fields = record_variants(text)
+    base = messages.select("partition", "offset", "key", "value", utf8_text(F.col("value")).alias("_text"))
+    kinds = with_record_kinds(base.withColumn("_keys", top_level_keys(F.col("_text"))), F.col("_text"),
+                              ["partition", "offset", "key", "value", "_text", "_keys"])
     names = F.array(*[F.lit(n) for n in RECORD_FIELDS])
+    keys = F.col("_keys")
     missing = F.exists(names, lambda n: ~F.array_contains(keys, n))
-    present = {n: fields[n] for n in RECORD_FIELDS}
 
     def wrong(n: str, ok: Column) -> Column:
-        v = present[n]
-        return v.isNotNull() & ~F.is_variant_null(v) & ~ok
-
-    wrong_type = (wrong("timestamp", is_number(present["timestamp"]))
-                  | wrong("temperature", is_number(present["temperature"]))
-                  | wrong("weathercode", is_int32(present["weathercode"]))
-                  | wrong("is_day", is_int32(present["is_day"]))
-                  | wrong("raw_time", is_text(present["raw_time"])))
+        kind = F.col(f"_k_{n}")
+        return kind.isNotNull() & (kind != "null") & ~ok
+
+    k = {n: F.col(f"_k_{n}") for n in RECORD_FIELDS}
+    wrong_type = (wrong("timestamp", k["timestamp"].isin(*NUMBER_KINDS))
+                  | wrong("temperature", k["temperature"].isin(*NUMBER_KINDS))
+                  | wrong("weathercode", is_int32(F.col("_v_weathercode"), k["weathercode"]))
+                  | wrong("is_day", is_int32(F.col("_v_is_day"), k["is_day"]))
+                  | wrong("raw_time", is_text(k["raw_time"])))
     extra = F.size(F.array_except(keys, names)) > 0
+    raw, text = F.col("value"), F.col("_text")
     fault = (F.when(raw.isNull() | (F.length(raw) == 0), "null_value")
              .when(text.isNull() | ~is_json(text), "not_json")
              .when(keys.isNull(), "not_object")
@@ -107,18 +108,19 @@ def message_fault_report(messages: DataFrame) -> DataFrame:
              .when(wrong_type, "wrong_type")
              .when(extra, "extra_field")
              .otherwise("ok"))
-    return messages.select("partition", "offset", fault.alias("fault"),
-                           key_status(F.col("key")).alias("key_status"))
+    return kinds.select("partition", "offset", fault.alias("fault"), key_status(F.col("key")).alias("key_status"))
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages whose five parsed fields are all null, with key, value and position unchanged."""
-    data = parse_record(utf8_text(F.col("value")))
-    any_field = data["timestamp"].isNotNull()
+    keep = ["partition", "offset", "key", "value", "timestamp"]
+    base = messages.select(*keep, utf8_text(F.col("value")).alias("_text"))
+    parsed = parse_record_frame(base.withColumnRenamed("timestamp", "_ts"), F.col("_text"),
+                                ["partition", "offset", "key", "value", "_ts"])
+    any_field = F.col("timestamp").isNotNull()
     for name in RECORD_FIELDS[1:]:
-        any_field = any_field | data[name].isNotNull()
-    all_null = ~any_field
-    return messages.where(all_null).select("partition", "offset", "key", "value", "timestamp")
+        any_field = any_field | F.col(name).isNotNull()
+    return parsed.where(~any_field).select("partition", "offset", "key", "value", F.col("_ts").alias("timestamp"))
 
 
 def schema_drift_report(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.fields import ntz_seconds, utc_date, epoch_seconds
-from isobar.functions.json_values import (as_double, as_int32, as_text, is_json, json_kind)
+from isobar.functions.json_values import as_double, as_int32, as_text, json_kind, parse_once
 from isobar.schemas import CURRENT_WEATHER_KEYS, RECORD_FIELDS
 
 FAILED = "failed"
@@ -33,11 +33,10 @@ def extract_current(responses: DataFrame) -> DataFrame:
     return responses.withColumn("current", parsed["current_weather"])
 
 
-def _falsy(cw: Column) -> Column:
+def _falsy(cw: Column, kind: Column) -> Column:
     """Python-style falsiness of a JSON value: null, false, 0, "", {} and []."""
-    kind = json_kind(cw)
     text = F.to_json(cw)
-    return (F.is_variant_null(cw)
+    return ((kind == "null")
             | ((kind == "boolean") & (text == "false"))
             | (kind.isin("integer", "decimal", "double") & (F.variant_get(cw, "$", "double") == 0))
             | ((kind == "string") & (F.variant_get(cw, "$", "string") == ""))
@@ -45,12 +44,12 @@ def _falsy(cw: Column) -> Column:
             | ((kind == "array") & (text == "[]")))
 
 
-def outcome_column(status: Column, cw: Column, top_kind: Column) -> Column:
+def outcome_column(status: Column, cw: Column, cw_kind: Column, top_kind: Column) -> Column:
     """The outcome of one attempt.
 
     ``cw`` is the body's current_weather as a variant (SQL null when the body is not
-    a JSON object holding that key); ``top_kind`` is the JSON type of the whole body
-    (see ``body_kind``), only needed when ``cw`` is null.
+    a JSON object holding that key) and ``cw_kind`` its JSON type; ``top_kind`` is
+    the JSON type of the whole body (see ``body_kind``), only needed when ``cw`` is null.
     """
     has_all_keys = F.lit(True)
     for key in CURRENT_WEATHER_KEYS:
@@ -59,8 +58,8 @@ def outcome_column(status: Column, cw: Column, top_kind: Column) -> Column:
             .when(status != 200, "http_error")
             .when(cw.isNull() & top_kind.isNull(), "invalid_json")
             .when(cw.isNull() & (top_kind != "object"), "bad_shape")
-            .when(cw.isNull() | _falsy(cw), "no_current_weather")
-            .when((json_kind(cw) != "object") | ~has_all_keys, "bad_shape")
+            .when(cw.isNull() | _falsy(cw, cw_kind), "no_current_weather")
+            .when((cw_kind != "object") | ~has_all_keys, "bad_shape")
             .otherwise("ok"))
 
 
@@ -77,13 +76,15 @@ def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``current`` to each attempt row (no deduplication).
 
     Only ``current_weather`` is extracted from the body; the parser skips the rest
-    of the document without building it.
+    of the document without building it. Its JSON type is read once per row.
     """
     cw = F.from_json(F.col("body"), "current_weather variant")["current_weather"]
-    return (responses.withColumn("current", cw)
-            .withColumn("_body_kind", body_kind(F.col("status"), F.col("body"), F.col("current")))
-            .withColumn("outcome", outcome_column(F.col("status"), F.col("current"), F.col("_body_kind")))
-            .drop("_body_kind"))
+    parsed = parse_once(responses, [F.col(c) for c in responses.columns], F.struct(cw.alias("current")))
+    staged = (parsed.withColumn("_cw_kind", json_kind(F.col("current")))
+              .withColumn("_body_kind", body_kind(F.col("status"), F.col("body"), F.col("current"))))
+    return (staged.withColumn("outcome", outcome_column(F.col("status"), F.col("current"), F.col("_cw_kind"),
+                                                        F.col("_body_kind")))
+            .drop("_cw_kind", "_body_kind"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -102,16 +103,23 @@ def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def project_observation(accepted: DataFrame, keep: tuple[str, ...] = ("response_id", "location_id"),
                         clock: Column | None = None) -> DataFrame:
-    """The five record fields of accepted attempts; timestamp is the fetch time (ingest clock)."""
-    cw = F.col("current")
+    """The five record fields of accepted attempts; timestamp is the fetch time (ingest clock).
+
+    A present key with a null or mistyped value gives a null field.
+    """
     stamp = clock if clock is not None else F.col("fetched_at")
-    return accepted.select(
-        *keep,
-        stamp.cast("double").alias("timestamp"),
-        as_double(F.variant_get(cw, "$.temperature", "variant")).alias("temperature"),
-        as_int32(F.variant_get(cw, "$.weathercode", "variant")).alias("weathercode"),
-        as_int32(F.variant_get(cw, "$.is_day", "variant")).alias("is_day"),
-        as_text(F.variant_get(cw, "$.time", "variant")).alias("raw_time"))
+    source = {"temperature": "temperature", "weathercode": "weathercode", "is_day": "is_day", "raw_time": "time"}
+    values = accepted.select(*keep, stamp.cast("double").alias("timestamp"),
+                             *[F.variant_get(F.col("current"), f"$.{src}", "variant").alias(f"_v_{name}")
+                               for name, src in source.items()])
+    kinds = values.select("*", *[json_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in source])
+    v = {n: F.col(f"_v_{n}") for n in source}
+    k = {n: F.col(f"_k_{n}") for n in source}
+    return kinds.select(*keep, "timestamp",
+                        as_double(v["temperature"], k["temperature"]).alias("temperature"),
+                        as_int32(v["weathercode"], k["weathercode"]).alias("weathercode"),
+                        as_int32(v["is_day"], k["is_day"]).alias("is_day"),
+                        as_text(v["raw_time"], k["raw_time"]).alias("raw_time"))
 
 
 def record_json(cols=RECORD_FIELDS) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.csv_fields import parse_csv_record
 from isobar.functions.fields import key_status, location_id_from_key, obs_time_from_raw
-from isobar.functions.json_values import parse_record
+from isobar.functions.json_values import parse_record, parse_record_frame
 from isobar.operators.archive import archive_line_errors
 from isobar.operators.locations import build_request_urls, validate_locations
 from isobar.operators.messages import message_fault_report, parse_observations
@@ -68,6 +68,12 @@ def test_parse_record(spark, text, expected):
     assert tuple(_norm(v) for v in row) == expected
 
 
+def test_parse_record_frame_agrees_with_expression(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(PARSE_CASES)], "i int, s string")
+    rows = parse_record_frame(df, F.col("s"), ["i"]).orderBy("i").collect()
+    assert [tuple(_norm(v) for v in r[1:]) for r in rows] == [e for _, e in PARSE_CASES]
+
+
 def test_rows_out_equal_rows_in_and_invalid_utf8_is_null(spark):
     rows = [(b"\xff\xfe\x00garbage",), (None,), (b"",), (message().encode(),)]
     df = spark.createDataFrame(rows, "value binary")
