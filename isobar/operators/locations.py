@@ -136,17 +136,18 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_iterat
     checkpoint_root(edges.sparkSession)
     labels = (edges.select(F.col("a").alias("node"), F.least("a", "b").alias("label"))
               .groupBy("node").agg(F.min("label").alias("label")))
+    previous = None
     for i in range(max_iterations):
         proposals = (edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
                      .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("lb")))
         updated = (labels.join(proposals, "node", "left")
                    .select("node", F.least("label", F.coalesce("lb", F.col("label"))).alias("label"),
                            (F.coalesce(F.col("lb"), F.col("label")) < F.col("label")).alias("changed")))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
+        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
         changed = updated.where("changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("node", "label")
         if changed == 0:
             return labels

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isobar.operators.locations import DEFAULT_BASE_URL, build_request_urls
 from isobar.operators.responses import (classify, distinct_attempts, encode_messages,
-                                        project_observation)
+                                        project_observation, record_json)
 from isobar.schemas import OUTCOMES
 from isobar.sources.http import Transport, http_fetch
 
@@ -32,7 +32,7 @@ def ingest_job(responses: DataFrame, publish: Publisher, rejects_path: str,
 
     ``publish`` receives key/value messages (``sinks.topic.publish_kafka`` or
     ``publish_file_topic``); a publish that is not acknowledged fails the job.
-    Returns the accepted observations.
+    Returns the accepted observations with their encoded message value.
     """
     if staged_path:
         responses = record_responses(responses, staged_path)
@@ -41,7 +41,7 @@ def ingest_job(responses: DataFrame, publish: Publisher, rejects_path: str,
     rejected.write.mode("append").parquet(rejects_path)
     observations = project_observation(classified.where(F.col("outcome") == "ok"))
     publish(encode_messages(observations, key_col="location_id"))
-    return observations
+    return observations.withColumn("value", record_json().cast("binary"))
 
 
 def refetch_failed(classified: DataFrame, requests: DataFrame, transport: Transport | None = None,

@@ -63,7 +63,19 @@ def _hourly(spark, base_dir):
 # --- responses -------------------------------------------------------------
 
 def ingest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.ingest_observations(_t(spark, base_dir, "responses"))
+    """Run the ingest job over the logged responses: record them once, write rejects, publish messages.
+
+    Returns the accepted observations with their message value; the messages go to a
+    file topic and the rejects to their own table under the checkpoint folder.
+    """
+    from isobar.plans.ingest import ingest_job
+    from isobar.sinks.topic import publish_file_topic
+    root = scratch_path(spark, "ingest")
+    topic = os.path.join(root, "topic")
+    accepted = ingest_job(_t(spark, base_dir, "responses"), lambda m: publish_file_topic(m, topic),
+                          os.path.join(root, "rejects"), staged_path=os.path.join(root, "responses"))
+    return accepted.select("response_id", "location_id", "timestamp", "temperature", "weathercode", "is_day",
+                           "raw_time", "value")
 
 
 def classify_responses(spark, base_dir):

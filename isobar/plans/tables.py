@@ -35,22 +35,33 @@ def read_observations_by_day(spark: SparkSession, path: str) -> DataFrame:
 MERGED_COLUMNS = ("location_id", "raw_time", "timestamp", "temperature", "weathercode", "is_day", "polls")
 
 
+def _ledger_before(spark: SparkSession, ledger_path: str, version: int) -> DataFrame | None:
+    """Response ids merged by versions before ``version`` (one append-only folder per version)."""
+    from isobar.sinks.storage import path_exists
+    if not path_exists(spark, ledger_path):
+        return None
+    ledger = spark.read.parquet(ledger_path)
+    if "v" not in ledger.columns:
+        return None
+    return ledger.where(F.col("v") < version).select("response_id")
+
+
 def merge_ingested_observations(spark: SparkSession, accepted: DataFrame, table_path: str,
                                 version: int) -> DataFrame:
     """Merge accepted observations into a table keyed by (location_id, raw_time).
 
     The first ingest wins (smallest timestamp, then response_id); later polls only
-    raise ``polls``. Attempts already merged are skipped through a ledger of
-    response ids, so merging the same attempts again, in any order or split,
-    leaves the table unchanged. Version ``version`` is written from the newest
-    earlier version, which makes a replayed merge idempotent too.
+    raise ``polls``. Attempts already merged are skipped through an append-only
+    ledger of response ids (one folder per version), so merging the same attempts
+    again, in any order or split, leaves the table unchanged. Version ``version`` is
+    written from the newest earlier version, which makes a replayed merge idempotent.
     """
     ledger_path = os.path.join(table_path, "ledger")
     data_path = os.path.join(table_path, "data")
     rows = (accepted.where(F.col("raw_time").isNotNull())
             .select("response_id", "location_id", "raw_time", "timestamp", "temperature",
                     "weathercode", "is_day").dropDuplicates(["response_id"]))
-    earlier = read_latest(spark, ledger_path, before=version)
+    earlier = _ledger_before(spark, ledger_path, version)
     if earlier is not None:
         rows = rows.join(earlier, "response_id", "left_anti")
     order = F.struct("timestamp", "response_id")
@@ -62,15 +73,10 @@ def merge_ingested_observations(spark: SparkSession, accepted: DataFrame, table_
     if previous is not None:
         new = previous.unionByName(new)
     merged = (new.groupBy("location_id", "raw_time")
-              .agg(F.min_by(F.struct("timestamp", "temperature", "weathercode", "is_day", "response_id"),
-                            F.struct("timestamp", "response_id")).alias("v"),
-                   F.sum("polls").cast("bigint").alias("polls"))
+              .agg(F.min_by(values, order).alias("v"), F.sum("polls").cast("bigint").alias("polls"))
               .select("location_id", "raw_time", "v.*", "polls"))
     write_version(merged, data_path, version)
-    ledger = rows.select("response_id")
-    if earlier is not None:
-        ledger = earlier.unionByName(ledger)
-    write_version(ledger, ledger_path, version)
+    rows.select("response_id").write.mode("overwrite").parquet(os.path.join(ledger_path, f"v={version}"))
     return spark.read.parquet(version_path(data_path, version)).select(*MERGED_COLUMNS)
 
 
