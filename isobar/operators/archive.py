@@ -44,25 +44,32 @@ def write_compacted(compacted: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def archive_line_errors(archive_files: DataFrame, archive_lines: DataFrame) -> DataFrame:
-    """Committed lines that do not read back as a clean five-field record, with the first problem."""
+    """Committed lines that do not read back as a clean five-field record, with the first problem.
+
+    The field layout and field texts are computed once per line in their own
+    projection; the checks then only read them.
+    """
     lines = committed_lines(archive_files, archive_lines)
-    shapes = field_shapes(F.col("line"))
-    texts = record_texts(F.col("line"))
-
-    def bad(i: int, pattern: str) -> Column:
-        shape, text = F.get(shapes, i), texts[f"f{i + 1}"]
-        empty = (shape == "") | (shape == "E")
-        return ~empty & ~F.coalesce(text.rlike(pattern), F.lit(False))
-
-    all_empty = F.forall(shapes, lambda s: s == "")
-    int_bad = [bad(i, _INT_TEXT) | ~F.coalesce(texts[f"f{i + 1}"].try_cast("int").isNotNull()
-                                               | (F.get(shapes, i) == "") | (F.get(shapes, i) == "E"),
-                                               F.lit(False)) for i in (2, 3)]
-    bad_value = bad(0, _DOUBLE_TEXT) | bad(1, _DOUBLE_TEXT) | int_bad[0] | int_bad[1]
+    staged = lines.select("file_name", "line_no", field_shapes(F.col("line")).alias("shapes"),
+                          record_texts(F.col("line")).alias("texts"))
+    shapes = F.col("shapes")
+
+    def present(i: int) -> Column:
+        shape = F.get(shapes, i)
+        return (shape != "") & (shape != "E")
+
+    def bad_double(i: int) -> Column:
+        return present(i) & ~F.coalesce(F.col("texts")[f"f{i + 1}"].rlike(_DOUBLE_TEXT), F.lit(False))
+
+    def bad_int(i: int) -> Column:
+        text = F.col("texts")[f"f{i + 1}"]
+        fits = F.coalesce(text.rlike(_INT_TEXT) & text.try_cast("int").isNotNull(), F.lit(False))
+        return present(i) & ~fits
+
     problem = (F.when(F.size(shapes) != 5, "field_count")
-               .when(all_empty, "all_null")
-               .when(bad_value, "bad_value"))
-    return (lines.select("file_name", "line_no", problem.alias("problem"))
+               .when(F.forall(shapes, lambda s: s == ""), "all_null")
+               .when(bad_double(0) | bad_double(1) | bad_int(2) | bad_int(3), "bad_value"))
+    return (staged.select("file_name", "line_no", problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from isobar.functions.fields import (epoch_seconds, key_status, location_id_from_key,
                                      obs_time_from_raw)
-from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, parse_record_frame,
-                                          top_level_keys, utf8_text, with_record_kinds)
+from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, json_kind, parse_once,
+                                          parse_record_frame, top_level_keys, utf8_text)
 from isobar.schemas import RECORD_FIELDS
 
 
@@ -81,10 +81,17 @@ def observation_times(keyed: DataFrame) -> DataFrame:
 
 
 def message_fault_report(messages: DataFrame) -> DataFrame:
-    """The first fault of every message and the state of its key."""
+    """The first fault of every message and the state of its key.
+
+    Each value is parsed once, into a map from top-level name to variant: the map's
+    keys give missing and extra fields, its values the JSON type of each field.
+    """
     base = messages.select("partition", "offset", "key", "value", utf8_text(F.col("value")).alias("_text"))
-    kinds = with_record_kinds(base.withColumn("_keys", top_level_keys(F.col("_text"))), F.col("_text"),
-                              ["partition", "offset", "key", "value", "_text", "_keys"])
+    fields = parse_once(base, ["partition", "offset", "key", "value", "_text"],
+                        F.struct(F.from_json(F.col("_text"), "map<string,variant>").alias("_map")))
+    staged = fields.select("partition", "offset", "key", "value", "_text", F.map_keys("_map").alias("_keys"),
+                           *[F.try_element_at("_map", F.lit(n)).alias(f"_v_{n}") for n in RECORD_FIELDS])
+    kinds = staged.select("*", *[json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_FIELDS])
     names = F.array(*[F.lit(n) for n in RECORD_FIELDS])
     keys = F.col("_keys")
     missing = F.exists(names, lambda n: ~F.array_contains(keys, n))
@@ -102,7 +109,8 @@ def message_fault_report(messages: DataFrame) -> DataFrame:
     extra = F.size(F.array_except(keys, names)) > 0
     raw, text = F.col("value"), F.col("_text")
     fault = (F.when(raw.isNull() | (F.length(raw) == 0), "null_value")
-             .when(text.isNull() | ~is_json(text), "not_json")
+             .when(text.isNull(), "not_json")
+             .when(keys.isNull() & ~is_json(text), "not_json")
              .when(keys.isNull(), "not_object")
              .when(missing, "missing_field")
              .when(wrong_type, "wrong_type")

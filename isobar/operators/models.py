@@ -53,7 +53,8 @@ def temperature_nowcast(hourly: DataFrame, split: str = NOWCAST_SPLIT, validatio
     """
     split_col = F.lit(split).cast("timestamp_ntz")
     val_start = F.timestamp_add("DAY", F.lit(-validation_days), split_col)
-    pairs = _with_previous_hour(hourly)
+    # the hourly pairs are read by the validation, the refit and the scoring passes
+    pairs = _with_previous_hour(hourly).cache()
     train = pairs.where(F.col("hour") < split_col)
     fit = train.where(F.col("hour") < val_start)
     val = train.where(F.col("hour") >= val_start)
