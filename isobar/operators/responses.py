@@ -96,6 +96,26 @@ def filter_status_ok(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == 200)
 
 
+def filter_has_current(classified: DataFrame) -> DataFrame:
+    """Attempts whose body holds a present, truthy current_weather (any shape).
+
+    Expects the output of ``classify``; the object/keys check is ``outcome == 'ok'``.
+    """
+    return classified.where(F.col("outcome").isin("ok", "bad_shape") & F.col("current").isNotNull())
+
+
+def stamp_ingest_time(df: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Set ``timestamp`` to the ingest clock: the fetch time when present, else the batch's current time.
+
+    ``current_timestamp()`` is one value per query or micro-batch, so the fetch time
+    taken per request is the preferred clock.
+    """
+    if clock is None:
+        clock = (F.col("fetched_at") if "fetched_at" in df.columns
+                 else F.unix_micros(F.current_timestamp()) / F.lit(1e6))
+    return df.withColumn("timestamp", clock.cast("double"))
+
+
 def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) attempts of a classified DataFrame."""
     return classified.where(F.col("outcome") == "ok"), classified.where(F.col("outcome") != "ok")

@@ -19,6 +19,27 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int,
+                 target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for a cluster job over ``input_bytes`` of input.
+
+    Initial shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (never fewer than two per core); AQE then coalesces small ones and splits skewed
+    ones. Streaming state lives in RocksDB so large windowed state spills to disk.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "isobar", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume (UTC session zone, AQE on)."""

@@ -43,3 +43,14 @@ def publish_file_topic(messages: DataFrame, path: str, records_per_file: int | N
     if records_per_file:
         writer = writer.option("maxRecordsPerFile", records_per_file)
     writer.parquet(path)
+
+
+def start_kafka_stream(messages: DataFrame, brokers: str, checkpoint_path: str, topic: str = DEFAULT_TOPIC,
+                       interval: str | None = None):
+    """Publish a stream of key/value messages to Kafka (at-least-once, retried by the checkpoint)."""
+    writer = (messages.select("key", "value").writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers).option("topic", topic).option("kafka.acks", "all")
+              .option("checkpointLocation", checkpoint_path))
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()

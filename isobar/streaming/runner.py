@@ -37,6 +37,15 @@ def run_queries(queries: list[StreamingQuery], timeout: float | None = None,
                 q.stop()
 
 
+def fan_out(stream, sinks) -> list[StreamingQuery]:
+    """Start one independent query per sink on the same streaming DataFrame.
+
+    ``sinks`` are callables ``stream -> StreamingQuery``; each query keeps its own
+    offsets, checkpoint and pace.
+    """
+    return [start(stream) for start in sinks]
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded (availableNow) query to finish and surface its failure."""
     run_queries([query])

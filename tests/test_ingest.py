@@ -88,3 +88,28 @@ def test_observations_by_day_rerun_replaces(spark, tmp_dir, sf0001):
     assert read_observations_by_day(spark, path).count() == rows.count()
     assert read_observations_by_day(spark, path).where(F.col("day").isNull()).count() == \
         rows.where(F.col("day").isNull()).count()
+
+
+def test_filter_has_current_and_ingest_clock(spark):
+    from isobar.operators.responses import filter_has_current, stamp_ingest_time
+    bodies = [(1, 200, json.dumps({"current_weather": CW}), 5.0), (2, 200, '{"current_weather": 0}', 6.0),
+              (3, 200, "[1]", 7.0), (4, 200, '{"current_weather": [1]}', 8.0)]
+    df = classify(spark.createDataFrame(bodies, "response_id bigint, status int, body string, fetched_at double"))
+    assert sorted(r.response_id for r in filter_has_current(df).collect()) == [1, 4]
+    assert [r.timestamp for r in stamp_ingest_time(df).orderBy("response_id").collect()] == [5.0, 6.0, 7.0, 8.0]
+
+
+def test_fan_out_starts_independent_queries(spark, tmp_dir):
+    from isobar.streaming.runner import fan_out, run_queries
+    src = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 5).load()
+    seen = {"a": 0, "b": 0}
+
+    def sink(name):
+        def start(stream):
+            return (stream.writeStream.foreachBatch(lambda df, bid: seen.__setitem__(name, seen[name] + df.count()))
+                    .option("checkpointLocation", os.path.join(tmp_dir, name)).trigger(availableNow=True).start())
+        return start
+
+    queries = fan_out(src, [sink("a"), sink("b")])
+    run_queries(queries, timeout=60)
+    assert len({q.id for q in queries}) == 2 and seen["a"] == seen["b"] > 0
