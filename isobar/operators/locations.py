@@ -101,9 +101,11 @@ def grid_cell_daily_mean(obs: DataFrame, locations: DataFrame) -> DataFrame:
     cells = usable_places(locations).select(
         "location_id", F.floor("lat").cast("int").alias("cell_lat"), F.floor("lon").cast("int").alias("cell_lon"))
     rows = obs.where(is_finite_number(F.col("temperature"))).join(cells, "location_id")
-    return (rows.groupBy("cell_lat", "cell_lon", F.to_date("obs_time").alias("day"))
-            .agg(F.count_distinct("location_id").alias("places"), F.count(F.lit(1)).alias("observations"),
-                 F.avg("temperature").alias("mean_temp")))
+    per_place = (rows.groupBy("cell_lat", "cell_lon", F.to_date("obs_time").alias("day"), "location_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")))
+    return (per_place.groupBy("cell_lat", "cell_lon", "day")
+            .agg(F.count(F.lit(1)).alias("places"), F.sum("n").cast("bigint").alias("observations"),
+                 (F.sum("total") / F.sum("n")).alias("mean_temp")))
 
 
 def neighbor_outliers(hourly: DataFrame, locations: DataFrame, radius_km: float = 50.0,

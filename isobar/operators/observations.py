@@ -175,10 +175,13 @@ def poll_redundancy(keyed: DataFrame) -> DataFrame:
 
 
 def daily_coverage(times: DataFrame, slots_per_day: int = 96) -> DataFrame:
-    """Per place and local date: distinct quarter-hour slots reported and their share of the day."""
+    """Per place and local date: distinct quarter-hour slots reported and their share of the day.
+
+    ``times`` holds distinct (location_id, obs_time) rows, so a row count is the slot count.
+    """
     slot = times.where(F.minute("obs_time").isin(0, 15, 30, 45))
     return (slot.groupBy("location_id", F.to_date("obs_time").alias("day"))
-            .agg(F.count_distinct("obs_time").alias("slots"))
+            .agg(F.count(F.lit(1)).alias("slots"))
             .withColumn("coverage", F.col("slots") / F.lit(float(slots_per_day))))
 
 

@@ -232,15 +232,23 @@ def top_failing_locations(responses: DataFrame, top: int = 20) -> DataFrame:
 
 def poll_slot_coverage(responses: DataFrame, locations: DataFrame, span_start: str = "2026-03-01 00:00:00",
                        span_end: str = "2026-05-30 00:00:00") -> DataFrame:
-    """Per enabled location: hourly slots polled and slots that produced an observation."""
-    t = F.col("scheduled_at")
+    """Per enabled location: hourly slots polled and slots that produced an observation.
+
+    The span is filtered on the stored column with timestamp literals, so the Parquet
+    scan skips what lies outside it; slots are counted in two aggregation stages
+    (per slot, then per place) instead of distinct counts.
+    """
+    from datetime import datetime, timezone
+    start = datetime.fromisoformat(span_start).replace(tzinfo=timezone.utc)
+    end = datetime.fromisoformat(span_end).replace(tzinfo=timezone.utc)
     slots = _span_hours(span_start, span_end)
-    in_span = (F.unix_micros(t) >= F.lit(_utc_micros(span_start))) & (F.unix_micros(t) < F.lit(_utc_micros(span_end))) \
-        & (F.unix_micros(t) % F.lit(3_600_000_000) == 0)
-    per_loc = (classify(distinct_attempts(responses)).where(in_span)
-               .groupBy("location_id")
-               .agg(F.count_distinct("scheduled_at").alias("polled"),
-                    F.count_distinct(F.when(F.col("outcome") == "ok", F.col("scheduled_at"))).alias("ok_slots")))
+    t = F.col("scheduled_at")
+    in_span = (t >= F.lit(start)) & (t < F.lit(end)) & (F.unix_micros(t) % F.lit(3_600_000_000) == 0)
+    per_slot = (classify(distinct_attempts(responses.where(in_span)))
+                .groupBy("location_id", "scheduled_at")
+                .agg(F.max((F.col("outcome") == "ok").cast("int")).alias("ok")))
+    per_loc = per_slot.groupBy("location_id").agg(F.count(F.lit(1)).alias("polled"),
+                                                  F.sum("ok").cast("bigint").alias("ok_slots"))
     enabled = locations.where(F.col("enabled")).select("location_id")
     return (enabled.join(per_loc, "location_id", "left")
             .select("location_id", F.coalesce("polled", F.lit(0)).alias("polled"),
