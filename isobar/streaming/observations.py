@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions.fields import epoch_to_timestamp, is_finite_number
+from isobar.operators.joins import join_places
 from isobar.operators.messages import keyed_observations
 
 LATENESS = "3 days"
@@ -84,13 +85,12 @@ def dedup_stream(events: DataFrame) -> DataFrame:
 def enrich_with_locations(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """Attach name and time zone of the message's place (stream-static left join; rows out = rows in).
 
-    The place list is joined by key, not broadcast: it grows with the fleet, and
-    Spark broadcasts it by itself only when its measured size is under the
-    broadcast threshold.
+    The place list is broadcast only after a size check, else joined with salting
+    (see ``operators.joins``), so a hot place does not pin one task.
     """
     keyed = keyed_observations(messages)
     places = locations.select("location_id", "name", "timezone")
-    return (keyed.join(places, "location_id", "left")
+    return (join_places(keyed, places, how="left")
             .select("partition", "offset", "location_id", "name", "timezone",
                     "timestamp", "temperature", "weathercode", "is_day", "raw_time"))
 
