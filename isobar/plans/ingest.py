@@ -46,17 +46,19 @@ def ingest_job(responses: DataFrame, publish: Publisher, rejects_path: str,
 
 def refetch_failed(classified: DataFrame, requests: DataFrame, transport: Transport | None = None,
                    retry_on: tuple[str, ...] = tuple(o for o in OUTCOMES if o != "ok"),
-                   timeout: float = 10.0) -> DataFrame:
+                   timeout: float = 10.0, delay_s: float = 0.0) -> DataFrame:
     """Request again, once, the attempts whose outcome is in ``retry_on``; keep the other rows.
 
-    ``requests`` maps location_id to url. The caller owns the delay before the
-    retry (the reference schedule waits five minutes). New attempts get
-    ``attempt + 1`` and are classified like the first ones.
+    ``requests`` maps location_id to url. Each retry is sent no earlier than
+    ``delay_s`` seconds after its failed attempt was fetched (a five-minute delay is
+    the usual schedule). New attempts get ``attempt + 1`` and are classified like
+    the first ones.
     """
     failed = classified.where(F.col("outcome").isin(*retry_on))
-    retry = (failed.select("location_id", "scheduled_at", (F.col("attempt") + 1).alias("attempt"))
+    retry = (failed.select("location_id", "scheduled_at", (F.col("attempt") + 1).alias("attempt"),
+                           (F.coalesce(F.col("fetched_at"), F.lit(0.0)) + F.lit(float(delay_s))).alias("not_before"))
              .join(requests.select("location_id", "url"), "location_id"))
-    fetched = http_fetch(retry, transport, timeout).drop("url")
+    fetched = http_fetch(retry, transport, timeout, not_before_col="not_before").drop("url", "not_before")
     base = classified.select("location_id", "scheduled_at", "attempt", "status", "body", "error",
                              "fetched_at", "outcome")
     return base.unionByName(classify(fetched).select(*base.columns))
@@ -64,13 +66,14 @@ def refetch_failed(classified: DataFrame, requests: DataFrame, transport: Transp
 
 def poll_round(spark: SparkSession, locations: DataFrame, transport: Transport | None, round_id: int,
                responses_path: str, base_url: str = DEFAULT_BASE_URL, timeout: float = 10.0,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, slot: str = "hour") -> DataFrame:
     """Fetch every enabled, pollable place once and record the responses under ``round=<id>``.
 
-    The round folder is overwritten, so a replayed round replaces its responses.
+    ``scheduled_at`` is the poll slot (the current time truncated to ``slot``). The
+    round folder is overwritten, so a replayed round replaces its responses.
     """
     requests = (build_request_urls(locations, base_url).where(F.col("url").isNotNull())
-                .withColumn("scheduled_at", F.date_trunc("second", F.current_timestamp()))
+                .withColumn("scheduled_at", F.date_trunc(slot, F.current_timestamp()))
                 .withColumn("attempt", F.lit(1)))
     fetched = http_fetch(requests, transport, timeout, partitions=partitions)
     with_id = fetched.withColumn(

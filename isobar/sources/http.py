@@ -50,11 +50,12 @@ class RequestsTransport:
 
 def http_fetch(requests_df: DataFrame, transport: Transport | None = None,
                timeout: float = 10.0, url_col: str = "url",
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, not_before_col: str | None = None) -> DataFrame:
     """Fetch every URL; one output row per input row, with status, body, error and fetched_at.
 
     ``partitions`` bounds the number of concurrent callers of the API. Rows with a
-    null URL are passed through with null response fields and no call.
+    null URL are passed through with null response fields and no call. With
+    ``not_before_col`` (epoch seconds), a request is not sent before that time.
     """
     from isobar.session import ship_package
     ship_package(requests_df.sparkSession)
@@ -66,10 +67,13 @@ def http_fetch(requests_df: DataFrame, transport: Transport | None = None,
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, body, error, fetched = [], [], [], []
-            for url in pdf[url_col]:
+            waits = pdf[not_before_col] if not_before_col else [None] * len(pdf)
+            for url, not_before in zip(pdf[url_col], waits):
                 if url is None or (isinstance(url, float) and pd.isna(url)):
                     status.append(None), body.append(None), error.append(None), fetched.append(None)
                     continue
+                if not_before is not None and not pd.isna(not_before):
+                    time.sleep(max(0.0, float(not_before) - time.time()))
                 try:
                     code, text = transport(url, timeout)
                     status.append(code), body.append(text), error.append(None)

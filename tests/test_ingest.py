@@ -60,7 +60,11 @@ def test_refetch_failed_requests_failures_once(spark):
     first = (classify(first).withColumn("scheduled_at", F.current_timestamp()).withColumn("attempt", F.lit(1))
              .withColumn("fetched_at", F.lit(1.0)))
     urls = spark.createDataFrame([(1, "http://x/ok"), (2, "http://x/ok")], "location_id bigint, url string")
-    out = refetch_failed(first, urls, FlakyService()).collect()
+    import time
+    first = first.withColumn("fetched_at", F.lit(time.time()))
+    started = time.time()
+    out = refetch_failed(first, urls, FlakyService(), delay_s=2.0).collect()
+    assert time.time() - started >= 2.0
     assert sorted((r.location_id, r.attempt, r.outcome) for r in out) == [
         (1, 1, "network_error"), (1, 2, "ok"), (2, 1, "ok")]
 
