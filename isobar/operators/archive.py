@@ -132,7 +132,7 @@ def checkpoint_manifest_reconcile(stream_commits: DataFrame, archive_files: Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the checkpoint and manifest audits.
+# Result SQL (DuckDB) for the checkpoint and manifest audits.
 
 CONSUMER_LAG_SQL = r"""
 WITH ends AS (

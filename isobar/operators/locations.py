@@ -166,7 +166,7 @@ def nearby_location_components(locations: DataFrame, radius_km: float = 1.0) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Neighbour searches here compare every pair of places,
+# Result SQL (DuckDB). Neighbour searches here compare every pair of places,
 # which is fine for a check over a small place list and is exactly what the
 # grid join above avoids at scale.
 

@@ -189,7 +189,7 @@ def late_messages(messages: DataFrame, min_lateness_s: float = 3600.0,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the stored tables as views). It states the same
+# Result SQL (DuckDB, over the stored tables as views). It states the same
 # parsing rules with DuckDB's JSON functions and checks the Spark jobs above.
 
 # Every message typed as an observation with its place and topic position.

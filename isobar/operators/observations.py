@@ -193,7 +193,7 @@ def is_wet_code(code):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the deduplicated observations of the stored topic.
+# Result SQL (DuckDB) over the deduplicated observations of the stored topic.
 
 HOURLY_TEMPERATURE_CTE = _D + r""", hourly AS (
   SELECT location_id, date_trunc('hour', obs_time) AS hour, COUNT(*) AS n, MIN(temperature) AS min_temp,

@@ -277,7 +277,7 @@ def fetch_latency_quantiles(responses: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the outcome rules stated with DuckDB's JSON functions.
+# Result SQL (DuckDB): the outcome rules stated with DuckDB's JSON functions.
 
 CLASSIFIED_ATTEMPTS_CTE = r"""
 attempts AS (

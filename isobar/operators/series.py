@@ -188,7 +188,7 @@ def precipitation_episodes(obs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the sequence jobs, written with plain windows and
+# Result SQL (DuckDB) for the sequence jobs, written with plain windows and
 # self-joins over the deduplicated observations.
 
 TEMPERATURE_SPIKES_SQL = "WITH " + _D + r""", l AS (

@@ -81,7 +81,7 @@ def merge_ingested_observations(spark: SparkSession, accepted: DataFrame, table_
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the table contents.
+# Result SQL (DuckDB) for the table contents.
 
 OBSERVATIONS_TABLE_BY_DAY_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
 SELECT partition, "offset", location_id, obs_time, CAST(obs_time AS DATE) AS day, "timestamp", temperature,

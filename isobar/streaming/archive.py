@@ -92,7 +92,7 @@ def archive_paths(root: str) -> tuple[str, str]:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): what the archive holds once the stream is drained.
+# Result SQL (DuckDB): what the archive holds once the stream is drained.
 # The CSV writer trims leading and trailing white space of text values.
 
 _ARCHIVED_RAW_TIME = r"regexp_replace(raw_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

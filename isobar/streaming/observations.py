@@ -118,7 +118,7 @@ def best_conditions(rows: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the final content of each stream's sink once every
+# Result SQL (DuckDB): the final content of each stream's sink once every
 # window has closed, computed in batch from the stored topic.
 
 _EVENTS = r""", events AS (

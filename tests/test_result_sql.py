@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL over the stored tables (sf0.01)."""
+"""Each query against the DuckDB SQL stating its result, over the stored tables (sf0.01)."""
 
 import duckdb
 import pytest
@@ -84,7 +84,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, sf001, duck, query, sql):
+def test_query_matches_result_sql(spark, sf001, duck, query, sql):
     df = query(spark, sf001)
     result = duck.execute(sql)
     assert df.columns == [d[0] for d in result.description]
