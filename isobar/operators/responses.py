@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.functions.fields import ntz_seconds, utc_date, epoch_seconds
+from isobar.functions.fields import epoch_seconds, utc_date
 from isobar.functions.json_values import as_double, as_int32, as_text, json_kind, parse_once
 from isobar.schemas import CURRENT_WEATHER_KEYS, RECORD_FIELDS
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.functions.fields import is_finite_number, ntz_from_seconds, ntz_seconds
+from isobar.functions.fields import ntz_from_seconds, ntz_seconds
 from isobar.operators.observations import is_wet_code, with_temperature
 from isobar.operators.messages import DEDUP_OBSERVATIONS_CTE as _D
 from isobar.operators.observations import DAILY_SUMMARY_CTE as _DAILY

@@ -15,7 +15,7 @@ from isobar.streaming.observations import (best_conditions, dedup_stream, enrich
                                            event_stream, finish_windows, hourly_window_stats,
                                            session_windows, sliding_window_stats)
 from isobar.streaming.runner import run_queries
-from isobar.streaming.tables import read_latest, version_path, write_version
+from isobar.streaming.tables import read_latest, write_version
 
 
 def start_table_sink(stream: DataFrame, path: str, checkpoint_path: str, available_now: bool = True,

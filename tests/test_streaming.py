@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from isobar.sinks.archive import CheckpointMismatch, start_csv_archive
+from isobar.sinks.archive import CheckpointMismatch
 from isobar.sinks.topic import publish_file_topic
 from isobar.sources.archive import read_archive
 from isobar.sources.topic import file_topic, topic_stream
