@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.fields import (epoch_seconds, key_status, location_id_from_key,
-                                     obs_time_from_raw)
+                                     obs_time_from_raw, utc_date)
 from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, json_kind, parse_once,
                                           parse_record_frame, top_level_keys, utf8_text)
 from isobar.schemas import RECORD_FIELDS
@@ -131,6 +131,24 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     return parsed.where(~any_field).select("partition", "offset", "key", "value", F.col("_ts").alias("timestamp"))
 
 
+def publish_latency(keyed: DataFrame, slow_s: float = 60.0) -> DataFrame:
+    """Per UTC day of the topic's create time: delay from the producer's ingest clock to publication.
+
+    delay_s = create time of the message - the record's ingest timestamp, over messages
+    whose ingest timestamp is a finite number. A long or negative delay points at a
+    stalled producer or a wrong producer clock.
+    """
+    delay = epoch_seconds(F.col("message_ts")) - F.col("timestamp")
+    rows = (keyed.where(F.col("timestamp").isNotNull() & ~F.isnan("timestamp")
+                        & (F.abs(F.col("timestamp")) != float("inf")))
+            .select(utc_date(F.col("message_ts")).alias("day"), delay.alias("delay_s")))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("delay_s").alias("min_delay_s"),
+        F.avg("delay_s").alias("mean_delay_s"), F.max("delay_s").alias("max_delay_s"),
+        F.count(F.when(F.col("delay_s") > slow_s, 1)).alias("slow"),
+        F.count(F.when(F.col("delay_s") < 0, 1)).alias("negative"))
+
+
 def schema_drift_report(messages: DataFrame) -> DataFrame:
     """How many JSON-object messages carry each top-level field name."""
     objects = messages.select(top_level_keys(utf8_text(F.col("value"))).alias("keys")).where(
@@ -308,3 +326,12 @@ SELECT partition, "offset",
        WHEN regexp_full_match(try(decode(key)), '[0-9]+') AND TRY_CAST(try(decode(key)) AS BIGINT) IS NOT NULL THEN 'ok'
        ELSE 'malformed' END AS key_status
 FROM g"""
+
+PUBLISH_LATENCY_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r""", d AS (
+  SELECT CAST(timezone('UTC', message_ts) AS DATE) AS day, epoch(message_ts) - "timestamp" AS delay_s
+  FROM keyed WHERE "timestamp" IS NOT NULL AND NOT isnan("timestamp") AND NOT isinf("timestamp")
+)
+SELECT day, COUNT(*) AS messages, MIN(delay_s) AS min_delay_s, AVG(delay_s) AS mean_delay_s,
+  MAX(delay_s) AS max_delay_s, COUNT(*) FILTER (WHERE delay_s > 60.0) AS slow,
+  COUNT(*) FILTER (WHERE delay_s < 0) AS negative
+FROM d GROUP BY day"""

@@ -154,6 +154,10 @@ def dedup_observations(spark, base_dir):
     return _dedup(spark, base_dir)
 
 
+def publish_latency(spark, base_dir):
+    return M.publish_latency(_keyed(spark, base_dir))
+
+
 def message_fault_report(spark, base_dir):
     return M.message_fault_report(_t(spark, base_dir, "messages"))
 

@@ -71,6 +71,7 @@ CASES = [
     (q.upsert_ingested_observations, table_plans.UPSERT_INGESTED_OBSERVATIONS_SQL),
     (q.retry_effectiveness, response_ops.RETRY_EFFECTIVENESS_SQL),
     (q.poll_slot_coverage, response_ops.POLL_SLOT_COVERAGE_SQL),
+    (q.publish_latency, message_ops.PUBLISH_LATENCY_SQL),
 ]
 
 
