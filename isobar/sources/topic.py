@@ -28,6 +28,8 @@ class TopicSource:
         holds at most that many records, see ``sinks.topic.publish_file_topic``).
     starting_offsets: Kafka ``startingOffsets`` ("earliest" or a JSON offsets map),
         only used when the query has no checkpoint yet.
+    min_partitions: Kafka ``minPartitions``: split large topic partitions over more
+        tasks (a one-partition topic otherwise reads in one task).
     """
 
     kind: str = "kafka"
@@ -38,6 +40,7 @@ class TopicSource:
     max_offsets_per_trigger: int | None = None
     records_per_file: int | None = None
     starting_offsets: str = "earliest"
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
     def kafka_options(self) -> dict[str, str]:
@@ -49,6 +52,8 @@ class TopicSource:
         }
         if self.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
         opts.update({k: str(v) for k, v in self.options.items()})
         return opts
 
