@@ -8,7 +8,7 @@ folder would wrongly read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.csv_fields import field_shapes, parse_csv_record, record_texts
@@ -115,6 +115,27 @@ def batch_throughput(stream_commits: DataFrame) -> DataFrame:
             .withColumn("rate", F.when(F.col("duration_s") > 0, F.col("offsets") / F.col("duration_s"))))
 
 
+def checkpoint_offset_audit(stream_commits: DataFrame) -> DataFrame:
+    """Per topic partition: do the committed offset ranges follow one another without gaps or overlaps?
+
+    Committed rows (non-null committed_at) are ordered by batch; a range that starts
+    after the previous range's end leaves a gap (offsets never archived), one that
+    starts before it overlaps (offsets archived twice). The log holds one row per
+    batch and partition, so the per-partition window is bounded by the batch count.
+    """
+    done = stream_commits.where(F.col("committed_at").isNotNull()).dropDuplicates(["batch_id", "topic", "partition"])
+    w = Window.partitionBy("topic", "partition").orderBy("batch_id")
+    steps = done.select("topic", "partition", "batch_id", "start_offset", "end_offset",
+                        F.lag("end_offset").over(w).alias("prev_end"))
+    return (steps.groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("batches"),
+                 F.min_by("start_offset", "batch_id").alias("first_offset"),
+                 F.max_by("end_offset", "batch_id").alias("committed_offset"),
+                 F.sum(F.col("end_offset") - F.col("start_offset")).cast("bigint").alias("covered_offsets"),
+                 F.count(F.when(F.col("start_offset") > F.col("prev_end"), 1)).alias("gaps"),
+                 F.count(F.when(F.col("start_offset") < F.col("prev_end"), 1)).alias("overlaps")))
+
+
 def checkpoint_manifest_reconcile(stream_commits: DataFrame, archive_files: DataFrame) -> DataFrame:
     """Per batch id: committed?, files in the manifest, and whether the two agree."""
     commits = stream_commits.groupBy("batch_id").agg(
@@ -178,3 +199,15 @@ SELECT f.file_name, f.size_bytes, COUNT(l.line_no) AS lines,
   COUNT(l.line_no) FILTER (WHERE l.line IN (SELECT line FROM committed_text)) AS repeated
 FROM archive_files f LEFT JOIN archive_lines l USING (file_name)
 WHERE f.batch_id IS NULL GROUP BY f.file_name, f.size_bytes"""
+
+CHECKPOINT_OFFSET_AUDIT_SQL = r"""
+WITH done AS (
+  SELECT DISTINCT batch_id, topic, partition, start_offset, end_offset
+  FROM stream_commits WHERE committed_at IS NOT NULL
+), steps AS (
+  SELECT *, LAG(end_offset) OVER (PARTITION BY topic, partition ORDER BY batch_id) AS prev_end FROM done
+)
+SELECT topic, partition, COUNT(*) AS batches, arg_min(start_offset, batch_id) AS first_offset,
+  arg_max(end_offset, batch_id) AS committed_offset, CAST(SUM(end_offset - start_offset) AS BIGINT) AS covered_offsets,
+  COUNT(*) FILTER (WHERE start_offset > prev_end) AS gaps, COUNT(*) FILTER (WHERE start_offset < prev_end) AS overlaps
+FROM steps GROUP BY topic, partition"""

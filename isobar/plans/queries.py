@@ -336,6 +336,10 @@ def batch_throughput(spark, base_dir):
     return A.batch_throughput(_t(spark, base_dir, "stream_commits"))
 
 
+def checkpoint_offset_audit(spark, base_dir):
+    return A.checkpoint_offset_audit(_t(spark, base_dir, "stream_commits"))
+
+
 def checkpoint_manifest_reconcile(spark, base_dir):
     return A.checkpoint_manifest_reconcile(_t(spark, base_dir, "stream_commits"), _t(spark, base_dir, "archive_files"))
 

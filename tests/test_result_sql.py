@@ -72,6 +72,7 @@ CASES = [
     (q.retry_effectiveness, response_ops.RETRY_EFFECTIVENESS_SQL),
     (q.poll_slot_coverage, response_ops.POLL_SLOT_COVERAGE_SQL),
     (q.publish_latency, message_ops.PUBLISH_LATENCY_SQL),
+    (q.checkpoint_offset_audit, archive_ops.CHECKPOINT_OFFSET_AUDIT_SQL),
 ]
 
 
