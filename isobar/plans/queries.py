@@ -51,6 +51,19 @@ def _times(spark, base_dir):
     return M.observation_times(_keyed(spark, base_dir))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads its input in several branches (the day-bucketed sequence
+    jobs join per-day summaries back to the rows): the topic is parsed and
+    deduplicated once instead of once per branch, and lost executors recompute from
+    the stored copy, not from the topic.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _daily(spark, base_dir):
     return O.daily_temperature_summary(_dedup(spark, base_dir))
 
@@ -258,27 +271,27 @@ def daily_coverage(spark, base_dir):
 
 
 def temperature_spikes(spark, base_dir):
-    return S.temperature_spikes(_dedup(spark, base_dir))
+    return S.temperature_spikes(_stored(_dedup(spark, base_dir)))
 
 
 def stuck_readings(spark, base_dir):
-    return S.stuck_readings(_dedup(spark, base_dir))
+    return S.stuck_readings(_stored(_dedup(spark, base_dir)))
 
 
 def reporting_gaps(spark, base_dir):
-    return S.reporting_gaps(_times(spark, base_dir))
+    return S.reporting_gaps(_stored(_times(spark, base_dir)))
 
 
 def reporting_sessions(spark, base_dir):
-    return S.reporting_sessions(_times(spark, base_dir))
+    return S.reporting_sessions(_stored(_times(spark, base_dir)))
 
 
 def rolling_24h_mean(spark, base_dir):
-    return S.rolling_24h_mean(_dedup(spark, base_dir))
+    return S.rolling_24h_mean(_stored(_dedup(spark, base_dir)))
 
 
 def gap_fill_hourly(spark, base_dir):
-    return S.gap_fill_hourly(_hourly(spark, base_dir))
+    return S.gap_fill_hourly(_stored(_hourly(spark, base_dir)))
 
 
 def heat_wave_runs(spark, base_dir):
@@ -286,11 +299,11 @@ def heat_wave_runs(spark, base_dir):
 
 
 def code_transition_counts(spark, base_dir):
-    return S.code_transition_counts(_dedup(spark, base_dir))
+    return S.code_transition_counts(_stored(_dedup(spark, base_dir)))
 
 
 def precipitation_episodes(spark, base_dir):
-    return S.precipitation_episodes(_dedup(spark, base_dir))
+    return S.precipitation_episodes(_stored(_dedup(spark, base_dir)))
 
 
 # --- models ----------------------------------------------------------------
