@@ -132,13 +132,13 @@ _WINDOW_AGG = r"""COUNT(*) AS messages,
   MAX(temperature) FILTER (WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS max_temp"""
 
 STREAM_HOURLY_WINDOW_STATS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + _EVENTS + f""", b AS (
-  SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start FROM events
+  SELECT *, to_timestamp(floor(epoch_us(event_time) / 3600000000) * 3600) AS window_start FROM events
 )
 SELECT location_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, {_WINDOW_AGG}
 FROM b GROUP BY location_id, window_start"""
 
 STREAM_SLIDING_WINDOW_STATS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + _EVENTS + f""", b AS (
-  SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) - k * INTERVAL 1 HOUR AS window_start
+  SELECT *, to_timestamp((floor(epoch_us(event_time) / 3600000000) - k) * 3600) AS window_start
   FROM events, (SELECT unnest([0, 1, 2]) AS k)
 )
 SELECT location_id, window_start, window_start + INTERVAL 3 HOUR AS window_end, {_WINDOW_AGG}
