@@ -59,9 +59,7 @@ def _stored(df: DataFrame) -> DataFrame:
     deduplicated once instead of once per branch, and lost executors recompute from
     the stored copy, not from the topic.
     """
-    path = scratch_path(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _written(df, "stored")
 
 
 def _daily(spark, base_dir):
@@ -94,8 +92,16 @@ def classify_responses(spark, base_dir):
     return R.classify_responses(_t(spark, base_dir, "responses"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as its own table under the checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def quarantine_rejected_responses(spark, base_dir):
-    return R.quarantine_rejected_responses(_t(spark, base_dir, "responses"))
+    """Unusable attempts, written to their own reject table apart from accepted observations."""
+    return _written(R.quarantine_rejected_responses(_t(spark, base_dir, "responses")), "rejected_responses")
 
 
 def refetch_failed_responses(spark, base_dir):
@@ -176,7 +182,8 @@ def message_fault_report(spark, base_dir):
 
 
 def quarantine_bad_messages(spark, base_dir):
-    return M.quarantine_bad_messages(_t(spark, base_dir, "messages"))
+    """Messages without a usable field, written to their own quarantine table apart from the archive."""
+    return _written(M.quarantine_bad_messages(_t(spark, base_dir, "messages")), "quarantined_messages")
 
 
 def schema_drift_report(spark, base_dir):
