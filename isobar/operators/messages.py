@@ -335,3 +335,9 @@ SELECT day, COUNT(*) AS messages, MIN(delay_s) AS min_delay_s, AVG(delay_s) AS m
   MAX(delay_s) AS max_delay_s, COUNT(*) FILTER (WHERE delay_s > 60.0) AS slow,
   COUNT(*) FILTER (WHERE delay_s < 0) AS negative
 FROM d GROUP BY day"""
+
+DECODE_VALUE_SQL = r"""
+SELECT partition, "offset", try(decode(value)) AS json_str FROM messages"""
+
+PARSE_MESSAGES_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + r"""
+SELECT partition, "offset", "timestamp", temperature, weathercode, is_day, raw_time FROM keyed"""

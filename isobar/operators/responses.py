@@ -377,3 +377,15 @@ ACCEPTED_OBSERVATIONS_CTE = CLASSIFIED_ATTEMPTS_CTE + r""", accepted AS (
          END AS raw_time
   FROM classified WHERE outcome = 'ok'
 )"""
+
+FILTER_STATUS_OK_SQL = r"""
+SELECT response_id, location_id, scheduled_at, attempt, status FROM responses WHERE status = 200"""
+
+FILTER_HAS_CURRENT_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT response_id, location_id, outcome FROM classified WHERE outcome IN ('ok', 'bad_shape') AND cwt IS NOT NULL"""
+
+PROJECT_OBSERVATION_SQL = "WITH " + ACCEPTED_OBSERVATIONS_CTE + r"""
+SELECT response_id, location_id, "timestamp", temperature, weathercode, is_day, raw_time FROM accepted"""
+
+STAMP_INGEST_TIME_SQL = "WITH " + CLASSIFIED_ATTEMPTS_CTE + r"""
+SELECT response_id, location_id, fetched_at AS "timestamp" FROM attempts"""

@@ -23,6 +23,7 @@ from isobar.plans import tables as T
 from isobar.session import scratch_path
 from isobar.sources.archive import key_schema, read_archive
 from isobar.sources.tables import read_table
+from pyspark.sql import functions as F
 from isobar.sources.topic import TopicSource, file_topic
 from isobar.streaming import archive as SA
 from isobar.streaming import jobs as SJ
@@ -137,6 +138,59 @@ def upsert_ingested_observations(spark, base_dir):
     return T.merge_ingested_observations(spark, accepted, scratch_path(spark, "ingested"), version=0)
 
 
+# --- single transforms of the ingest and archive paths --------------------------
+
+def decode_value(spark, base_dir):
+    """Every message value as UTF-8 text (null for null or invalid bytes), with its position."""
+    return M.decode_value(_t(spark, base_dir, "messages"), keep=("partition", "offset"))
+
+
+def parse_messages(spark, base_dir):
+    """Every message value parsed into the five typed record fields, with its position."""
+    return M.parse_messages(M.decode_value(_t(spark, base_dir, "messages"), keep=("partition", "offset")),
+                            keep=("partition", "offset"))
+
+
+def flatten_payload(spark, base_dir):
+    """The parsed record as top-level columns after the kept position columns."""
+    return M.flatten_payload(parse_messages(spark, base_dir), keep=("partition", "offset"))
+
+
+def filter_status_ok(spark, base_dir):
+    """Logged attempts answered with status 200 (copies included)."""
+    return R.filter_status_ok(_t(spark, base_dir, "responses")).select(
+        "response_id", "location_id", "scheduled_at", "attempt", "status")
+
+
+def extract_current(spark, base_dir):
+    """Each distinct attempt's current_weather value, as JSON text (null when absent or unparsable)."""
+    return (R.extract_current(R.distinct_attempts(_t(spark, base_dir, "responses")))
+            .select("response_id", "location_id", F.to_json("current").alias("current_json")))
+
+
+def filter_has_current(spark, base_dir):
+    """Distinct attempts whose body holds a present, truthy current_weather."""
+    classified = R.classify(R.distinct_attempts(_t(spark, base_dir, "responses")))
+    return R.filter_has_current(classified).select("response_id", "location_id", "outcome")
+
+
+def project_observation(spark, base_dir):
+    """Usable attempts projected to the five record fields, the fetch time as ingest clock."""
+    classified = R.classify(R.distinct_attempts(_t(spark, base_dir, "responses")))
+    return R.project_observation(classified.where(F.col("outcome") == "ok"))
+
+
+def stamp_ingest_time(spark, base_dir):
+    """Distinct attempts stamped with their ingest clock (the fetch time)."""
+    return R.stamp_ingest_time(R.distinct_attempts(_t(spark, base_dir, "responses"))).select(
+        "response_id", "location_id", "timestamp")
+
+
+def encode_messages(spark, base_dir):
+    """Usable attempts encoded as topic messages: decimal place key and JSON record value."""
+    return R.encode_messages(project_observation(spark, base_dir), keep=("response_id",))
+
+
 # --- locations -------------------------------------------------------------
 
 def build_request_urls(spark, base_dir):

@@ -73,6 +73,13 @@ CASES = [
     (q.poll_slot_coverage, response_ops.POLL_SLOT_COVERAGE_SQL),
     (q.publish_latency, message_ops.PUBLISH_LATENCY_SQL),
     (q.checkpoint_offset_audit, archive_ops.CHECKPOINT_OFFSET_AUDIT_SQL),
+    (q.decode_value, message_ops.DECODE_VALUE_SQL),
+    (q.parse_messages, message_ops.PARSE_MESSAGES_SQL),
+    (q.flatten_payload, message_ops.PARSE_MESSAGES_SQL),
+    (q.filter_status_ok, response_ops.FILTER_STATUS_OK_SQL),
+    (q.filter_has_current, response_ops.FILTER_HAS_CURRENT_SQL),
+    (q.project_observation, response_ops.PROJECT_OBSERVATION_SQL),
+    (q.stamp_ingest_time, response_ops.STAMP_INGEST_TIME_SQL),
 ]
 
 
