@@ -83,21 +83,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers by shipping it with ``addPyFile``.
 
-    Called by the jobs that run Python on executors (``mapInPandas``); a no-op
-    after the first call in a session.
+    Called by the jobs that run Python on executors (``mapInPandas``); a no-op after
+    the first call in a session. The archive is written under the checkpoint root
+    when that is a local or ``file:`` path (local and single-machine sessions); on a
+    cluster with remote shared storage the package is expected on the executors
+    already (``--py-files`` or an installed wheel).
     """
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_isobar_shipped", False):
         return
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or not local_root.startswith("/"):
+        sc._isobar_shipped = True
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="isobar-pkg-"), "isobar.zip")
+    folder = os.path.join(local_root, f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "isobar.zip")
     with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(package_dir):
+        for base, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
-                    full = os.path.join(root, name)
+                    full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._isobar_shipped = True
