@@ -76,12 +76,37 @@ def is_text(kind: Column) -> Column:
     return kind.isin("string", *NUMBER_KINDS)
 
 
+# A document that is one JSON object (or array) ends with its closing bracket,
+# followed only by JSON white space. Spark's JSON readers stop after the first
+# value, so text after it is checked here.
+_ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+_ENDS_AS_ARRAY = r"\][ \t\n\r]*\z"
+
+
+def ends_as_object(text: Column) -> Column:
+    return F.coalesce(text.rlike(_ENDS_AS_OBJECT), F.lit(False))
+
+
+def object_text(text: Column) -> Column:
+    """The text when it can be a single JSON object, else null (trailing text rejected)."""
+    return F.when(ends_as_object(text), text)
+
+
+def document_kind(text: Column) -> Column:
+    """JSON type of a whole document, null when it is not exactly one JSON value."""
+    kind = json_kind(F.from_json(text, "variant"))
+    ends_ok = (F.when(kind == "object", ends_as_object(text))
+               .when(kind == "array", F.coalesce(text.rlike(_ENDS_AS_ARRAY), F.lit(False)))
+               .otherwise(F.lit(True)))
+    return F.when(ends_ok, kind)
+
+
 def record_variants(text: Column) -> Column:
     """Parse a JSON object into a struct of the five record fields, each a variant.
 
     Non-objects, malformed text and null give a struct of nulls.
     """
-    return F.from_json(text, _RECORD_VARIANTS)
+    return F.from_json(object_text(text), _RECORD_VARIANTS)
 
 
 def parse_once(df: DataFrame, keep: list, parsed: Column) -> DataFrame:
@@ -149,7 +174,7 @@ def parse_record_frame(df: DataFrame, text: Column, keep: list) -> DataFrame:
     if clash:
         raise ValueError(f"kept columns clash with record fields: {sorted(clash)}")
     typed = parse_once(df.select(*keep, text.alias("_text")), [*names, "_text"],
-                       F.from_json(F.col("_text"), _RECORD_TYPED))
+                       F.from_json(object_text(F.col("_text")), _RECORD_TYPED))
     raw = F.col("raw_time")
     doubtful = (_non_finite(F.col("timestamp")) | _non_finite(F.col("temperature"))
                 | raw.isin("true", "false") | raw.startswith("{") | raw.startswith("["))
@@ -182,9 +207,9 @@ def parse_record(text: Column) -> Column:
 
 def top_level_keys(text: Column) -> Column:
     """Keys of a top-level JSON object in written order; null for anything else."""
-    return F.map_keys(F.from_json(text, "map<string,string>"))
+    return F.map_keys(F.from_json(object_text(text), "map<string,string>"))
 
 
 def is_json(text: Column) -> Column:
-    """True when the text holds a JSON value (bare NaN and Infinity accepted)."""
-    return F.from_json(text, "variant").isNotNull()
+    """True when the text is exactly one JSON value (bare NaN and Infinity accepted)."""
+    return document_kind(text).isNotNull()

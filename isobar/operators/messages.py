@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from isobar.functions.fields import (epoch_seconds, key_status, location_id_from_key,
                                      obs_time_from_raw, utc_date)
-from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, json_kind, parse_once,
-                                          parse_record_frame, top_level_keys, utf8_text)
+from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, json_kind, object_text,
+                                          parse_once, parse_record_frame, top_level_keys, utf8_text)
 from isobar.schemas import RECORD_FIELDS
 
 
@@ -88,7 +88,7 @@ def message_fault_report(messages: DataFrame) -> DataFrame:
     """
     base = messages.select("partition", "offset", "key", "value", utf8_text(F.col("value")).alias("_text"))
     fields = parse_once(base, ["partition", "offset", "key", "value", "_text"],
-                        F.struct(F.from_json(F.col("_text"), "map<string,variant>").alias("_map")))
+                        F.struct(F.from_json(object_text(F.col("_text")), "map<string,variant>").alias("_map")))
     staged = fields.select("partition", "offset", "key", "value", "_text", F.map_keys("_map").alias("_keys"),
                            *[F.try_element_at("_map", F.lit(n)).alias(f"_v_{n}") for n in RECORD_FIELDS])
     kinds = staged.select("*", *[json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_FIELDS])

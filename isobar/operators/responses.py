@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.fields import epoch_seconds, utc_date
-from isobar.functions.json_values import as_double, as_int32, as_text, json_kind, parse_once
+from isobar.functions.json_values import (as_double, as_int32, as_text, document_kind, json_kind, object_text,
+                                          parse_once)
 from isobar.schemas import CURRENT_WEATHER_KEYS, RECORD_FIELDS
 
 FAILED = "failed"
@@ -29,7 +30,7 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
 
 def extract_current(responses: DataFrame) -> DataFrame:
     """Add ``current``: the body's current_weather as a variant (null when absent or unparsable)."""
-    parsed = F.from_json(F.col("body"), "current_weather variant")
+    parsed = F.from_json(object_text(F.col("body")), "current_weather variant")
     return responses.withColumn("current", parsed["current_weather"])
 
 
@@ -69,7 +70,7 @@ def body_kind(status: Column, body: Column, cw: Column) -> Column:
     Parsing the whole body into a variant is the expensive step, so it runs only for
     the rare bodies the cheap ``current_weather`` extraction cannot place.
     """
-    return F.when((status == 200) & cw.isNull(), json_kind(F.from_json(body, "variant")))
+    return F.when((status == 200) & cw.isNull(), document_kind(body))
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def classify(responses: DataFrame) -> DataFrame:
     Only ``current_weather`` is extracted from the body; the parser skips the rest
     of the document without building it. Its JSON type is read once per row.
     """
-    cw = F.from_json(F.col("body"), "current_weather variant")["current_weather"]
+    cw = F.from_json(object_text(F.col("body")), "current_weather variant")["current_weather"]
     parsed = parse_once(responses, [F.col(c) for c in responses.columns], F.struct(cw.alias("current")))
     staged = (parsed.withColumn("_cw_kind", json_kind(F.col("current")))
               .withColumn("_body_kind", body_kind(F.col("status"), F.col("body"), F.col("current"))))

@@ -52,6 +52,8 @@ PARSE_CASES = [
     ('{"timestamp": 1.5, "temper', (None, None, None, None, None)),
     ("[" + message() + "]", (None, None, None, None, None)),
     ("{}", (None, None, None, None, None)),
+    (message() + " x", (None, None, None, None, None)),
+    (message() + " \n", (1704067207.25, 21.5, 3, 1, "2023-12-31T21:00")),
     ("", (None, None, None, None, None)),
     (None, (None, None, None, None, None)),
 ]
@@ -140,13 +142,13 @@ def test_fault_report(spark):
     rows = [(b"1", None), (b"1", b""), (b"1", b"not json"), (b"1", b"[1]"), (b"1", b'{"timestamp": 1}'),
             (b"1", message(weathercode="3.0").encode()), (b"1", message(temperature="NaN").encode()),
             (b"1", message(extra="1").encode()), (None, message().encode()), (b"x1", message().encode()),
-            (b"1", b"\xff\xfe")]
+            (b"1", b"\xff\xfe"), (b"1", (message() + " x").encode())]
     df = spark.createDataFrame([(k, v, "weather_data", 0, i) for i, (k, v) in enumerate(rows)],
                                "key binary, value binary, topic string, partition int, offset bigint")
     got = [(r.fault, r.key_status) for r in message_fault_report(df).orderBy("offset").collect()]
     assert got == [("null_value", "ok"), ("null_value", "ok"), ("not_json", "ok"), ("not_object", "ok"),
                    ("missing_field", "ok"), ("wrong_type", "ok"), ("ok", "ok"), ("extra_field", "ok"),
-                   ("ok", "null_key"), ("ok", "malformed"), ("not_json", "ok")]
+                   ("ok", "null_key"), ("ok", "malformed"), ("not_json", "ok"), ("not_json", "ok")]
 
 
 NORMAL = ('{"latitude": -34.6, "current_weather": {"time": "2023-12-31T21:00", "temperature": 5.5, '
@@ -164,6 +166,7 @@ RESPONSE_CASES = [
     (200, '"ok"', "bad_shape"), (200, "[" + NORMAL + "]", "bad_shape"),
     (200, NORMAL.replace("5.5", "null"), "ok"), (200, NORMAL.replace("5.5", '"5.5"'), "ok"), (200, NORMAL, "ok"),
     (200, NORMAL[:-10], "invalid_json"),
+    (200, NORMAL + " trailing", "invalid_json"), (200, "[1] x", "invalid_json"), (200, NORMAL + "\n", "ok"),
 ]
 
 
