@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -46,3 +47,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder, as a plain path where that is a mounted folder, else a URI."""
+    return re.sub(r"^file:/*", "/", scratch_path(spark, name))

@@ -21,8 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import on_workers, stored
-from isobar.session import scratch_path
+from isobar.llm.jobs import on_workers, scratch_folder, stored
 
 MAGIC, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 STEP = 1 << 16
@@ -214,13 +213,8 @@ def read_archives(files: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
 
 def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archive ``pages`` under the shared checkpoint folder and return what reading the archives gives for each page."""
-    found = read_archives(write_archives(pages, scratch_uri(spark, "warc")))
+    found = read_archives(write_archives(pages, scratch_folder(spark, "warc")))
     page = "try_cast(substring({}, 10) as bigint)"
     return found.where("problem is null").select(
         F.expr(page.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.expr(page.format("refers_to")).alias("refers_to"))
-
-
-def scratch_uri(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder, as an absolute path or URI."""
-    return re.sub(r"^file:/*", "/", scratch_path(spark, name))
