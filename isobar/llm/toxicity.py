@@ -21,7 +21,7 @@ from isobar.llm.words import Block, blocks, mix
 
 CATEGORIES = ("junk", "toxic", "toxic_junk")
 #: Bytes of a word's beginning, which inflected forms share.
-STEM = 6
+STEM = 5
 
 
 def _features(block: Block) -> np.ndarray:
@@ -76,7 +76,7 @@ def _fit(rows: np.ndarray, columns: np.ndarray, y: np.ndarray, width: int, earli
     return w
 
 
-def fit_chain(documents: list[np.ndarray], labels: np.ndarray, most_features: int = 4000, folds: int = 5) -> Chain:
+def fit_chain(documents: list[np.ndarray], labels: np.ndarray, most_features: int = 900, folds: int = 5) -> Chain:
     """Fit on each document's distinct features and its labels, one column per category."""
     count = len(documents)
     owner = np.repeat(np.arange(count), [len(d) for d in documents])
@@ -84,8 +84,7 @@ def fit_chain(documents: list[np.ndarray], labels: np.ndarray, most_features: in
     total, chosen = np.bincount(place, minlength=len(kinds)), set()
     for y in labels.T:
         expected = total * (y.mean() if count else 0)
-        surprise = np.abs(np.bincount(place, y[owner], len(kinds)) - expected) / np.sqrt(expected + 1)
-        surprise[total < 4] = 0
+        surprise = (np.bincount(place, y[owner], len(kinds)) - expected) / np.sqrt(expected + 1)
         chosen.update(np.argsort(-surprise)[:most_features // labels.shape[1]].tolist())
     chosen = np.array(sorted(chosen), np.int64)
     column = np.full(len(kinds), -1)
@@ -107,7 +106,7 @@ def fit_chain(documents: list[np.ndarray], labels: np.ndarray, most_features: in
     return Chain(kinds[chosen], weights)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, threshold: float = 0.5) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, threshold: float = 0.3) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) in each category, learning from ``labels`` (doc_id, quality, toxic).
 
     Learns from at most ``sample_rows`` labelled documents, chosen by a hash of doc_id; rows with a null are
