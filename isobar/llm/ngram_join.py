@@ -11,7 +11,7 @@ counting table of fixed size over all documents, so nothing that is broadcast
 grows with the corpus; the order only has to be the same everywhere to be exact.
 
 Large groups of near copies never form all pairs. Documents with equal sets are one
-class. Each class is first compared with one hub of every prefix shingle; only
+class. Each class is first compared with the hub that it shares most prefix shingles with; only
 pairs that these links leave in different components are joined after that.
 """
 
@@ -30,8 +30,8 @@ from isobar.operators.graph import connected_components
 
 #: Counters of the frequency table, as a power of two, and the slices in which tasks hand it in.
 TABLE_BITS, SLICES = 18, 64
-#: Most matches that a lengthened prefix asks for.
-MOST_MATCHES = 8
+#: Most matches that a lengthened prefix asks for. Longer prefixes also share more, so more than two add candidates.
+MOST_MATCHES = 2
 #: Counters of a document's profile, which bounds the overlap of two sets from above.
 PROFILE = 256
 
@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .where("sets > 1").drop("sets"))
     shared = stored(places.join(hubs, "shingle"), "shared-shingles")
     first = (shared.alias("p").where(f"set_id != hub.set_id and {_reachable('p', 'p.hub', percent)}")
-             .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+             .groupBy("set_id", F.col("hub.set_id").alias("hub_id")).agg(F.count("*").alias("found"))
+             .groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub_id", F.struct("found", "hub_id")).alias("a")).select("a", "b"))
     links = _similar(first, classes, texts, shingle_words, percent)
 
     joined = connected_components(links)
