@@ -11,7 +11,8 @@ counting table of fixed size over all documents, so nothing that is broadcast
 grows with the corpus; the order only has to be the same everywhere to be exact.
 
 Large groups of near copies never form all pairs. Documents with equal sets are one
-class. Each class is first compared with the hub that it shares most prefix shingles with; only
+class. Each class is first compared with one hub, the set with the fewest rarer
+shingles before a shared one: in a group of edited copies that is the original. Only
 pairs that these links leave in different components are joined after that.
 """
 
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     places = classes.select("set_id", "n_shingles", "matches", F.posexplode("prefix").alias("place", "shingle"))
     places = places.withColumn("place", F.col("place") + 1)
     hubs = (places.groupBy("shingle").agg(F.count("*").alias("sets"),
-                                          F.min(F.struct("set_id", "place", "n_shingles", "matches")).alias("hub"))
+                                          F.min(F.struct("place", "n_shingles", "set_id", "matches")).alias("hub"))
             .where("sets > 1").drop("sets"))
     shared = stored(places.join(hubs, "shingle"), "shared-shingles")
     first = (shared.alias("p").where(f"set_id != hub.set_id and {_reachable('p', 'p.hub', percent)}")
