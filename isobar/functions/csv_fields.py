@@ -27,10 +27,13 @@ FROM_CSV_OPTIONS = {
 _OBS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION.fields)
 _TEXT_DDL = ", ".join(f"f{i} string" for i in range(1, 6))
 
-# Field shapes: E (quoted empty string), Q (other quoted), the trimmed text otherwise.
+# Shapes of quoted fields. An unquoted field cannot hold a line break, so no text equals them.
+EMPTY_QUOTED, QUOTED = "\nE", "\nQ"
+
+
 def field_shapes(line: Column) -> Column:
-    """The record's fields as shape tokens: 'E' quoted empty, 'Q' quoted, else the unquoted text."""
-    masked = F.regexp_replace(F.regexp_replace(line, _EMPTY_QUOTED, "E"), _QUOTED, "Q")
+    """The record's fields as shape tokens: EMPTY_QUOTED, QUOTED, else the trimmed unquoted text."""
+    masked = F.regexp_replace(F.regexp_replace(line, _EMPTY_QUOTED, EMPTY_QUOTED), _QUOTED, QUOTED)
     return F.transform(F.split(masked, ",", -1), lambda s: F.trim(s))
 
 
@@ -38,7 +41,7 @@ def parse_csv_record(line: Column) -> Column:
     """A struct of the five typed record fields; "" reads as the empty string, bad fields as null."""
     typed = F.from_csv(line, _OBS_DDL, FROM_CSV_OPTIONS)
     shapes = field_shapes(line)
-    raw_time = F.when(F.get(shapes, 4) == "E", F.lit("")).otherwise(typed["raw_time"])
+    raw_time = F.when(F.get(shapes, 4) == EMPTY_QUOTED, F.lit("")).otherwise(typed["raw_time"])
     return F.struct(typed["timestamp"].alias("timestamp"), typed["temperature"].alias("temperature"),
                     typed["weathercode"].alias("weathercode"), typed["is_day"].alias("is_day"),
                     raw_time.alias("raw_time"))

@@ -48,12 +48,16 @@ def utc_date_of_epoch(seconds: Column) -> Column:
 
 def ntz_seconds(ts_ntz: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 of a local (timestamp_ntz) value."""
-    return F.timestamp_diff("SECOND", F.expr(_NTZ_EPOCH), ts_ntz)
+    days = F.unix_date(ts_ntz.cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60 + F.second(ts_ntz)
 
 
 def ntz_from_seconds(seconds: Column) -> Column:
     """Inverse of ``ntz_seconds``."""
-    return F.timestamp_add("SECOND", seconds, F.expr(_NTZ_EPOCH))
+    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    rest = F.pmod(seconds, F.lit(86_400)).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.floor(rest / 3600).cast("int"),
+                                F.floor(rest % 3600 / 60).cast("int"), rest % 60)
 
 
 def ntz_epoch_seconds_in_zone(ts_ntz: Column, zone: Column) -> Column:
@@ -69,7 +73,7 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 
 def hour_of(ts_ntz: Column) -> Column:
     """A local time truncated to its hour, staying timestamp_ntz."""
-    return F.date_trunc("hour", ts_ntz).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts_ntz), F.month(ts_ntz), F.day(ts_ntz), F.hour(ts_ntz), F.lit(0), F.lit(0))
 
 
 def is_finite_number(x: Column) -> Column:

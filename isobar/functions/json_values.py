@@ -76,29 +76,36 @@ def is_text(kind: Column) -> Column:
     return kind.isin("string", *NUMBER_KINDS)
 
 
-# A document that is one JSON object (or array) ends with its closing bracket,
-# followed only by JSON white space. Spark's JSON readers stop after the first
-# value, so text after it is checked here.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
-_ENDS_AS_ARRAY = r"\][ \t\n\r]*\z"
+# A flat object without quotation marks of the other kind needs no second look:
+# the parser that reads it also finds its faults.
+_FLAT_OBJECT = r"\A[ \t\n\r]*\{[^{}']*\}[ \t\n\r]*\z"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
-def ends_as_object(text: Column) -> Column:
-    return F.coalesce(text.rlike(_ENDS_AS_OBJECT), F.lit(False))
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value.
+
+    Spark's JSON readers stop after the first value. Inside an array the text must give one element,
+    and inside an object the field behind it must still be readable.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)) == 1
+    closed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"z":1}')), "z int", _STRICT)["z"] == 1
+    return F.coalesce(F.when(text.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(alone & closed), F.lit(False))
 
 
 def object_text(text: Column) -> Column:
-    """The text when it can be a single JSON object, else null (trailing text rejected)."""
-    return F.when(ends_as_object(text), text)
+    """The text when it can be a single JSON object, else null."""
+    return F.when(text.rlike(r"\A[ \t\n\r]*\{") & is_one_value(text), text)
 
 
 def document_kind(text: Column) -> Column:
-    """JSON type of a whole document, null when it is not exactly one JSON value."""
+    """JSON type of a whole document, null when it is not exactly one JSON value.
+
+    An object that repeats a key is still an object, though it cannot become a variant.
+    """
     kind = json_kind(F.from_json(text, "variant"))
-    ends_ok = (F.when(kind == "object", ends_as_object(text))
-               .when(kind == "array", F.coalesce(text.rlike(_ENDS_AS_ARRAY), F.lit(False)))
-               .otherwise(F.lit(True)))
-    return F.when(ends_ok, kind)
+    repeated = F.when(text.rlike(r"\A[ \t\n\r]*\{") & ~text.rlike(_FLAT_OBJECT), F.lit("object"))
+    return F.when(is_one_value(text), F.coalesce(kind, repeated))
 
 
 def record_variants(text: Column) -> Column:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.functions.csv_fields import field_shapes, parse_csv_record, record_texts
+from isobar.functions.csv_fields import EMPTY_QUOTED, field_shapes, parse_csv_record, record_texts
 from isobar.functions.fields import epoch_seconds
 from isobar.schemas import RECORD_FIELDS
 
-# Plain number forms the archive writer prints for doubles, and NaN/infinity words.
-_DOUBLE_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|\ANaN\z|\A[+-]?Infinity\z"
+# Plain number forms the archive writer prints for doubles, and NaN.
+_DOUBLE_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|\ANaN\z"
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -56,7 +56,7 @@ def archive_line_errors(archive_files: DataFrame, archive_lines: DataFrame) -> D
 
     def present(i: int) -> Column:
         shape = F.get(shapes, i)
-        return (shape != "") & (shape != "E")
+        return (shape != "") & (shape != EMPTY_QUOTED)
 
     def bad_double(i: int) -> Column:
         return present(i) & ~F.coalesce(F.col("texts")[f"f{i + 1}"].rlike(_DOUBLE_TEXT), F.lit(False))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.operators.graph import connected_components
 from isobar.functions.coords import (canonical_decimal, chord_for_km, coordinate_status, form_encode,
                                      haversine_km, strip_blanks, unit_vector)
 from isobar.functions.fields import is_finite_number
@@ -125,44 +126,13 @@ def neighbor_outliers(hourly: DataFrame, locations: DataFrame, radius_km: float
             .select("location_id", "hour", "mean_temp", "neighbors", "neighbor_mean", "diff"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_iterations: int = 100) -> DataFrame:
-    """Connected components of an undirected graph by iterated min-label propagation.
-
-    ``edges`` has columns a, b (both directions present). Returns (node, component)
-    with the component's smallest node id as its label. Each round is one join and
-    one aggregation; the loop runs on the driver over rounds only (never over
-    data) and stops when no label changes. Lineage is cut with ``checkpoint`` on
-    the session's checkpoint folder.
-    """
-    from isobar.session import checkpoint_root
-    checkpoint_root(edges.sparkSession)
-    labels = (edges.select(F.col("a").alias("node"), F.least("a", "b").alias("label"))
-              .groupBy("node").agg(F.min("label").alias("label")))
-    previous = None
-    for i in range(max_iterations):
-        proposals = (edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-                     .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("lb")))
-        updated = (labels.join(proposals, "node", "left")
-                   .select("node", F.least("label", F.coalesce("lb", F.col("label"))).alias("label"),
-                           (F.coalesce(F.col("lb"), F.col("label")) < F.col("label")).alias("changed")))
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def nearby_location_components(locations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Places chained by distances of at most ``radius_km``; one row per place in a component of 2+."""
     pairs = neighbor_pairs(usable_places(locations), radius_km).select("a", "b")
     comps = connected_components(pairs)
-    sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (comps.join(sizes, "label")
-            .select(F.col("node").alias("location_id"), F.col("label").alias("component_id"), "size"))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (comps.join(sizes, "component")
+            .select(F.col("node").alias("location_id"), F.col("component").alias("component_id"), "size"))
 
 
 # ---------------------------------------------------------------------------

@@ -32,8 +32,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField
 
 
 def stored_topic(base_dir: str, **kw) -> TopicSource:
-    """The stored messages table read as a file topic."""
-    return file_topic(base_dir, file_glob="messages.parquet", **kw)
+    """The stored messages table, one file or a folder of part files, read as a file topic."""
+    return file_topic(f"{base_dir.rstrip('/')}/messages.parquet*", **kw)
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

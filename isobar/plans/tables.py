@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,16 @@ def observations_by_day(messages: DataFrame) -> DataFrame:
 
 
 def write_observations_by_day(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by day; a rerun replaces the days it covers instead of adding copies."""
-    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    """Add a load to the table, partitioned by load and day.
+
+    A load is named after the offset range that it covers in each topic partition, so running it
+    again replaces its own rows and leaves those of other loads alone. Large days are split over
+    several tasks.
+    """
+    ranges = rows.groupBy("partition").agg(F.min("offset"), F.max("offset")).orderBy("partition").collect()
+    load = hashlib.sha1(repr([tuple(r) for r in ranges]).encode()).hexdigest()[:16]
+    (rows.withColumn("load", F.lit(load)).hint("rebalance", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load", "day").parquet(path))
 
 
 def read_observations_by_day(spark: SparkSession, path: str) -> DataFrame:

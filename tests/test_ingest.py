@@ -94,6 +94,15 @@ def test_observations_by_day_rerun_replaces(spark, tmp_dir, sf0001):
         rows.where(F.col("day").isNull()).count()
 
 
+def test_loads_that_share_days_keep_every_row(spark, tmp_dir, sf0001):
+    rows = observations_by_day(read_table(spark, sf0001, "messages"))
+    path = os.path.join(tmp_dir, "by_day")
+    early, late = rows.where("offset < 200"), rows.where("offset >= 200")
+    for load in (early, late, early):
+        write_observations_by_day(load, path)
+    assert read_observations_by_day(spark, path).count() == rows.count() > early.count()
+
+
 def test_filter_has_current_and_ingest_clock(spark):
     from isobar.operators.responses import filter_has_current, stamp_ingest_time
     bodies = [(1, 200, json.dumps({"current_weather": CW}), 5.0), (2, 200, '{"current_weather": 0}', 6.0),

@@ -199,3 +199,24 @@ def test_locations_validation_and_urls(spark):
 def test_message_schema_is_kafkas():
     assert [f.name for f in MESSAGE.fields] == ["key", "value", "topic", "partition", "offset", "timestamp",
                                                 "timestampType"]
+
+
+def test_exactly_one_json_value(spark):
+    from isobar.functions.json_values import document_kind
+    cases = {'{"a": 1}': "object", '{"a": {"b": 1}}': "object", ' {"a": "}{"} ': "object", '{"a": {"b": 1, "b": 2}}': "object",
+             '{"a": 1}{"a": 2}': None, '{"a": {}}}': None, "{'timestamp': 1.5}": None, "1 2": None, "5 abc": None, "[1] x": None,
+             "[1, [2]]": "array", '"it\'s"': "string", "": None, '{"a": 1': None, "1, 2": None, "{": None}
+    got = {r[0]: r[1] for r in spark.createDataFrame([(c,) for c in cases], "t string").select("t", document_kind(F.col("t"))).collect()}
+    assert got == cases
+
+
+def test_local_hours_do_not_depend_on_the_session_zone(spark):
+    from isobar.functions.fields import hour_of, ntz_from_seconds, ntz_seconds
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = F.lit("2026-03-08 02:30:15").cast("timestamp_ntz")
+        hour, back = spark.range(1).select(hour_of(local).cast("string"), ntz_from_seconds(ntz_seconds(local)).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (hour, back) == ("2026-03-08 02:00:00", "2026-03-08 02:30:15")

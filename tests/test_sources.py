@@ -29,3 +29,13 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * 2 ** 30, executors=10, cores_per_executor=4)
     assert conf["spark.sql.shuffle.partitions"] == "800"
     assert cluster_conf(1, 10, 4)["spark.sql.shuffle.partitions"] == "80"
+
+
+def test_topic_stored_as_a_folder_is_read_in_full(spark, sf0001, tmp_dir):
+    from isobar.plans.queries import archive_observations, stored_topic
+    from isobar.sources.tables import read_table
+    from isobar.sources.topic import topic_batch
+    messages = read_table(spark, sf0001, "messages")
+    messages.repartition(3).write.parquet(f"{tmp_dir}/messages.parquet")
+    assert topic_batch(spark, stored_topic(tmp_dir)).count() == messages.count()
+    assert archive_observations(spark, tmp_dir).count() == messages.count()

@@ -4,7 +4,8 @@ import math
 import random
 
 from isobar.functions.coords import EARTH_RADIUS_KM
-from isobar.operators.locations import connected_components, duplicate_locations, neighbor_pairs
+from isobar.operators.graph import connected_components
+from isobar.operators.locations import duplicate_locations, neighbor_pairs
 
 
 def haversine(a, b):
@@ -62,7 +63,7 @@ def test_connected_components_match_union_find(spark):
         groups.setdefault(find(node), []).append(node)
     want = {n: min(g) for g in groups.values() for n in g}
     df = spark.createDataFrame(both, "a bigint, b bigint")
-    got = {r.node: r.label for r in connected_components(df).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
 
 
@@ -82,3 +83,9 @@ def test_join_places_salted_equals_broadcast(spark):
     small = sorted(join_places(facts, places).collect(), key=repr)
     salted = sorted(join_places(facts, places, max_broadcast_rows=0, salts=4).collect(), key=repr)
     assert small == salted and len(small) == 502
+
+
+def test_long_chain_is_one_component(spark):
+    links = spark.range(999).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(links).groupBy("component").count().collect()
+    assert [tuple(r) for r in found] == [(0, 1000)]
