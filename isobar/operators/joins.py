@@ -1,15 +1,13 @@
-"""Joining facts to the place list without broadcasting an unbounded table or stalling on a hot place.
+"""Joining facts to the place list without stalling on a hot place.
 
 The place list grows with the fleet, and one place can send a third of all
-messages. A join to it is planned in one of two ways:
+messages. Both sides are salted: each place row is repeated ``salts`` times and
+each fact row draws one salt from a hash of its own columns, so a hot place's
+rows spread over ``salts`` tasks instead of one. Spark may still broadcast the
+list where its size in bytes is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-* the list is broadcast only when a count shows it is within ``max_broadcast_rows``;
-* otherwise both sides are salted: each place row is repeated ``salts`` times and
-  each fact row draws one salt from a hash of its own columns, so a hot place's
-  rows spread over ``salts`` tasks of the sort-merge join instead of one.
-
-Streaming queries need this explicitly, since adaptive execution (which splits
-skewed partitions in batch joins) does not run inside micro-batches.
+Streaming queries need the salts, since adaptive execution (which splits skewed
+partitions in batch joins) does not run inside micro-batches.
 """
 
 from __future__ import annotations
@@ -17,15 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 16
 
 
 def join_places(facts: DataFrame, places: DataFrame, key: str = "location_id", how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Join ``facts`` to ``places`` (unique ``key``), broadcasting only a list of checked size."""
-    if places.count() <= max_broadcast_rows:
-        return facts.join(F.broadcast(places), key, how)
+                salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join ``facts`` to ``places`` (unique ``key``) over ``salts`` parts of each key."""
     salt_values = F.array(*[F.lit(i) for i in range(salts)])
     salted_places = places.withColumn("_salt", F.explode(salt_values))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])

@@ -20,8 +20,6 @@ from isobar.functions.json_values import (as_double, as_int32, as_text, document
                                           parse_once)
 from isobar.schemas import CURRENT_WEATHER_KEYS, RECORD_FIELDS
 
-FAILED = "failed"
-
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
     """One row per response_id (rows equal in it are logged copies of one attempt)."""
@@ -88,9 +86,18 @@ def classify(responses: DataFrame) -> DataFrame:
             .drop("_cw_kind", "_body_kind"))
 
 
+def classified_attempts(responses: DataFrame, *columns: str) -> DataFrame:
+    """response_id, ``columns`` and outcome of each distinct attempt.
+
+    Copies of an attempt are exact repeats, so rows are classified first and copies
+    removed after: the response bodies then never pass through the shuffle.
+    """
+    return classify(responses).select("response_id", *columns, "outcome").dropDuplicates(["response_id"])
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """One row per distinct attempt with its outcome."""
-    return classify(distinct_attempts(responses)).select("response_id", "location_id", "outcome")
+    return classified_attempts(responses, "location_id")
 
 
 def filter_status_ok(responses: DataFrame) -> DataFrame:
@@ -117,11 +124,6 @@ def stamp_ingest_time(df: DataFrame, clock: Column | None = None) -> DataFrame:
     return df.withColumn("timestamp", clock.cast("double"))
 
 
-def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) attempts of a classified DataFrame."""
-    return classified.where(F.col("outcome") == "ok"), classified.where(F.col("outcome") != "ok")
-
-
 def project_observation(accepted: DataFrame, keep: tuple[str, ...] = ("response_id", "location_id"),
                         clock: Column | None = None) -> DataFrame:
     """The five record fields of accepted attempts; timestamp is the fetch time (ingest clock).
@@ -164,28 +166,35 @@ def encode_messages(observations: DataFrame, key_col: str | None = "location_id"
 
 def ingest_observations(responses: DataFrame) -> DataFrame:
     """Accepted attempts as observation rows plus their encoded message value."""
-    accepted = classify(distinct_attempts(responses)).where(F.col("outcome") == "ok")
-    obs = project_observation(accepted)
+    obs = project_observation(classify(responses).where(F.col("outcome") == "ok")).dropDuplicates(["response_id"])
     value = record_json().cast("binary")
     return obs.select("response_id", "location_id", *RECORD_FIELDS, value.alias("value"))
 
 
 def quarantine_rejected_responses(responses: DataFrame) -> DataFrame:
     """Every distinct attempt whose outcome is not ok, with its raw fields copied unchanged."""
-    rejected = classify(distinct_attempts(responses)).where(F.col("outcome") != "ok")
+    rejected = classify(responses).where(F.col("outcome") != "ok")
     return rejected.select("response_id", "location_id", "scheduled_at", "attempt", "outcome",
-                           "status", "body", "error")
+                           "status", "body", "error").dropDuplicates(["response_id"])
 
 
-def fetch_outcomes(responses: DataFrame) -> DataFrame:
-    """Per fetch (location_id, scheduled_at): attempts, first and final outcome, recovered."""
-    attempts = classify(distinct_attempts(responses)).select(
-        "location_id", "scheduled_at", "response_id", "attempt", "fetched_at", "outcome")
-    order = F.struct("attempt", "fetched_at", "response_id")
+ATTEMPT_COLUMNS = ("location_id", "scheduled_at", "attempt", "fetched_at")
+
+
+def attempt_order() -> Column:
+    """Order of the attempts of one poll slot."""
+    return F.struct("attempt", "fetched_at", "response_id")
+
+
+def fetch_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per fetch (location_id, scheduled_at): attempts, first and final outcome, recovered.
+
+    ``attempts`` are classified attempts with ``ATTEMPT_COLUMNS``.
+    """
     return (attempts.groupBy("location_id", "scheduled_at")
             .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.min_by("outcome", order).alias("first_outcome"),
-                 F.max_by("outcome", order).alias("final_outcome"))
+                 F.min_by("outcome", attempt_order()).alias("first_outcome"),
+                 F.max_by("outcome", attempt_order()).alias("final_outcome"))
             .withColumn("recovered", (F.col("first_outcome") != "ok") & (F.col("final_outcome") == "ok")))
 
 
@@ -201,14 +210,14 @@ def retry_effectiveness(fetches: DataFrame) -> DataFrame:
 
 def response_outcome_rollup(responses: DataFrame) -> DataFrame:
     """Distinct attempts by UTC day of the poll slot and outcome, with subtotals (ROLLUP + CUBE rows)."""
-    classified = classify(distinct_attempts(responses)).select(
+    classified = classified_attempts(responses, "scheduled_at").select(
         utc_date(F.col("scheduled_at")).alias("day"), "outcome")
     return classified.cube("day", "outcome").agg(F.count(F.lit(1)).alias("attempts"))
 
 
 def location_error_rates(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per polled location: attempts, failures, failure share and whether it is still listed."""
-    per_loc = (classify(distinct_attempts(responses))
+    per_loc = (classified_attempts(responses, "location_id")
                .groupBy("location_id")
                .agg(F.count(F.lit(1)).alias("attempts"),
                     F.count(F.when(F.col("outcome") != "ok", 1)).alias("failed")))
@@ -221,7 +230,7 @@ def location_error_rates(responses: DataFrame, locations: DataFrame) -> DataFram
 
 def top_failing_locations(responses: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` locations by failed attempts (ties by id), with all their attempts."""
-    per_loc = (classify(distinct_attempts(responses))
+    per_loc = (classified_attempts(responses, "location_id")
                .groupBy("location_id")
                .agg(F.count(F.when(F.col("outcome") != "ok", 1)).alias("failed"),
                     F.count(F.lit(1)).alias("attempts"))
@@ -245,7 +254,7 @@ def poll_slot_coverage(responses: DataFrame, locations: DataFrame, span_start: s
     slots = _span_hours(span_start, span_end)
     t = F.col("scheduled_at")
     in_span = (t >= F.lit(start)) & (t < F.lit(end)) & (F.unix_micros(t) % F.lit(3_600_000_000) == 0)
-    per_slot = (classify(distinct_attempts(responses.where(in_span)))
+    per_slot = (classify(responses.where(in_span))
                 .groupBy("location_id", "scheduled_at")
                 .agg(F.max((F.col("outcome") == "ok").cast("int")).alias("ok")))
     per_loc = per_slot.groupBy("location_id").agg(F.count(F.lit(1)).alias("polled"),

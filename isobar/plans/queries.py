@@ -21,6 +21,7 @@ from isobar.operators import responses as R
 from isobar.operators import series as S
 from isobar.plans import tables as T
 from isobar.session import scratch_path
+from isobar.sinks.topic import publish_file_topic
 from isobar.sources.archive import key_schema, read_archive
 from isobar.sources.tables import read_table
 from pyspark.sql import functions as F
@@ -80,7 +81,6 @@ def ingest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     file topic and the rejects to their own table under the checkpoint folder.
     """
     from isobar.plans.ingest import ingest_job
-    from isobar.sinks.topic import publish_file_topic
     root = scratch_path(spark, "ingest")
     topic = os.path.join(root, "topic")
     accepted = ingest_job(_t(spark, base_dir, "responses"), lambda m: publish_file_topic(m, topic),
@@ -105,12 +105,20 @@ def quarantine_rejected_responses(spark, base_dir):
     return _written(R.quarantine_rejected_responses(_t(spark, base_dir, "responses")), "rejected_responses")
 
 
+def _attempts(spark, base_dir):
+    return R.classified_attempts(_t(spark, base_dir, "responses"), *R.ATTEMPT_COLUMNS)
+
+
 def refetch_failed_responses(spark, base_dir):
-    return R.fetch_outcomes(_t(spark, base_dir, "responses"))
+    """Retry every failed poll slot once, answered by the logged retries, and sum up each slot."""
+    from isobar.plans.ingest import replay_retries
+    attempts = replay_retries(_t(spark, base_dir, "responses"), _t(spark, base_dir, "locations"),
+                              _stored(_attempts(spark, base_dir)), scratch_path(spark, "retries"))
+    return R.fetch_outcomes(attempts)
 
 
 def retry_effectiveness(spark, base_dir):
-    return R.retry_effectiveness(R.fetch_outcomes(_t(spark, base_dir, "responses")))
+    return R.retry_effectiveness(R.fetch_outcomes(_attempts(spark, base_dir)))
 
 
 def response_outcome_rollup(spark, base_dir):
@@ -164,20 +172,21 @@ def filter_status_ok(spark, base_dir):
 
 def extract_current(spark, base_dir):
     """Each distinct attempt's current_weather value, as JSON text (null when absent or unparsable)."""
-    return (R.extract_current(R.distinct_attempts(_t(spark, base_dir, "responses")))
-            .select("response_id", "location_id", F.to_json("current").alias("current_json")))
+    return (R.extract_current(_t(spark, base_dir, "responses"))
+            .select("response_id", "location_id", F.to_json("current").alias("current_json"))
+            .dropDuplicates(["response_id"]))
 
 
 def filter_has_current(spark, base_dir):
     """Distinct attempts whose body holds a present, truthy current_weather."""
-    classified = R.classify(R.distinct_attempts(_t(spark, base_dir, "responses")))
-    return R.filter_has_current(classified).select("response_id", "location_id", "outcome")
+    classified = R.classify(_t(spark, base_dir, "responses"))
+    return R.filter_has_current(classified).select("response_id", "location_id", "outcome").dropDuplicates(["response_id"])
 
 
 def project_observation(spark, base_dir):
     """Usable attempts projected to the five record fields, the fetch time as ingest clock."""
-    classified = R.classify(R.distinct_attempts(_t(spark, base_dir, "responses")))
-    return R.project_observation(classified.where(F.col("outcome") == "ok"))
+    accepted = R.classify(_t(spark, base_dir, "responses")).where(F.col("outcome") == "ok")
+    return R.project_observation(accepted).dropDuplicates(["response_id"])
 
 
 def stamp_ingest_time(spark, base_dir):
@@ -191,6 +200,25 @@ def encode_messages(spark, base_dir):
     return R.encode_messages(project_observation(spark, base_dir), keep=("response_id",))
 
 
+def poll_locations_stream(spark, base_dir, rounds: int = 3):
+    """Poll every enabled place in ``rounds`` hourly rounds as a stream, answered from the response log.
+
+    The rounds are the first poll slots of the log, and the first attempts logged for them are the
+    answers, so the stream runs without a network. Returns the recorded responses.
+    """
+    from isobar.plans.ingest import from_log, start_poll_stream
+    root = scratch_path(spark, "poll")
+    recorded, rejects, topic, checkpoint = (os.path.join(root, n) for n in ("responses", "rejects", "topic", "checkpoint"))
+    log = _t(spark, base_dir, "responses").where("attempt = 1")
+    first = log.agg(F.unix_micros(F.date_trunc("hour", F.min("scheduled_at")))).first()[0] or 0
+    for _ in range(rounds):
+        run_queries([start_poll_stream(
+            spark, _t(spark, base_dir, "locations"), from_log(log), recorded, checkpoint, rejects,
+            publish=lambda messages: publish_file_topic(messages, topic),
+            slot_of=lambda n: F.timestamp_micros(F.lit(first + n * 3_600_000_000)), one_round=True)])
+    return spark.read.parquet(recorded)
+
+
 # --- locations -------------------------------------------------------------
 
 def build_request_urls(spark, base_dir):
@@ -428,24 +456,36 @@ def archive_observations(spark, base_dir, preview_rows: int = 20):
 
 
 def archive_restart(spark, base_dir):
-    """Resume the archive from the logged checkpoint; rows carry their topic position."""
-    out, ckpt = SA.archive_paths(scratch_path(spark, "archive_restart"))
-    query = SA.start_resumed_archive(spark, stored_topic(base_dir), _t(spark, base_dir, "stream_commits"),
-                                     out, ckpt)
-    run_queries([query])
+    """Stop the archive at its committed offsets, restart it, and return what the restart added."""
+    root = scratch_path(spark, "archive_restart")
+    resume = SA.archive_across_restart(_t(spark, base_dir, "messages"), _t(spark, base_dir, "stream_commits"), root)
     keep = key_schema(StructField("partition", IntegerType()), StructField("offset", LongType()))
-    return read_archive(spark, out, keep)
+    archive = read_archive(spark, SA.archive_paths(root)[0], keep)
+    return (archive.join(F.broadcast(resume), "partition", "left")
+            .where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0))).select(*archive.columns))
+
+
+def archive_backlog_throttled(spark, base_dir, max_offsets_per_batch: int = 100_000, records_per_file: int = 10_000):
+    """Archive the whole backlog with at most ``max_offsets_per_batch`` records in a micro-batch.
+
+    A file topic is capped by files, so the stored topic is first laid out in log files of bounded size.
+    """
+    log = os.path.join(scratch_path(spark, "topic"), "log")
+    records_per_file = min(records_per_file, max_offsets_per_batch)
+    publish_file_topic(_t(spark, base_dir, "messages"), log, records_per_file=records_per_file)
+    topic = file_topic(log, max_offsets_per_trigger=max_offsets_per_batch, records_per_file=records_per_file)
+    out, ckpt = SA.archive_paths(scratch_path(spark, "archive_throttled"))
+    SA.archive_job(spark, topic, out, ckpt, preview_rows=0, available_now=True)
+    return read_archive(spark, out)
 
 
 def console_preview(spark, base_dir, num_rows: int = 20):
-    """Run the console preview over the stored topic; returns rows and rows shown per batch."""
-    from isobar.sinks.console import start_console_preview
-    records = SA.parsed_stream(spark, stored_topic(base_dir))
-    query = start_console_preview(records, num_rows=num_rows, available_now=True)
-    run_queries([query])
-    stats = [(int(p["batchId"]), int(p["numInputRows"]), min(int(p["numInputRows"]), num_rows))
-             for p in query.recentProgress]
-    return spark.createDataFrame(stats, "batch_id bigint, rows bigint, shown bigint")
+    """Print a preview of each micro-batch while the archive runs; returns rows and rows shown per batch."""
+    root = scratch_path(spark, "console_preview")
+    counts = os.path.join(root, "counts")
+    run_queries(SA.start_archive(spark, stored_topic(base_dir), *SA.archive_paths(root), preview_rows=num_rows,
+                                 available_now=True, preview_counts=counts))
+    return spark.read.parquet(counts).select("batch_id", "rows", "shown")
 
 
 def stream_dedup_observations(spark, base_dir):

@@ -12,7 +12,8 @@ from isobar.operators.archive import committed_offsets
 from isobar.operators.messages import parse_observations
 from isobar.sinks.archive import start_csv_archive
 from isobar.sinks.console import start_console_preview
-from isobar.sources.topic import TopicSource, starting_offsets_json, topic_stream
+from isobar.sinks.topic import publish_file_topic
+from isobar.sources.topic import TopicSource, file_topic, starting_offsets_json, topic_stream
 from isobar.streaming.runner import run_queries
 from isobar.operators.messages import KEYED_OBSERVATIONS_CTE
 
@@ -24,7 +25,7 @@ def parsed_stream(spark: SparkSession, source: TopicSource, keep: tuple[str, ...
 
 def start_archive(spark: SparkSession, source: TopicSource, output_path: str, checkpoint_path: str,
                   interval: str = "10 seconds", preview_rows: int = 20, available_now: bool = False,
-                  keep: tuple[str, ...] = ()) -> list[StreamingQuery]:
+                  keep: tuple[str, ...] = (), preview_counts: str | None = None) -> list[StreamingQuery]:
     """Start the CSV archive query and, unless ``preview_rows`` is 0, an independent console preview.
 
     Both read the same parsed stream but are separate queries with their own
@@ -34,7 +35,8 @@ def start_archive(spark: SparkSession, source: TopicSource, output_path: str, ch
     queries = [start_csv_archive(records, output_path, checkpoint_path, interval=interval,
                                  available_now=available_now)]
     if preview_rows:
-        queries.append(start_console_preview(records, num_rows=preview_rows, available_now=available_now))
+        queries.append(start_console_preview(records, num_rows=preview_rows, available_now=available_now,
+                                             counts_path=preview_counts))
     return queries
 
 
@@ -49,18 +51,25 @@ def archive_job(spark: SparkSession, source: TopicSource, output_path: str, chec
                               available_now, keep), timeout=timeout)
 
 
-def resume_source(source: TopicSource, stream_commits: DataFrame) -> tuple[TopicSource, DataFrame]:
+#: Kafka's offset number for the earliest retained message.
+EARLIEST = -2
+
+
+def resume_source(source: TopicSource, stream_commits: DataFrame, partitions: int = 0) -> tuple[TopicSource, DataFrame]:
     """Where a restarted archive resumes, from a checkpoint's commit log.
 
     Returns the source positioned at the committed offsets (Kafka ``startingOffsets``)
     and the per-partition resume table. A partition without a committed batch resumes
-    at 0; the planned-but-uncommitted batch is read again.
+    at its earliest message; the planned-but-uncommitted batch is read again. Kafka wants
+    every partition named: ``partitions`` is their number where the log lacks some.
     """
     resume = committed_offsets(stream_commits).select("topic", "partition",
                                                       F.col("committed_offset").alias("resume_offset"))
     if source.kind == "kafka":
-        offsets = {r["partition"]: r["resume_offset"] for r in
-                   resume.where(F.col("topic") == source.topic).collect()}
+        logged = stream_commits.where(F.col("topic") == source.topic).select("partition").distinct().collect()
+        offsets = dict.fromkeys([*range(partitions), *(r["partition"] for r in logged)], EARLIEST)
+        offsets |= {r["partition"]: r["resume_offset"] for r in
+                    resume.where(F.col("topic") == source.topic).collect()}
         from dataclasses import replace
         return replace(source, starting_offsets=starting_offsets_json(source.topic, offsets)
                        if offsets else "earliest"), resume
@@ -86,6 +95,25 @@ def start_resumed_archive(spark: SparkSession, source: TopicSource, stream_commi
     return start_csv_archive(records, output_path, checkpoint_path, available_now=available_now)
 
 
+def archive_across_restart(messages: DataFrame, stream_commits: DataFrame, root: str) -> DataFrame:
+    """Archive a topic in two runs of one checkpoint, stopped at the committed offsets.
+
+    The log first holds the messages below each partition's committed offset, then the rest, as a topic
+    does when the query is down for a while. The second run resumes from the checkpoint and appends to the
+    same archive. Returns the resume table (partition, resume_offset); the archive is under ``root``.
+    """
+    spark = messages.sparkSession
+    out, ckpt = archive_paths(root)
+    resume = committed_offsets(stream_commits).select("topic", "partition", F.col("committed_offset").alias("resume_offset"))
+    placed = messages.join(F.broadcast(resume), ["topic", "partition"], "left")
+    is_new = F.col("offset") >= F.coalesce("resume_offset", F.lit(0))
+    log = os.path.join(root, "log")
+    for part in (placed.where(~is_new), placed.where(is_new)):
+        publish_file_topic(part, log)
+        archive_job(spark, file_topic(log), out, ckpt, preview_rows=0, available_now=True, keep=("partition", "offset"))
+    return resume.select("partition", "resume_offset")
+
+
 def archive_paths(root: str) -> tuple[str, str]:
     """Output and checkpoint folders of one archive, as separate siblings."""
     return os.path.join(root, "archive"), os.path.join(root, "checkpoint")

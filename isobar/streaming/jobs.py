@@ -60,16 +60,16 @@ def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def run_windows(spark: SparkSession, source: TopicSource, root: str, kind: str = "hourly") -> DataFrame:
-    """Run a bounded windowed-statistics stream and read back every emitted window."""
-    stream = window_stats_stream(spark, source, kind)
+def run_windows(spark: SparkSession, messages: DataFrame, root: str, kind: str = "hourly") -> DataFrame:
+    """Run windowed statistics over a bounded stream of messages and read back every emitted window."""
+    stream = window_stats(messages, kind)
     path, ckpt = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     run_queries([start_batch_folder_sink(stream, path, ckpt, finish=finish_windows)])
     return read_batch_folders(spark, path, stream.schema)
 
 
-def window_stats_stream(spark: SparkSession, source: TopicSource, kind: str = "hourly") -> DataFrame:
-    events = event_stream(topic_stream(spark, source))
+def window_stats(messages: DataFrame, kind: str = "hourly") -> DataFrame:
+    events = event_stream(messages)
     if kind == "hourly":
         return hourly_window_stats(events)
     if kind == "sliding":
@@ -80,7 +80,8 @@ def window_stats_stream(spark: SparkSession, source: TopicSource, kind: str = "h
 
 
 def dedup_observations_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
-    return dedup_stream(event_stream(topic_stream(spark, source)))
+    """Each observation once. A null event time would drop its dedup state at the next batch, so none is left null."""
+    return dedup_stream(event_stream(topic_stream(spark, source), or_created=True))
 
 
 def enriched_stream(spark: SparkSession, source: TopicSource, locations: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ LATENESS = "3 days"
 from isobar.operators.messages import KEYED_OBSERVATIONS_CTE
 
 
-def event_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Keyed observations with ``event_time`` (ingest instant) and a watermark on it."""
-    keyed = keyed_observations(messages)
-    with_time = keyed.withColumn(
-        "event_time", F.when(is_finite_number(F.col("timestamp")), epoch_to_timestamp(F.col("timestamp"))))
-    return with_time.withWatermark("event_time", lateness)
+def event_stream(messages: DataFrame, lateness: str = LATENESS, or_created: bool = False) -> DataFrame:
+    """Keyed observations with ``event_time`` (ingest instant) and a watermark on it.
+
+    With ``or_created``, a record without an ingest time takes the topic's create time.
+    """
+    ingested = F.when(is_finite_number(F.col("timestamp")), epoch_to_timestamp(F.col("timestamp")))
+    event_time = F.coalesce(ingested, F.col("message_ts")) if or_created else ingested
+    return keyed_observations(messages).withColumn("event_time", event_time).withWatermark("event_time", lateness)
 
 
 def _window_stats(events: DataFrame, window) -> DataFrame:
@@ -85,8 +87,7 @@ def dedup_stream(events: DataFrame) -> DataFrame:
 def enrich_with_locations(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """Attach name and time zone of the message's place (stream-static left join; rows out = rows in).
 
-    The place list is broadcast only after a size check, else joined with salting
-    (see ``operators.joins``), so a hot place does not pin one task.
+    The join is salted (see ``operators.joins``), so a hot place does not pin one task.
     """
     keyed = keyed_observations(messages)
     places = locations.select("location_id", "name", "timezone")

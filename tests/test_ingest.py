@@ -2,12 +2,16 @@
 
 import json
 import os
+import time
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from isobar.operators.messages import parse_observations
-from isobar.operators.responses import classify, ingest_observations
-from isobar.plans.ingest import ingest_job, refetch_failed
+from isobar.operators.locations import build_request_urls
+from isobar.operators.responses import classify, classify_responses, ingest_observations
+from isobar.plans.ingest import ingest_job, over_http, refetch_failed
+from isobar.plans.queries import poll_locations_stream
 from isobar.plans.tables import (merge_ingested_observations, observations_by_day, read_observations_by_day,
                                  write_observations_by_day)
 from isobar.sinks.topic import publish_file_topic
@@ -53,20 +57,55 @@ def test_ingest_job_publishes_accepted_and_writes_rejects(spark, tmp_dir, sf0001
     assert spark.read.parquet(rejects).count() + expected.count() == distinct
 
 
-def test_refetch_failed_requests_failures_once(spark):
-    first = spark.createDataFrame(
-        [(1, 10, None, None, "timeout"), (2, 10, 200, json.dumps({"current_weather": CW}), None)],
-        "location_id bigint, response_id bigint, status int, body string, error string")
-    first = (classify(first).withColumn("scheduled_at", F.current_timestamp()).withColumn("attempt", F.lit(1))
-             .withColumn("fetched_at", F.lit(1.0)))
-    urls = spark.createDataFrame([(1, "http://x/ok"), (2, "http://x/ok")], "location_id bigint, url string")
-    import time
-    first = first.withColumn("fetched_at", F.lit(time.time()))
-    started = time.time()
-    out = refetch_failed(first, urls, FlakyService(), delay_s=2.0).collect()
-    assert time.time() - started >= 2.0
-    assert sorted((r.location_id, r.attempt, r.outcome) for r in out) == [
-        (1, 1, "network_error"), (1, 2, "ok"), (2, 1, "ok")]
+class CountedService:
+    """Made-up weather service for the test: answers every call and notes it in a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self, url, timeout):
+        with open(self.path, "a") as calls:
+            calls.write(url + "\n")
+        return 200, json.dumps({"current_weather": CW})
+
+
+PLACES = ("location_id bigint, name string, latitude string, longitude string, timezone string, enabled boolean, "
+          "created_at timestamp")
+
+
+def test_refetch_failed_asks_once_for_slots_still_failing(spark, tmp_dir):
+    now = time.time()
+    slot = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    attempts = spark.createDataFrame(
+        [(10, 1, slot, 1, now, "network_error"), (20, 2, slot, 1, now, "ok"),
+         (30, 3, slot, 1, now, "http_error"), (31, 3, slot, 2, now, "ok")],
+        "response_id bigint, location_id bigint, scheduled_at timestamp, attempt int, fetched_at double, outcome string")
+    places = spark.createDataFrame([(i, "x", "1.0", "2.0", "UTC", True, slot) for i in (1, 2, 3)], PLACES)
+    calls = os.path.join(tmp_dir, "calls")
+    out = refetch_failed(attempts, places, over_http(CountedService(calls)), os.path.join(tmp_dir, "retries"), delay_s=2.0)
+    assert time.time() - now >= 2.0
+    for _ in range(2):
+        assert sorted((r.location_id, r.attempt, r.outcome) for r in out.collect()) == [
+            (1, 1, "network_error"), (1, 2, "ok"), (2, 1, "ok"), (3, 1, "http_error"), (3, 2, "ok")]
+    assert len(open(calls).readlines()) == 1
+
+
+def test_poll_stream_replays_the_logged_rounds(spark, sf0001):
+    got = poll_locations_stream(spark, sf0001, rounds=2)
+    log = read_table(spark, sf0001, "responses").where("attempt = 1")
+    first = log.agg(F.date_trunc("hour", F.min("scheduled_at"))).first()[0]
+    places = build_request_urls(read_table(spark, sf0001, "locations")).where("url is not null")
+    expected = (log.where(F.col("scheduled_at").isin(first, first + timedelta(hours=1)))
+                .join(places.select("location_id"), "location_id", "left_semi"))
+    ids = sorted(r.response_id for r in got.select("response_id").collect())
+    assert ids and ids == sorted(r.response_id for r in expected.select("response_id").collect())
+    hours = (F.unix_seconds("scheduled_at") - int(first.timestamp())) / 3600
+    assert got.where(F.col("round") != hours).count() == 0
+
+
+def test_response_bodies_stay_out_of_the_shuffle(spark, sf0001):
+    plan = classify_responses(read_table(spark, sf0001, "responses"))._jdf.queryExecution().executedPlan().toString()
+    assert "body" not in plan[:plan.index("Exchange")]
 
 
 def test_merge_ingested_is_idempotent_and_order_free(spark, tmp_dir, sf001):

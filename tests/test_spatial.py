@@ -75,13 +75,13 @@ def test_duplicate_locations_compare_numbers(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 5: (5, 2), 6: (5, 2)}
 
 
-def test_join_places_salted_equals_broadcast(spark):
+def test_join_places_equals_plain_join(spark):
     from isobar.operators.joins import join_places
     facts = spark.createDataFrame([(i % 3 if i % 4 else 0, i) for i in range(500)] + [(None, 999), (42, 1000)],
                                   "location_id bigint, n bigint")
     places = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "location_id bigint, name string")
-    small = sorted(join_places(facts, places).collect(), key=repr)
-    salted = sorted(join_places(facts, places, max_broadcast_rows=0, salts=4).collect(), key=repr)
+    small = sorted(facts.join(places, "location_id", "left").collect(), key=repr)
+    salted = sorted(join_places(facts, places, salts=4).collect(), key=repr)
     assert small == salted and len(small) == 502
 
 

@@ -112,8 +112,10 @@ def test_console_preview_prints_batches(spark, tmp_dir, capsys):
     topic_path = os.path.join(tmp_dir, "topic")
     _write_topic(spark, topic_path, _rows(30))
     records = SA.parsed_stream(spark, file_topic(topic_path))
-    run_queries([start_console_preview(records, num_rows=5, available_now=True)])
+    counts = os.path.join(tmp_dir, "counts")
+    run_queries([start_console_preview(records, num_rows=5, available_now=True, counts_path=counts)])
     printed = capsys.readouterr().out
+    assert [(r.batch_id, r.rows, r.shown) for r in spark.read.parquet(counts).collect()] == [(0, 35, 5)]
     assert "Batch: 0" in printed and "only showing top 5 rows" in printed
 
 
@@ -133,6 +135,32 @@ def test_resume_from_commit_log(spark, tmp_dir):
     assert offsets == [r[4] for r in rows if r[4] >= 12]
 
 
+def test_restart_appends_to_the_same_archive(spark, tmp_dir):
+    rows = _rows(20)
+    _write_topic(spark, os.path.join(tmp_dir, "topic"), rows)
+    commits = spark.createDataFrame(
+        [(0, "weather_data", 0, 0, 12, T0, T0), (1, "weather_data", 0, 12, 18, T0, None)],
+        "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, "
+        "planned_at timestamp, committed_at timestamp")
+    root = os.path.join(tmp_dir, "run")
+    resume = SA.archive_across_restart(spark.read.parquet(os.path.join(tmp_dir, "topic")), commits, root)
+    assert [tuple(r) for r in resume.collect()] == [(0, 12)]
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+    keep = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+    offsets = sorted(r.offset for r in read_archive(spark, SA.archive_paths(root)[0], keep).collect())
+    assert offsets == [r[4] for r in rows]
+
+
+def test_kafka_resume_names_every_partition(spark):
+    from isobar.sources.topic import kafka_topic
+    commits = spark.createDataFrame(
+        [(0, "weather_data", 0, 0, 12, T0, T0), (0, "weather_data", 1, 0, 7, T0, None)],
+        "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, "
+        "planned_at timestamp, committed_at timestamp")
+    source, _ = SA.resume_source(kafka_topic(), commits, partitions=3)
+    assert json.loads(source.starting_offsets) == {"weather_data": {"0": 12, "1": -2, "2": -2}}
+
+
 def _heartbeat(spark, path, ts):
     _write_topic(spark, path, [(None, json.dumps({"timestamp": ts}).encode(), "weather_data", 0, None, T0, 0)])
 
@@ -142,7 +170,7 @@ def test_hourly_windows_match_brute_force(spark, tmp_dir):
     rows = _rows(50)
     _write_topic(spark, topic_path, rows)
     _heartbeat(spark, topic_path, 1772323200.0 + 10 * 86400)
-    got = SJ.run_windows(spark, file_topic(topic_path), os.path.join(tmp_dir, "w"), "hourly")
+    got = SJ.run_windows(spark, topic_stream(spark, file_topic(topic_path)), os.path.join(tmp_dir, "w"), "hourly")
     expected = defaultdict(list)
     for key, value, *_ in rows:
         try:
@@ -164,7 +192,7 @@ def test_session_windows_close_after_gap(spark, tmp_dir):
     rows = [_message(i, 7, base + t, 1.0) for i, t in enumerate(times)]
     _write_topic(spark, topic_path, rows)
     _heartbeat(spark, topic_path, base + 10 * 86400)
-    got = SJ.run_windows(spark, file_topic(topic_path), os.path.join(tmp_dir, "s"), "session").collect()
+    got = SJ.run_windows(spark, topic_stream(spark, file_topic(topic_path)), os.path.join(tmp_dir, "s"), "session").collect()
     sessions = sorted((int(r.session_start.timestamp() - base), int(r.session_end.timestamp() - base), r.messages)
                       for r in got)
     assert sessions == [(0, 7000 + 7200, 3), (20000, 20100 + 7200, 2), (40000, 40000 + 7200, 1)]
@@ -196,3 +224,15 @@ def test_dedup_stream_forwards_each_key_once(spark, tmp_dir):
         SJ.keyed_observations(spark.read.parquet(topic_path))
         .where(F.col("location_id").isNotNull() & F.col("obs_time").isNotNull())
         .select("location_id", "obs_time").distinct().collect())
+
+
+def test_dedup_stream_keeps_keys_without_ingest_time(spark, tmp_dir):
+    """Copies without an ingest time arrive in later batches, after the watermark has moved."""
+    topic_path, root = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "d")
+    for i in range(3):
+        copy = _message(2 * i, 1, 1772323200.0 + i, 5.0, raw_time="2026-03-01T10:00")
+        no_time = copy[:1] + (copy[1].replace(str(1772323200.0 + i).encode(), b"null"),) + copy[2:]
+        _write_topic(spark, topic_path, [no_time, _message(2 * i + 1, 2, 1772323200.0 + 3600 * i, 5.0, raw_time=f"2026-03-01T1{i}:00")])
+        SJ.run_to_table(SJ.dedup_observations_stream(spark, file_topic(topic_path)), root)
+    got = spark.read.parquet(os.path.join(root, "table")).groupBy("location_id").count().collect()
+    assert {r.location_id: r["count"] for r in got} == {1: 1, 2: 3}
