@@ -144,10 +144,11 @@ def salvage(file: _File, begin: int, end: int) -> Iterator[tuple[int, dict | Non
     """Records that start in [begin, end), and gaps as (position, None, bytes, problem).
 
     A range that starts inside a file first searches for a record, which is no gap: the range before logs it.
+    So a range that has found a record also checks the one that follows its end, and logs the gap if it is damaged.
     """
     position, problem, gap = begin, None, begin
     searching = begin > 0
-    while position < file.size and (position < end or problem):
+    while position < file.size and (position < end or not searching):
         try:
             fields, block, following = _record_at(file, position)
         except (ValueError, zlib.error) as error:
@@ -157,9 +158,10 @@ def salvage(file: _File, begin: int, end: int) -> Iterator[tuple[int, dict | Non
             continue
         if problem:
             yield gap, None, position - gap, problem
+        if position >= end:
+            return
         searching, problem = False, None
-        if position < end:
-            yield position, fields, block, None
+        yield position, fields, block, None
         position = following
     if problem:
         yield gap, None, file.size - gap, problem
