@@ -26,9 +26,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near copies (0.8 on five-word shingles), and one of repeated rows."""
+    """Keep the smallest doc_id of each group of near copies (0.8 on five-word shingles), and one of repeated rows.
+
+    A text without an id is kept only where no text of its group has one.
+    """
     found = stored(ngram_join.near_duplicates(docs, shingle_words=5, percent=80), "near-duplicates")
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", KEY)).alias("first")).select(f"first.{KEY}")
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY))
+    first = found.where("n_shingles > 0").groupBy("group_id").agg(lowest.alias("first")).select(f"first.{KEY}")
     alone = found.where("n_shingles = 0").select(KEY)
     return _only(docs, first.union(alone)).withColumn(KEY, text_key()).dropDuplicates([KEY]).select(*docs.columns)
 

@@ -165,13 +165,14 @@ def _reachable(left: str, right: str, percent: int) -> str:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, _text_key, n_shingles and component_id for every row of ``docs`` (doc_id, text).
+    """doc_id, _text_key, n_shingles, component_id and group_id for every row of ``docs`` (doc_id, text).
 
     Words are lower-cased (A-Z) and cut at ASCII white space. Two documents are linked when their
     distinct shingles have a Jaccard similarity of at least ``percent`` / 100; the component is the
     smallest doc_id reachable by links. A text with fewer words than a shingle is one shingle. Null and
     blank texts have none and link with nothing. Repeated rows get equal results; a component that
-    consists only of rows without an id has a null component. Other columns are ignored.
+    consists only of rows without an id has a null component. ``group_id`` tells components apart
+    also where ids are null or repeated; it is null only for texts without words. Other columns are ignored.
     """
     texts = keyed(docs)
     described = stored(_described(texts, shingle_words, percent), "shingle-prefixes")
@@ -210,10 +211,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = (classes.select("set_id", F.col("doc_id").alias("lowest"))
                .join(connected_components(links).toDF("set_id", "part"), "set_id"))
     lowest = members.groupBy("part").agg(F.min("lowest").alias("component_id"))
-    found = members.join(lowest, "part").select("set_id", "component_id")
+    found = members.join(lowest, "part").select("set_id", "component_id", "part")
     alone = classes.select("set_id", F.col("doc_id").alias("lowest"))
-    found = alone.join(found, "set_id", "left").select("set_id", F.coalesce("component_id", "lowest").alias("component_id"))
+    found = alone.join(found, "set_id", "left").select("set_id", F.coalesce("component_id", "lowest").alias("component_id"),
+                                                       F.coalesce("part", "set_id").alias("group_id"))
     return (described.join(stored(found, "set-components"), "set_id", "left")
             .select("doc_id", KEY, "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), "group_id"))

@@ -1,0 +1,13 @@
+"""Stages from documents to training sequences."""
+
+from corpus_pipeline import one_of_each
+
+
+def test_unrelated_texts_with_null_or_repeated_ids_stay(spark):
+    near = " ".join(f"n{i}" for i in range(100))
+    stay = [(None, "red apples grow on old trees"), (None, "the night train leaves at nine"), (None, "so short"),
+            (7, "a river runs through the valley"), (7, "seven boats lie in the harbour"), (None, None), (3, " "),
+            (5, near + " end")]
+    docs = spark.createDataFrame(stay + [(None, near), (9, near), stay[0], stay[3]], "doc_id long, text string")
+    got = one_of_each(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, stay))
