@@ -3,11 +3,10 @@
 Only suffixes that start at minimisers are kept: positions whose gram hash is the
 smallest of some window, chosen by content, so equal passages keep the same ones.
 Suffixes are sorted across the cluster by their words. Equal passages then lie side
-by side; neighbours are compared and matches extended right and left. The smallest
-doc_id of each group of equal seeds is compared with every member as well, so one
-copy of a passage is left however the sort mixes documents. Words are only reported
-where a smaller doc_id really holds them. Among edited copies, a match can end early
-if the partner that shares the longest stretch is neither a neighbour nor the smallest.
+by side; neighbours are compared and matches extended right and left. Neighbours may
+both have larger doc_ids, so the smallest doc_id is also found for the surroundings of
+each seed: for all words around it at once and, where these differ, for each window
+that holds the seed. So every window that a smaller doc_id holds is reported, and no other.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isobar.llm.jobs import KEY, keyed, on_workers, stored
 from isobar.llm.substring_dedup import covered
-from isobar.llm.words import blocks, grams, sliding, within
+from isobar.llm.words import blocks, grams, mix, sliding, within
 
 SUFFIX = f"seed long, after binary, doc_id long, start int, before binary, {KEY} long"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -72,15 +71,17 @@ def _suffixes(texts: DataFrame, starts: DataFrame, seed_words: int, context: int
     return on_workers(texts.join(lists, KEY), describe, SUFFIX)
 
 
+def _words(values: pa.Array, context: int) -> np.ndarray:
+    """A column of word sequences as a table, filled up with -1."""
+    sizes = np.array([v.as_buffer().size // 4 for v in values], np.int64)
+    out = np.full((len(sizes), context), -1, np.int64)
+    out[np.arange(context) < sizes[:, None]] = np.frombuffer(b"".join(values.to_pylist()), np.uint32)
+    return out
+
+
 def _common(left: pa.Array, right: pa.Array, context: int) -> np.ndarray:
     """How many leading words two columns of word sequences share, row by row."""
-    def table(values: pa.Array) -> np.ndarray:
-        sizes = np.array([v.as_buffer().size // 4 for v in values], np.int64)
-        out = np.full((len(sizes), context), -1, np.int64)
-        out[np.arange(context) < sizes[:, None]] = np.frombuffer(b"".join(values.to_pylist()), np.uint32)
-        return out
-
-    a, b = table(left), table(right)
+    a, b = _words(left, context), _words(right, context)
     return np.logical_and.accumulate((a == b) & (a >= 0), axis=1).sum(axis=1)
 
 
@@ -98,6 +99,29 @@ def _matches(a: pa.RecordBatch, b: pa.RecordBatch, seed_words: int, context: int
         [KEY, "doc_id", "start", "end", "source"])
 
 
+def _windows(batch: pa.RecordBatch, seed_words: int, context: int, length: int) -> pa.RecordBatch:
+    """The suffixes that a smaller doc_id (``source``) has with all words around them, as matches; of others, each window."""
+    before, after = (_words(batch.column(c), context) for c in ("before", "after"))
+    sizes = [(side >= 0).sum(axis=1) for side in (before, after)]
+    doc, source, start = (batch.column(c).to_numpy() for c in ("doc_id", "source", "start"))
+    whole = np.flatnonzero((doc > source) & (sizes[0] + seed_words + sizes[1] >= length))
+    ahead = np.arange(length - seed_words + 1)
+    held = ((doc == source) & batch.column("several").to_numpy(zero_copy_only=False))[:, None]
+    rows, lead = np.nonzero(held & (ahead <= sizes[0][:, None]) & (ahead[::-1] <= sizes[1][:, None]))
+    place = np.arange(context, dtype=np.uint64) << np.uint64(32)
+    left, right = (np.pad(np.cumsum(mix(side.astype(np.uint64) + place), axis=1), ((0, 0), (1, 0))) for side in (before, after))
+    seeds = batch.column("seed").to_numpy().view(np.uint64)
+    hashes = mix(mix(left[rows, lead] + seeds[rows]) + right[rows, length - seed_words - lead])
+    at = np.concatenate((whole, rows))
+    begin = np.concatenate((start[whole] - sizes[0][whole], start[rows] - lead))
+    end = np.concatenate((start[whole] + seed_words + sizes[1][whole], start[rows] - lead + length))
+    single = np.arange(len(at)) >= len(whole)
+    return pa.RecordBatch.from_arrays(
+        [batch.column(KEY).take(pa.array(at)), pa.array(doc[at]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+         pa.array(source[at], mask=single), pa.array(np.concatenate((np.zeros(len(whole), np.int64), hashes.view(np.int64))), mask=~single)],
+        [KEY, "doc_id", "start", "end", "source", "window"])
+
+
 MATCH = f"{KEY} long, doc_id long, start int, end int, source long"
 
 
@@ -109,7 +133,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     at ASCII white space. Texts shorter than ``length``, null texts and rows without an id take no part;
     repeated rows of one doc_id give one row.
     """
-    seed_words = context = length // 2
+    seed_words = length // 2
+    context = length - seed_words
     texts = keyed(docs).where("doc_id is not null")
     starts = stored(_minimisers(texts, seed_words, length), "minimisers")
     common = starts.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
@@ -146,15 +171,22 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         borders = compared.where("source is null").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
         found += [compared.where("source is not null"), on_workers(borders, lambda rows: compare(rows, ends=False), schema)]
 
-    def with_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["seed", "after", "doc_id", "start", "before", KEY]
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            low = pa.RecordBatch.from_struct_array(batch.column("low"))
-            yield _matches(batch.select(names), low.select(names), seed_words, context, length)
-
-    lowest = suffixes.groupBy("seed").agg(F.min(F.struct("doc_id", "start", "after", "before", KEY, "seed")).alias("low"))
-    led = on_workers(suffixes.join(lowest, "seed").where("doc_id > low.doc_id"), with_lowest, MATCH)
-    matches = functools.reduce(DataFrame.union, [f.select(*led.columns) for f in found], led)
+            for first in range(0, batch.num_rows, 4096):
+                yield _windows(batch.slice(first, 4096), seed_words, context, length)
+
+    around = suffixes.withColumn("around", F.xxhash64("seed", "after", F.lit(0), "before"))
+    firsts = stored(around.groupBy("seed", "around").agg(F.min("doc_id").alias("source")), "surroundings")
+    several = firsts.groupBy("seed").agg((F.min("source") < F.max("source")).alias("several"))
+    judged = around.join(firsts.join(several, "seed"), ["seed", "around"]).where("doc_id > source or several")
+    judged = stored(on_workers(judged, windows, MATCH + ", window long"), "windows")
+    single = judged.where("source is null").drop("source")
+    lowest = (single.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
+              .where("source < high").drop("high"))
+    led = single.join(lowest, "window").where("doc_id > source")
+    names = [KEY, "doc_id", "start", "end", "source"]
+    matches = functools.reduce(DataFrame.union, [f.select(*names) for f in [*found, judged.where("source is not null"), led]])
     return stored(matches.groupBy("doc_id", KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"),
                                                    F.array_sort(F.collect_set("source")).alias("sources")), "passages")
 

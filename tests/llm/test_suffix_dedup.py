@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from isobar.llm.suffix_dedup import repeated_passages, without_passages
 
 
@@ -8,15 +12,26 @@ def test_passages_agree_with_a_search_for_every_window(spark, corpus):
     for doc, text in sorted(words.items()):
         for i in range(len(text) - 49):
             first.setdefault(tuple(text[i:i + 50]), doc)
-    all_words = missed = 0
     for doc, text in words.items():
         want = {j for i in range(len(text) - 49) if first[tuple(text[i:i + 50])] < doc for j in range(i, i + 50)}
         got = {j for a, b in (found[doc].spans if doc in found else []) for j in range(a, b)}
-        assert got <= want and bool(got) == bool(want), doc
-        all_words, missed = all_words + len(want), missed + len(want - got)
+        assert got == want, doc
         assert all(s < doc for s in (found[doc].sources if doc in found else []))
     assert len(found) > 10
-    assert missed <= 0.02 * all_words, (missed, all_words)
+
+
+@pytest.mark.parametrize("passage_words", [50, 55, 60])
+def test_one_copy_stays_behind_a_shortened_first(spark, passage_words):
+    order = random.Random(passage_words).sample(range(400), 400)
+    passage = [f"p{i}" for i in range(passage_words)]
+    rows = []
+    for doc in range(400):
+        around = [[f"{side}{order[doc]}-{i}" for i in range(30)] for side in "ab"]
+        rows.append((doc, " ".join(around[0] + (passage if doc else passage[:49]) + around[1])))
+    found = {r.doc_id: r.spans for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(found) == list(range(2, 400))
+    for spans in found.values():
+        assert {j for a, b in spans for j in range(a, b)} == set(range(30, 30 + passage_words))
 
 
 def test_cut_texts_keep_the_rest(spark):
