@@ -1,12 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped by workers.
+"""Interpolated modified Kneser-Ney trigram model, counted in Spark and memory-mapped by workers.
 
-Tasks count word pairs and hand them on as sorted arrays, cut into buckets by hash.
+Tasks count runs of three words and hand them on as sorted arrays, cut into buckets by the
+hash of their first two words. Pairs are counted by the different words before them, and
+single words by the different words before those, so each order is made from the one above.
 One task merges a bucket and writes it to the shared checkpoint folder, which workers
 must see as a mounted folder. For scoring, each worker maps the files and looks up the
 hashes of its texts in sorted order; the model is never loaded or sent as a whole.
 
-Pairs and the statistics of single words use 40 bits of each word's hash; exact word
-counts use 64. A pair is looked up by bucket and 40 bits more.
+Runs, pairs and the statistics of single words use 40 bits of each word's hash; exact word
+counts use 64. A run or pair is looked up by bucket and 40 bits more.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 #: Tokens that a task counts before it hands them on, and pairs aimed at in a bucket.
 CHUNK_TOKENS, BUCKET_PAIRS = 3_000_000, 1_500_000
 PART = "kind string, bucket int, data binary"
+#: Tables whose keys are hashes of several words.
+HASHED = ("triple", "context", "pair")
 _SHORT = np.uint64(24)
 
 
@@ -47,6 +51,19 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + mix(words))
 
 
+def _earlier(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token two places before each; BEGIN before the start of a text."""
+    earlier = np.concatenate(([BEGIN], before[:-1]))
+    earlier[bounds[:-1]] = BEGIN
+    return earlier
+
+
+def _triple_keys(contexts: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
+    """Keys that lie in the bucket of their context, the pair of words before."""
+    keys = mix(contexts * np.uint64(0x9FB21C651E98DF25) + mix(words))
+    return contexts >> np.uint64(64 - bits) << np.uint64(64 - bits) | keys >> np.uint64(bits) if bits else keys
+
+
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys, the place of one row of each, and the values summed by key."""
     order = np.argsort(keys, kind="stable")
@@ -106,13 +123,14 @@ def _histogram(counts: np.ndarray) -> list[int]:
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     """Where the arrays lie, and the totals of the corpus. Made by ``train``."""
 
     folder: str
     bits: int
     tokens: int
     words: int
+    triples: list[int]
     pairs: list[int]
     endings: list[int]
 
@@ -138,15 +156,15 @@ class BigramModel:
             stored_keys = self._array(cache, f"{kind}-{bucket}.keys")
             if stored_keys is None or not len(stored_keys):
                 continue
-            wanted = keys[a:b]
-            if kind == "pair":
+            wanted, hashed = keys[a:b], kind in HASHED
+            if hashed:
                 wanted = (wanted << np.uint64(self.bits) >> np.uint64(32)).astype(np.uint32)
                 check = (keys[a:b] << np.uint64(self.bits) >> np.uint64(24)).astype(np.uint8)
-            wanted = wanted.astype(stored_keys.dtype) if kind == "pair" else wanted
+            wanted = wanted.astype(stored_keys.dtype) if hashed else wanted
             at = np.minimum(np.searchsorted(stored_keys, wanted), len(stored_keys) - 1)
             same = stored_keys[at] == wanted
-            if kind == "pair":
-                checks = self._array(cache, f"pair-{bucket}.check")
+            if hashed:
+                checks = self._array(cache, f"{kind}-{bucket}.check")
                 after = np.minimum(at + 1, len(stored_keys) - 1)
                 at = np.where(same & (checks[at] != check) & (stored_keys[after] == wanted), after, at)
                 same &= checks[at] == check
@@ -154,8 +172,16 @@ class BigramModel:
                 values[a:b][same] = self._array(cache, f"{kind}-{bucket}.{field}")[at[same]]
         return out
 
-    def score(self, cache: dict, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token: how often it was seen in training, and its log10 probability after ``before``."""
+    @staticmethod
+    def _interpolated(count: np.ndarray, context: list[np.ndarray], lost: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Discounted counts, with what the context's counts lost spread as in ``lower``; unknown contexts: ``lower``."""
+        total, once, twice, more = context
+        whole = np.maximum(total, 1)
+        left = (lost[1] * once + lost[2] * twice + lost[3] * more) / whole
+        return np.where(total > 0, np.maximum(count - lost[np.minimum(count, 3)], 0) / whole + left * lower, lower)
+
+    def score(self, cache: dict, words: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: how often it was seen in training, and its log10 probability after ``earlier``, ``before``."""
         kinds, place = np.unique(np.concatenate((words, before)), return_inverse=True)
         seen, = self._look_up(cache, "word", kinds, 64, ("count",))
         preceded, total, once, twice, more = self._look_up(
@@ -166,16 +192,18 @@ class BigramModel:
         lower = np.maximum(preceded - lost[np.minimum(preceded, 3)], 0) / spread + max(free, 1e-12) / (self.words + 1)
         keys, pair_place = np.unique(_pair_keys(before >> _SHORT, words >> _SHORT), return_inverse=True)
         count = self._look_up(cache, "pair", keys, 64, ("count",))[0][pair_place]
-        lost = self.discounts(self.pairs)
         word, context = place[:len(words)], place[len(words):]
-        known = total[context] > 0
-        whole = np.maximum(total[context], 1)
-        left = (lost[1] * once + lost[2] * twice + lost[3] * more)[context] / whole
-        chance = np.where(known, np.maximum(count - lost[np.minimum(count, 3)], 0) / whole + left * lower[word], lower[word])
+        chance = self._interpolated(count, [x[context] for x in (total, once, twice, more)], self.discounts(self.pairs), lower[word])
+        contexts = _pair_keys(earlier >> _SHORT, before >> _SHORT)
+        keys, triple_place = np.unique(_triple_keys(contexts, words >> _SHORT, self.bits), return_inverse=True)
+        count = self._look_up(cache, "triple", keys, 64, ("count",))[0][triple_place]
+        keys, context = np.unique(contexts, return_inverse=True)
+        found = self._look_up(cache, "context", keys, 64, ("total", "once", "twice", "more"))
+        chance = self._interpolated(count, [x[context] for x in found], self.discounts(self.triples), chance)
         return seen[word], np.log10(chance)
 
 
-def train(texts: DataFrame) -> BigramModel:
+def train(texts: DataFrame) -> TrigramModel:
     """Count all of ``texts`` (column text; null counts as empty) and store the model's arrays."""
     spark = texts.sparkSession
     folder = scratch_folder(spark, "language-model")
@@ -183,24 +211,34 @@ def train(texts: DataFrame) -> BigramModel:
     bits = max(0, int(size / 6 / BUCKET_PAIRS)).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            words, before = (np.concatenate(c) for c in zip(*held))
+            words, before, earlier = (np.concatenate(c) for c in zip(*held))
             held.clear()
             kinds, _, times = _summed(words, np.ones(len(words), np.int64))
             yield _parts("word", kinds, [kinds, times], bits)
-            words, before = words >> _SHORT, before >> _SHORT
-            keys, at, times = _summed(_pair_keys(before, words), np.ones(len(words), np.int64))
-            yield _parts("pair", keys, [before[at], words[at], times], bits)
+            words, before, earlier = words >> _SHORT, before >> _SHORT, earlier >> _SHORT
+            keys, at, times = _summed(_triple_keys(_pair_keys(earlier, before), words, bits), np.ones(len(words), np.int64))
+            yield _parts("triple", keys, [earlier[at], before[at], words[at], times], bits)
 
-        for _, _, words, before, _ in _tokens(batches):
-            held.append((words, before))
-            if sum(len(w) for w, _ in held) >= CHUNK_TOKENS:
+        for _, _, words, before, bounds in _tokens(batches):
+            held.append((words, before, _earlier(before, bounds)))
+            if sum(len(w) for w, *_ in held) >= CHUNK_TOKENS:
                 yield from counted()
         if held:
             yield from counted()
 
+    def write_hashed(name: str, keys: np.ndarray, **values: np.ndarray) -> None:
+        rest = keys << np.uint64(bits)
+        _write(folder, name, {"keys": (rest >> np.uint64(32)).astype(np.uint32), "check": (rest >> np.uint64(24)).astype(np.uint8), **values})
+
+    def spread(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of each key: the sum of its counts, and how many are 1, 2, and more."""
+        keys, _, total, once, twice, all_ = _summed(
+            keys, times, (times == 1).astype(np.uint64), (times == 2).astype(np.uint64), np.ones(len(times), np.uint64))
+        return keys, total, once, twice, all_ - once - twice
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by kind and bucket; each bucket is merged, written, and reported."""
         for (kind, bucket), columns in _grouped(batches):
@@ -208,18 +246,24 @@ def train(texts: DataFrame) -> BigramModel:
                 keys, _, times = _summed(columns[0], columns[1])
                 _write(folder, f"word-{bucket}", {"keys": keys, "count": times})
                 yield _total("word", [int(times.sum()), len(keys)])
+            elif kind == "triple":
+                contexts = _pair_keys(columns[0], columns[1])
+                keys, at, times = _summed(_triple_keys(contexts, columns[2], bits), columns[3])
+                write_hashed(f"triple-{bucket}", keys, count=times)
+                yield _total("triples", _histogram(times))
+                keys, *figures = spread(contexts[at], times)
+                write_hashed(f"context-{bucket}", keys, **dict(zip(("total", "once", "twice", "more"), figures)))
+                before, words = columns[1][at], columns[2][at]
+                keys, at, preceded = _summed(_pair_keys(before, words), np.ones(len(at), np.uint64))
+                yield _parts("pair", keys, [before[at], words[at], preceded], bits)
             elif kind == "pair":
                 keys, at, times = _summed(_pair_keys(columns[0], columns[1]), columns[2])
-                rest = keys << np.uint64(bits)
-                _write(folder, f"pair-{bucket}", {"keys": (rest >> np.uint64(32)).astype(np.uint32),
-                                                  "check": (rest >> np.uint64(24)).astype(np.uint8), "count": times})
-                yield _total("pair", _histogram(times))
-                one = np.ones(len(times), np.uint64)
-                before, _, total, once, twice, all_ = _summed(
-                    columns[0][at], times, (times == 1).astype(np.uint64), (times == 2).astype(np.uint64), one)
+                write_hashed(f"pair-{bucket}", keys, count=times)
+                yield _total("pairs", _histogram(times))
+                before, *figures = spread(columns[0][at], times)
                 none = np.zeros(len(before), np.uint64)
-                yield _parts("stat", before, [before, none, total, once, twice, all_ - once - twice], bits, 40)
-                words, _, preceded = _summed(columns[1][at], one)
+                yield _parts("stat", before, [before, none, *figures], bits, 40)
+                words, _, preceded = _summed(columns[1][at], np.ones(len(at), np.uint64))
                 none = np.zeros(len(words), np.uint64)
                 yield _parts("stat", words, [words, preceded, none, none, none, none], bits, 40)
             else:
@@ -232,13 +276,14 @@ def train(texts: DataFrame) -> BigramModel:
         return stored(on_workers(dealt, merge, PART), "model-parts")
 
     first = merged(on_workers(texts.select("text"), count, PART))
-    second = merged(first.where("kind = 'stat'"))
-    sums = {"word": np.zeros(2, np.int64), "pair": np.zeros(5, np.int64), "ending": np.zeros(5, np.int64)}
-    totals = first.where("kind != 'stat'").union(second).withColumn("figures", F.split(F.col("data").cast("string"), ","))
+    second = merged(first.where("kind = 'pair'"))
+    third = merged(second.where("kind = 'stat'"))
+    sums = {"word": np.zeros(2, np.int64), **{kind: np.zeros(5, np.int64) for kind in ("triples", "pairs", "ending")}}
+    totals = first.where("kind != 'pair'").union(second.where("kind != 'stat'")).union(third).withColumn("figures", F.split(F.col("data").cast("string"), ","))
     totals = totals.select("kind", F.posexplode("figures")).groupBy("kind", "pos").agg(F.sum(F.col("col").cast("long")))
     for kind, place, value in totals.collect():
         sums[kind][place] = value
-    return BigramModel(folder, bits, *sums["word"].tolist(), sums["pair"].tolist(), sums["ending"].tolist())
+    return TrigramModel(folder, bits, *sums["word"].tolist(), *(sums[kind].tolist() for kind in ("triples", "pairs", "ending")))
 
 
 def _total(kind: str, figures: list[int]) -> pa.RecordBatch:
@@ -260,7 +305,7 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int
         yield key, [np.concatenate(c) for c in zip(*held)]
 
 
-def scored(texts: DataFrame, model: BigramModel) -> DataFrame:
+def scored(texts: DataFrame, model: TrigramModel) -> DataFrame:
     """Score every row of ``texts`` (doc_id, text; null text: empty).
 
     Words are lower-cased (A-Z) and cut at ASCII white space; the end of a text is a token too. Returns
@@ -270,7 +315,7 @@ def scored(texts: DataFrame, model: BigramModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict = {}
         for batch, first, words, before, bounds in _tokens(batches):
-            seen, chance = model.score(cache, words, before)
+            seen, chance = model.score(cache, words, before, _earlier(before, bounds))
             base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             starts, count = bounds[:-1], np.diff(bounds)
             score = np.add.reduceat(chance, starts)

@@ -25,7 +25,7 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document under a bigram model, learned from nine tenths of them, next to plain word frequencies."""
+    """Every document under a trigram model, learned from nine tenths of them, next to plain word frequencies."""
     docs = _table(spark, base_dir, "documents")
     model = language_model.train(docs.where(~_fold(10, 0)))
     return language_model.scored(docs, model).withColumn("held_out", _fold(10, 0))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from isobar.llm import language_model
-from isobar.llm.language_model import BigramModel, scored, train
+from isobar.llm.language_model import TrigramModel, scored, train
 
 
 def tokens_of(text):
@@ -17,36 +17,39 @@ def test_scores_equal_a_dictionary_model(spark, corpus, monkeypatch, bucket_pair
     docs = spark.createDataFrame([(*r, "x") for r in corpus] + [(None, "new words W1 w2", "x")], "doc_id long, text string, score string")
     learned = [t for d, t in corpus if d % 3]
     model = train(docs.where("doc_id % 3 != 0"))
-    count, pair = Counter(), Counter()
+    count, triple = Counter(), Counter()
     for text in learned:
-        tokens = [None, *tokens_of(text)]
-        count.update(tokens[1:])
-        pair.update(zip(tokens, tokens[1:]))
+        tokens = [None, None, *tokens_of(text)]
+        count.update(tokens[2:])
+        triple.update(zip(tokens, tokens[1:], tokens[2:]))
+    pair = Counter(t[1:] for t in triple)
     after, before = defaultdict(list), Counter(w for _, w in pair)
-    for (u, _), n in pair.items():
-        after[u].append(n)
+    for (*context, _), n in [*triple.items(), *pair.items()]:
+        after[tuple(context)].append(n)
     total, words = sum(count.values()), len(count)
-    assert (model.tokens, model.words, model.pairs[4]) == (total, words, len(pair))
-    d, e = (BigramModel.discounts([sum(v == n for v in c.values()) for n in (1, 2, 3, 4)]) for c in (pair, before))
+    assert (model.tokens, model.words, model.pairs[4], model.triples[4]) == (total, words, len(pair), len(triple))
+    top, d, e = (TrigramModel.discounts([sum(v == n for v in c.values()) for n in (1, 2, 3, 4)]) for c in (triple, pair, before))
 
-    def chance(u, w):
+    def interpolated(seen, others, lost, lower):
+        return (seen - lost[min(seen, 3)] + sum(lost[min(n, 3)] for n in others) * lower) / sum(others) if others else lower
+
+    def chance(t, u, w):
         free = sum(e[min(n, 3)] for n in before.values()) / len(pair)
         low = max(before[w] - e[min(before[w], 3)], 0) / len(pair) + free / (words + 1)
-        if u not in after:
-            return low
-        c = pair[u, w]
-        return (c - d[min(c, 3)]) / sum(after[u]) + sum(d[min(n, 3)] for n in after[u]) / sum(after[u]) * low
+        middle = interpolated(pair[u, w], after.get((u,)), d, low)
+        return interpolated(triple[t, u, w], after.get((t, u)), top, middle)
 
-    assert math.isclose(sum(chance(b"w5", w) for w in [*count, b"unseen"]), 1)
+    for context in (next(t[:2] for t in triple if t[0]), (b"unseen", b"w5"), (None, None)):
+        assert math.isclose(sum(chance(*context, w) for w in [*count, b"unseen"]), 1)
     got = {r.doc_id: r for r in scored(docs, model).collect()}
     assert len(got) == len(corpus) + 1
     for doc, text in [*corpus, (None, "new words W1 w2")]:
-        tokens = [None, *tokens_of(text)]
+        tokens = [None, None, *tokens_of(text)]
         row = got[doc]
-        assert (row.n_tokens, row.n_known) == (len(tokens) - 1, sum(count[t] > 0 for t in tokens[1:]))
-        base = sum(math.log10((count[t] + 0.1) / (total + 0.1 * (words + 1))) for t in tokens[1:])
+        assert (row.n_tokens, row.n_known) == (len(tokens) - 2, sum(count[t] > 0 for t in tokens[2:]))
+        base = sum(math.log10((count[t] + 0.1) / (total + 0.1 * (words + 1))) for t in tokens[2:])
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
-        assert math.isclose(row.score, sum(math.log10(chance(u, w)) for u, w in zip(tokens, tokens[1:])), rel_tol=1e-9)
+        assert math.isclose(row.score, sum(math.log10(chance(*t)) for t in zip(tokens, tokens[1:], tokens[2:])), rel_tol=1e-9)
 
 
 def test_empty_tables(spark, corpus):
