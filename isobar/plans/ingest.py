@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,30 +104,33 @@ def replay_retries(responses: DataFrame, locations: DataFrame, attempts: DataFra
 
 
 def poll_round(spark: SparkSession, locations: DataFrame, fetch: Fetcher, round_id: int, responses_path: str,
-               base_url: str = DEFAULT_BASE_URL, slot: Column | None = None) -> DataFrame:
-    """Fetch every enabled, pollable place once and record the responses under ``round=<id>``.
+               base_url: str = DEFAULT_BASE_URL, slots: DataFrame | None = None) -> DataFrame:
+    """Fetch every enabled, pollable place once per poll slot and record the responses under ``round=<id>``.
 
-    ``slot`` is the poll slot (default: the current hour). A round that is already
-    recorded is read back, so a round repeated after a restart makes no second call.
+    ``slots`` lists the poll slots (column scheduled_at; default: the current hour). A round that is
+    already recorded is read back, so a round repeated after a restart makes no second call.
     """
     path = os.path.join(responses_path, f"round={round_id}")
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     requests = (build_request_urls(locations, base_url).where(F.col("url").isNotNull())
-                .select("location_id", "url", F.lit(1).alias("attempt"), F.lit(None).cast("double").alias("not_before"),
-                        (F.date_trunc("hour", F.current_timestamp()) if slot is None else slot).alias("scheduled_at")))
+                .select("location_id", "url", F.lit(1).alias("attempt"), F.lit(None).cast("double").alias("not_before")))
+    if slots is None:
+        requests = requests.withColumn("scheduled_at", F.date_trunc("hour", F.current_timestamp()))
+    else:
+        requests = requests.crossJoin(slots.select("scheduled_at"))
     return record_responses(fetch(requests), path)
 
 
 def start_poll_stream(spark: SparkSession, locations: DataFrame, fetch: Fetcher, responses_path: str,
                       checkpoint_path: str, rejects_path: str, publish: Publisher, interval: str = "1 hour",
-                      base_url: str = DEFAULT_BASE_URL, slot_of: Callable[[int], Column] | None = None,
+                      base_url: str = DEFAULT_BASE_URL, slots_of: Callable[[int], DataFrame] | None = None,
                       one_round: bool = False) -> StreamingQuery:
     """Poll every enabled place once per trigger and feed the responses into the ingest path.
 
     A ``rate-micro-batch`` source emits one tick per micro-batch; each batch polls one round (the batch id
-    is the round id), records the responses and runs ``ingest_job`` on them. ``slot_of`` gives a round's
-    poll slot. With ``one_round`` the stream stops after its next round. Messages of a round that is
+    is the round id), records the responses and runs ``ingest_job`` on them. ``slots_of`` gives a round's
+    poll slots (column scheduled_at). With ``one_round`` the stream stops after its next round. Messages of a round that is
     repeated after a restart are published again (at least once); its rejects are replaced.
     """
     ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
@@ -135,7 +138,7 @@ def start_poll_stream(spark: SparkSession, locations: DataFrame, fetch: Fetcher,
 
     def poll(tick: DataFrame, batch_id: int) -> None:
         responses = poll_round(spark, locations, fetch, batch_id, responses_path, base_url,
-                               slot_of(batch_id) if slot_of else None)
+                               slots_of(batch_id) if slots_of else None)
         ingest_job(responses, publish, os.path.join(rejects_path, f"round={batch_id}"), rejects_mode="overwrite")
 
     writer = ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint_path)

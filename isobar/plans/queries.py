@@ -200,22 +200,31 @@ def encode_messages(spark, base_dir):
     return R.encode_messages(project_observation(spark, base_dir), keep=("response_id",))
 
 
-def poll_locations_stream(spark, base_dir, rounds: int = 3):
-    """Poll every enabled place in ``rounds`` hourly rounds as a stream, answered from the response log.
+def poll_locations_stream(spark, base_dir, rounds: int | None = None):
+    """Poll every enabled place for every logged slot as a stream, answered from the response log.
 
-    The rounds are the first poll slots of the log, and the first attempts logged for them are the
-    answers, so the stream runs without a network. Returns the recorded responses.
+    A round polls all slots of 30 days. With ``rounds``, only that many rounds of one hour each are
+    polled, from the start of the log. The first attempts logged for the slots are the answers, so the
+    stream runs without a network. Returns the recorded responses.
     """
     from isobar.plans.ingest import from_log, start_poll_stream
     root = scratch_path(spark, "poll")
     recorded, rejects, topic, checkpoint = (os.path.join(root, n) for n in ("responses", "rejects", "topic", "checkpoint"))
     log = _t(spark, base_dir, "responses").where("attempt = 1")
-    first = log.agg(F.unix_micros(F.date_trunc("hour", F.min("scheduled_at")))).first()[0] or 0
-    for _ in range(rounds):
+    first, last = log.agg(F.unix_micros(F.date_trunc("hour", F.min("scheduled_at"))),
+                          F.unix_micros(F.max("scheduled_at"))).first()
+    first, last = first or 0, last or 0
+    span = 3_600_000_000 * (1 if rounds is not None else 24 * 30)
+
+    def slots_of(n: int) -> DataFrame:
+        begin, end = (F.timestamp_micros(F.lit(first + i * span)) for i in (n, n + 1))
+        return log.where((F.col("scheduled_at") >= begin) & (F.col("scheduled_at") < end)).select("scheduled_at").distinct()
+
+    for _ in range((last - first) // span + 1 if rounds is None else rounds):
         run_queries([start_poll_stream(
             spark, _t(spark, base_dir, "locations"), from_log(log), recorded, checkpoint, rejects,
             publish=lambda messages: publish_file_topic(messages, topic),
-            slot_of=lambda n: F.timestamp_micros(F.lit(first + n * 3_600_000_000)), one_round=True)])
+            slots_of=slots_of, one_round=True)])
     return spark.read.parquet(recorded)
 
 

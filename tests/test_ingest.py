@@ -103,6 +103,14 @@ def test_poll_stream_replays_the_logged_rounds(spark, sf0001):
     assert got.where(F.col("round") != hours).count() == 0
 
 
+def test_poll_stream_covers_the_whole_log(spark, sf0001):
+    log = read_table(spark, sf0001, "responses").where("attempt = 1")
+    places = build_request_urls(read_table(spark, sf0001, "locations")).where("url is not null")
+    expected = log.join(places.select("location_id"), "location_id", "left_semi")
+    ids = sorted(r.response_id for r in poll_locations_stream(spark, sf0001).select("response_id").collect())
+    assert len(set(ids)) > 10 and ids == sorted(r.response_id for r in expected.select("response_id").collect())
+
+
 def test_response_bodies_stay_out_of_the_shuffle(spark, sf0001):
     plan = classify_responses(read_table(spark, sf0001, "responses"))._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan[:plan.index("Exchange")]
