@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import (decontaminate, language_model, ngram_join, packing, quality_model, quality_rules, substring_dedup,
-                        suffix_dedup, toxicity, warc)
+from isobar.llm import (decontaminate, language_model, line_index, ngram_join, packing, quality_model, quality_rules, search,
+                        substring_dedup, suffix_dedup, toxicity, warc)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,16 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     found = decontaminate.benchmark_hits(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document when lines that an earlier one has are dropped."""
+    docs = _table(spark, base_dir, "documents")
+    index = line_index.inserted(line_index.empty_index(spark), docs)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return line_index.deduplicated(index, docs).select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
