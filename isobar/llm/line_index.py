@@ -10,7 +10,7 @@ may hold twice when documents are cleaned. A look-up decides; the filter only sp
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -102,15 +102,15 @@ def _refiltered(changes: DataFrame, index: LineIndex) -> DataFrame:
     return stored(_by_shard(changes.select("line", "more"), index, change, "shard int, filter binary"), "line-filters")
 
 
-def _with_counts(references: DataFrame, counts: DataFrame, changes: DataFrame, index: LineIndex) -> LineIndex:
-    """The new state. When shards outgrow their filters, their number doubles and filters are made anew from the counts."""
-    shards, lines = index.shards, counts.count()
+def _with_room(index: LineIndex, lines: int) -> LineIndex:
+    """The index with enough shards for so many more lines; if it has to grow, its filters are made anew from the counts."""
+    shards, lines = index.shards, lines + index.counts.count()
     while lines > shards * cuckoo.KEYS:
         shards *= 2
-    if shards != index.shards:
-        index = LineIndex(references, counts, index.filters.limit(0), shards)
-        changes = counts.withColumn("more", _copies())
-    return LineIndex(references, counts, _refiltered(changes, index), shards)
+    if shards == index.shards:
+        return index
+    index = replace(index, filters=index.filters.limit(0), shards=shards)
+    return replace(index, filters=_refiltered(index.counts.withColumn("more", _copies()), index))
 
 
 def inserted(index: LineIndex, docs: DataFrame, least: int = 10) -> LineIndex:
@@ -120,6 +120,7 @@ def inserted(index: LineIndex, docs: DataFrame, least: int = 10) -> LineIndex:
     """
     new = stored(_lines(docs, least), "line-references")
     came = stored(_counted(new), "line-counts")
+    index = _with_room(index, came.count())
     asked = stored(_known(came, index, 1), "known-lines")
     old = stored(index.counts.join(asked, LINE, "left_semi"), "old-counts")
     both = _summed(old.union(came.join(old, LINE, "left_semi")))
@@ -128,7 +129,7 @@ def inserted(index: LineIndex, docs: DataFrame, least: int = 10) -> LineIndex:
     before = old.select(*LINE, _copies().alias("copies"))
     changes = (counts.join(came.select(*LINE), LINE, "left_semi").join(before, LINE, "left")
                .withColumn("more", _copies() - F.coalesce("copies", F.lit(0))))
-    return _with_counts(index.references.union(new), counts, changes, index)
+    return replace(index, references=index.references.union(new), counts=counts, filters=_refiltered(changes, index))
 
 
 def deleted(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -141,7 +142,7 @@ def deleted(index: LineIndex, docs: DataFrame) -> LineIndex:
     changes = (index.counts.join(touched, LINE, "left_semi").join(now, LINE, "left")
                .withColumn("more", F.coalesce("copies", F.lit(0)) - _copies()))
     counts = stored(index.counts.join(touched, LINE, "left_anti").union(still), "line-counts")
-    return _with_counts(left, counts, changes, index)
+    return replace(index, references=left, counts=counts, filters=_refiltered(changes, index))
 
 
 def deduplicated(index: LineIndex, docs: DataFrame) -> DataFrame:
