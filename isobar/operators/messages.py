@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from isobar.functions.fields import (epoch_seconds, key_status, location_id_from_key,
                                      obs_time_from_raw, utc_date)
 from isobar.functions.json_values import (NUMBER_KINDS, is_int32, is_json, is_text, json_kind, object_text,
-                                          parse_once, parse_record_frame, top_level_keys, utf8_text)
+                                          parse_once, parse_record_frame, record_variants, top_level_keys,
+                                          utf8_text)
 from isobar.schemas import RECORD_FIELDS
 
 
@@ -89,8 +90,11 @@ def message_fault_report(messages: DataFrame) -> DataFrame:
     base = messages.select("partition", "offset", "key", "value", utf8_text(F.col("value")).alias("_text"))
     fields = parse_once(base, ["partition", "offset", "key", "value", "_text"],
                         F.struct(F.from_json(object_text(F.col("_text")), "map<string,variant>").alias("_map")))
-    staged = fields.select("partition", "offset", "key", "value", "_text", F.map_keys("_map").alias("_keys"),
-                           *[F.try_element_at("_map", F.lit(n)).alias(f"_v_{n}") for n in RECORD_FIELDS])
+    # an object inside that repeats a key keeps the map from being read, not the names and the record's own fields
+    again = F.when(F.col("_map").isNull(), F.col("_text"))
+    staged = (fields.withColumn("_names", top_level_keys(again)).withColumn("_record", record_variants(again))
+              .select("partition", "offset", "key", "value", "_text", F.coalesce(F.map_keys("_map"), "_names").alias("_keys"),
+                      *[F.coalesce(F.try_element_at("_map", F.lit(n)), F.col("_record")[n]).alias(f"_v_{n}") for n in RECORD_FIELDS]))
     kinds = staged.select("*", *[json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_FIELDS])
     names = F.array(*[F.lit(n) for n in RECORD_FIELDS])
     keys = F.col("_keys")
@@ -98,7 +102,7 @@ def message_fault_report(messages: DataFrame) -> DataFrame:
 
     def wrong(n: str, ok: Column) -> Column:
         kind = F.col(f"_k_{n}")
-        return kind.isNotNull() & (kind != "null") & ~ok
+        return F.when(kind.isNull(), F.array_contains(keys, n)).otherwise((kind != "null") & ~ok)
 
     k = {n: F.col(f"_k_{n}") for n in RECORD_FIELDS}
     wrong_type = (wrong("timestamp", k["timestamp"].isin(*NUMBER_KINDS))

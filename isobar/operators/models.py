@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.fields import is_finite_number, ntz_from_seconds, ntz_seconds
+from isobar.functions.fields import is_finite_number
 from isobar.operators.observations import daily_temperature_summary, is_wet_code, with_temperature
 
 NOWCAST_SPLIT = "2026-05-12 00:00:00"
@@ -19,7 +19,7 @@ SHRINK_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 def _with_previous_hour(hourly: DataFrame) -> DataFrame:
     """Hourly means joined with the same place's mean one hour earlier (when measured)."""
-    prev = hourly.select("location_id", ntz_from_seconds(ntz_seconds(F.col("hour")) + 3600).alias("hour"),
+    prev = hourly.select("location_id", (F.col("hour") + F.expr("interval 1 hour")).alias("hour"),
                          F.col("mean_temp").alias("prev_temp"))
     return (hourly.select("location_id", "hour", "mean_temp")
             .join(prev, ["location_id", "hour"])
@@ -49,12 +49,11 @@ def temperature_nowcast(hourly: DataFrame, split: str = NOWCAST_SPLIT, validatio
     day (shrunk toward the pooled change of that hour). How much of the learned
     change to apply is chosen on the last ``validation_days`` before the split,
     where a shrink of 0 is plain persistence, so the chosen model never does worse
-    than persistence on held-out training data.
+    than persistence on held-out training data. ``hourly`` is read several times, so it should be a stored table.
     """
     split_col = F.lit(split).cast("timestamp_ntz")
     val_start = F.timestamp_add("DAY", F.lit(-validation_days), split_col)
-    # the hourly pairs are read by the validation, the refit and the scoring passes
-    pairs = _with_previous_hour(hourly).cache()
+    pairs = _with_previous_hour(hourly)
     train = pairs.where(F.col("hour") < split_col)
     fit = train.where(F.col("hour") < val_start)
     val = train.where(F.col("hour") >= val_start)
@@ -111,13 +110,12 @@ def location_profiles(obs: DataFrame) -> DataFrame:
         F.col("mean_temp").isNotNull())
 
 
-def location_profile_clusters(obs: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """Cluster places by their weather profiles with MLlib k-means on standardised features."""
+def location_profile_clusters(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Cluster places by their weather profiles (a stored table) with MLlib k-means on standardised features."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = location_profiles(obs).cache()
     n = profiles.count()
     if n == 0:
         return profiles.select("location_id", F.lit(0).alias("cluster"), *PROFILE_FEATURES)

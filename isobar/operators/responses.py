@@ -26,10 +26,24 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+_NEEDED = f"current_weather struct<{', '.join(f'{key}: variant' for key in CURRENT_WEATHER_KEYS)}>"
+
+
+def _with_repeated_keys(body: Column) -> Column:
+    """current_weather of a body in which an object repeats a key, reduced to the needed keys (the last of equal ones).
+
+    Such an object cannot become a variant as it is, but the service's clients accept it. One without any of the
+    needed keys still counts as an object with content.
+    """
+    text = F.to_json(F.from_json(object_text(body), _NEEDED)["current_weather"])
+    return F.try_parse_json(F.when(text == "{}", '{"other":0}').otherwise(text))
+
+
 def extract_current(responses: DataFrame) -> DataFrame:
     """Add ``current``: the body's current_weather as a variant (null when absent or unparsable)."""
     parsed = F.from_json(object_text(F.col("body")), "current_weather variant")
-    return responses.withColumn("current", parsed["current_weather"])
+    staged = responses.withColumn("current", parsed["current_weather"])
+    return staged.withColumn("current", F.coalesce("current", _with_repeated_keys(F.col("body"))))
 
 
 def _falsy(cw: Column, kind: Column) -> Column:
@@ -78,7 +92,9 @@ def classify(responses: DataFrame) -> DataFrame:
     of the document without building it. Its JSON type is read once per row.
     """
     cw = F.from_json(object_text(F.col("body")), "current_weather variant")["current_weather"]
-    parsed = parse_once(responses, [F.col(c) for c in responses.columns], F.struct(cw.alias("current")))
+    parsed = parse_once(responses, [F.col(c) for c in responses.columns], F.struct(cw.alias("first_read")))
+    again = F.when(F.col("first_read").isNull() & (F.col("status") == 200), _with_repeated_keys(F.col("body")))
+    parsed = parsed.withColumn("current", F.coalesce("first_read", again)).drop("first_read")
     staged = (parsed.withColumn("_cw_kind", json_kind(F.col("current")))
               .withColumn("_body_kind", body_kind(F.col("status"), F.col("body"), F.col("current"))))
     return (staged.withColumn("outcome", outcome_column(F.col("status"), F.col("current"), F.col("_cw_kind"),

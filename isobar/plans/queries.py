@@ -13,12 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar.operators import archive as A
+from isobar.operators import forecasts as FC
 from isobar.operators import locations as L
 from isobar.operators import messages as M
 from isobar.operators import models as ML
 from isobar.operators import observations as O
+from isobar.operators import repairs as RP
+from isobar.operators import reports as RE
 from isobar.operators import responses as R
 from isobar.operators import series as S
+from isobar.operators import recovery as RC
+from isobar.plans import recovery as PR
 from isobar.plans import tables as T
 from isobar.session import scratch_path
 from isobar.sinks.topic import publish_file_topic
@@ -29,7 +34,7 @@ from isobar.sources.topic import TopicSource, file_topic
 from isobar.streaming import archive as SA
 from isobar.streaming import jobs as SJ
 from isobar.streaming.runner import run_queries
-from pyspark.sql.types import IntegerType, LongType, StructField
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField
 
 
 def stored_topic(base_dir: str, **kw) -> TopicSource:
@@ -407,7 +412,7 @@ def precipitation_episodes(spark, base_dir):
 # --- models ----------------------------------------------------------------
 
 def temperature_nowcast(spark, base_dir):
-    return ML.temperature_nowcast(_hourly(spark, base_dir))
+    return ML.temperature_nowcast(_stored(_hourly(spark, base_dir)))
 
 
 def reading_anomaly_model(spark, base_dir):
@@ -415,7 +420,7 @@ def reading_anomaly_model(spark, base_dir):
 
 
 def location_profile_clusters(spark, base_dir):
-    return ML.location_profile_clusters(_dedup(spark, base_dir))
+    return ML.location_profile_clusters(_stored(ML.location_profiles(_stored(_dedup(spark, base_dir)))))
 
 
 # --- archive and checkpoint audits ------------------------------------------
@@ -468,10 +473,10 @@ def archive_restart(spark, base_dir):
     """Stop the archive at its committed offsets, restart it, and return what the restart added."""
     root = scratch_path(spark, "archive_restart")
     resume = SA.archive_across_restart(_t(spark, base_dir, "messages"), _t(spark, base_dir, "stream_commits"), root)
-    keep = key_schema(StructField("partition", IntegerType()), StructField("offset", LongType()))
+    keep = key_schema(StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType()))
     archive = read_archive(spark, SA.archive_paths(root)[0], keep)
-    return (archive.join(F.broadcast(resume), "partition", "left")
-            .where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0))).select(*archive.columns))
+    return (archive.join(F.broadcast(resume), ["topic", "partition"], "left")
+            .where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0))).select(*archive.drop("topic").columns))
 
 
 def archive_backlog_throttled(spark, base_dir, max_offsets_per_batch: int = 100_000, records_per_file: int = 10_000):
@@ -512,3 +517,46 @@ def stream_current_conditions_upsert(spark, base_dir):
     table, ckpt = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     run_queries([SJ.start_current_conditions(spark, stored_topic(base_dir), table, ckpt)])
     return SJ.read_current_conditions(spark, table)
+
+
+# --- repairs and reports across topic, archive and responses ---------------------
+
+def restore_missing_batches(spark, base_dir):
+    """Put the records of committed batches without archive files back from the topic."""
+    return PR.restore_missing_batches(*(_t(spark, base_dir, n) for n in ("messages", "stream_commits", "archive_files")),
+                                      scratch_path(spark, "restored"))
+
+
+def republish_lost_observations(spark, base_dir):
+    """Publish accepted observations that never reached the topic."""
+    topic = os.path.join(scratch_path(spark, "republished"), "topic")
+    return PR.republish_lost_observations(_t(spark, base_dir, "responses"), _t(spark, base_dir, "messages"),
+                                          lambda messages: publish_file_topic(messages, topic))
+
+
+def topic_archive_audit(spark, base_dir):
+    return RC.topic_archive_audit(*(_t(spark, base_dir, n) for n in ("messages", "stream_commits", "archive_files", "archive_lines")))
+
+
+def repair_mistyped_messages(spark, base_dir):
+    return RP.repaired_messages(_t(spark, base_dir, "messages"))
+
+
+def twice_daily_conditions(spark, base_dir):
+    return RE.conditions_at_runs(_keyed(spark, base_dir))
+
+
+def stale_feed_alerts(spark, base_dir):
+    return RE.stale_feeds(_keyed(spark, base_dir), _t(spark, base_dir, "locations"))
+
+
+def hourly_weathercode_shares(spark, base_dir):
+    return RE.weathercode_shares_hourly(_dedup(spark, base_dir))
+
+
+def forecast_errors_by_lead(spark, base_dir):
+    return FC.forecast_errors_by_lead(FC.forecasts(FC.hourly_values(_t(spark, base_dir, "responses"))), _dedup(spark, base_dir))
+
+
+def backfill_missed_hours(spark, base_dir):
+    return FC.missed_hours(FC.hourly_values(_t(spark, base_dir, "responses")), _stored(_hourly(spark, base_dir)))

@@ -28,6 +28,8 @@ class TopicSource:
         holds at most that many records, see ``sinks.topic.publish_file_topic``).
     starting_offsets: Kafka ``startingOffsets`` ("earliest" or a JSON offsets map),
         only used when the query has no checkpoint yet.
+    partitions: number of partitions of a Kafka topic. Starting at given offsets needs it, since Kafka then
+        wants every partition named.
     min_partitions: Kafka ``minPartitions``: split large topic partitions over more
         tasks (a one-partition topic otherwise reads in one task).
     """
@@ -41,6 +43,7 @@ class TopicSource:
     records_per_file: int | None = None
     starting_offsets: str = "earliest"
     min_partitions: int | None = None
+    partitions: int | None = None
     options: dict = field(default_factory=dict)
 
     def kafka_options(self) -> dict[str, str]:

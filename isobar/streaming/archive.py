@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,25 +56,23 @@ def archive_job(spark: SparkSession, source: TopicSource, output_path: str, chec
 EARLIEST = -2
 
 
-def resume_source(source: TopicSource, stream_commits: DataFrame, partitions: int = 0) -> tuple[TopicSource, DataFrame]:
+def resume_source(source: TopicSource, stream_commits: DataFrame) -> tuple[TopicSource, DataFrame]:
     """Where a restarted archive resumes, from a checkpoint's commit log.
 
     Returns the source positioned at the committed offsets (Kafka ``startingOffsets``)
     and the per-partition resume table. A partition without a committed batch resumes
     at its earliest message; the planned-but-uncommitted batch is read again. Kafka wants
-    every partition named: ``partitions`` is their number where the log lacks some.
+    every partition named, so the source must say how many the topic has.
     """
     resume = committed_offsets(stream_commits).select("topic", "partition",
                                                       F.col("committed_offset").alias("resume_offset"))
-    if source.kind == "kafka":
-        logged = stream_commits.where(F.col("topic") == source.topic).select("partition").distinct().collect()
-        offsets = dict.fromkeys([*range(partitions), *(r["partition"] for r in logged)], EARLIEST)
-        offsets |= {r["partition"]: r["resume_offset"] for r in
-                    resume.where(F.col("topic") == source.topic).collect()}
-        from dataclasses import replace
-        return replace(source, starting_offsets=starting_offsets_json(source.topic, offsets)
-                       if offsets else "earliest"), resume
-    return source, resume
+    if source.kind != "kafka":
+        return source, resume
+    if not source.partitions:
+        raise ValueError("a Kafka source needs its number of partitions to resume at given offsets")
+    offsets = dict.fromkeys(range(source.partitions), EARLIEST)
+    offsets |= {r["partition"]: r["resume_offset"] for r in resume.where(F.col("topic") == source.topic).collect()}
+    return replace(source, starting_offsets=starting_offsets_json(source.topic, offsets)), resume
 
 
 def start_resumed_archive(spark: SparkSession, source: TopicSource, stream_commits: DataFrame,
@@ -100,7 +99,7 @@ def archive_across_restart(messages: DataFrame, stream_commits: DataFrame, root:
 
     The log first holds the messages below each partition's committed offset, then the rest, as a topic
     does when the query is down for a while. The second run resumes from the checkpoint and appends to the
-    same archive. Returns the resume table (partition, resume_offset); the archive is under ``root``.
+    same archive. Returns the resume table (topic, partition, resume_offset); the archive is under ``root``.
     """
     spark = messages.sparkSession
     out, ckpt = archive_paths(root)
@@ -110,8 +109,8 @@ def archive_across_restart(messages: DataFrame, stream_commits: DataFrame, root:
     log = os.path.join(root, "log")
     for part in (placed.where(~is_new), placed.where(is_new)):
         publish_file_topic(part, log)
-        archive_job(spark, file_topic(log), out, ckpt, preview_rows=0, available_now=True, keep=("partition", "offset"))
-    return resume.select("partition", "resume_offset")
+        archive_job(spark, file_topic(log), out, ckpt, preview_rows=0, available_now=True, keep=("topic", "partition", "offset"))
+    return resume
 
 
 def archive_paths(root: str) -> tuple[str, str]:

@@ -93,6 +93,6 @@ def test_anomaly_scores_flag_injected_outlier(spark):
 
 def test_profile_clusters_cover_places(spark, sf001):
     obs = _dedup(spark, sf001)
-    got = ML.location_profile_clusters(obs, k=4).collect()
+    got = ML.location_profile_clusters(ML.location_profiles(obs), k=4).collect()
     assert len(got) == O.with_temperature(obs).select("location_id").distinct().count()
     assert {r.cluster for r in got} <= set(range(4))

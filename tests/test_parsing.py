@@ -142,13 +142,15 @@ def test_fault_report(spark):
     rows = [(b"1", None), (b"1", b""), (b"1", b"not json"), (b"1", b"[1]"), (b"1", b'{"timestamp": 1}'),
             (b"1", message(weathercode="3.0").encode()), (b"1", message(temperature="NaN").encode()),
             (b"1", message(extra="1").encode()), (None, message().encode()), (b"x1", message().encode()),
-            (b"1", b"\xff\xfe"), (b"1", (message() + " x").encode())]
+            (b"1", b"\xff\xfe"), (b"1", (message() + " x").encode()), (b"1", message(extra='{"a": 1, "a": 2}').encode()),
+            (b"1", message(temperature='{"a": 1, "a": 2}').encode())]
     df = spark.createDataFrame([(k, v, "weather_data", 0, i) for i, (k, v) in enumerate(rows)],
                                "key binary, value binary, topic string, partition int, offset bigint")
     got = [(r.fault, r.key_status) for r in message_fault_report(df).orderBy("offset").collect()]
     assert got == [("null_value", "ok"), ("null_value", "ok"), ("not_json", "ok"), ("not_object", "ok"),
                    ("missing_field", "ok"), ("wrong_type", "ok"), ("ok", "ok"), ("extra_field", "ok"),
-                   ("ok", "null_key"), ("ok", "malformed"), ("not_json", "ok"), ("not_json", "ok")]
+                   ("ok", "null_key"), ("ok", "malformed"), ("not_json", "ok"), ("not_json", "ok"),
+                   ("extra_field", "ok"), ("wrong_type", "ok")]
 
 
 NORMAL = ('{"latitude": -34.6, "current_weather": {"time": "2023-12-31T21:00", "temperature": 5.5, '
@@ -220,3 +222,18 @@ def test_local_hours_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (hour, back) == ("2026-03-08 02:00:00", "2026-03-08 02:30:15")
+
+
+def test_bodies_that_repeat_a_key_read_as_clients_read_them(spark):
+    """The last of equal keys counts, as in the service's own clients."""
+    from isobar.operators.responses import classify_responses, ingest_observations
+    bodies = ['{"current_weather": {"time": "t", "temperature": 1.5, "temperature": 2.5, "is_day": 0, "weathercode": 3}}',
+              '{"current_weather": {"time": "t", "temperature": null, "is_day": 1, "is_day": 1, "weathercode": 3}}',
+              '{"current_weather": {"time": "t", "time": "u", "temperature": 1.5}}', '{"current_weather": {"x": 1, "x": 2}}',
+              '{"a": {"x": 1, "x": 2}}', '{"a": {"x": 1, "x": 2}, "current_weather": 0}']
+    df = spark.createDataFrame([(i, 7, 1.0, 200, b) for i, b in enumerate(bodies)],
+                               "response_id long, location_id long, fetched_at double, status int, body string")
+    got = [r.outcome for r in classify_responses(df).orderBy("response_id").collect()]
+    assert got == ["ok", "ok", "bad_shape", "bad_shape", "no_current_weather", "no_current_weather"]
+    rows = [(r.temperature, r.weathercode, r.is_day, r.raw_time) for r in ingest_observations(df).orderBy("response_id").collect()]
+    assert rows == [(2.5, 3, 0, "t"), (None, 3, 1, "t")]

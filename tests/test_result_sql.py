@@ -7,6 +7,10 @@ from isobar.operators import archive as archive_ops
 from isobar.operators import locations as location_ops
 from isobar.operators import messages as message_ops
 from isobar.operators import observations as observation_ops
+from isobar.operators import forecasts as forecast_ops
+from isobar.operators import recovery as recovery_ops
+from isobar.operators import repairs as repair_ops
+from isobar.operators import reports as report_ops
 from isobar.operators import responses as response_ops
 from isobar.operators import series as series_ops
 from isobar.plans import queries as q
@@ -80,6 +84,13 @@ CASES = [
     (q.filter_has_current, response_ops.FILTER_HAS_CURRENT_SQL),
     (q.project_observation, response_ops.PROJECT_OBSERVATION_SQL),
     (q.stamp_ingest_time, response_ops.STAMP_INGEST_TIME_SQL),
+    (q.restore_missing_batches, recovery_ops.RESTORE_MISSING_BATCHES_SQL),
+    (q.repair_mistyped_messages, repair_ops.REPAIR_MISTYPED_MESSAGES_SQL),
+    (q.twice_daily_conditions, report_ops.TWICE_DAILY_CONDITIONS_SQL),
+    (q.stale_feed_alerts, report_ops.STALE_FEED_ALERTS_SQL),
+    (q.hourly_weathercode_shares, report_ops.HOURLY_WEATHERCODE_SHARES_SQL),
+    (q.forecast_errors_by_lead, forecast_ops.FORECAST_ERRORS_BY_LEAD_SQL),
+    (q.backfill_missed_hours, forecast_ops.BACKFILL_MISSED_HOURS_SQL),
 ]
 
 
@@ -98,3 +109,13 @@ def test_query_matches_result_sql(spark, sf001, duck, query, sql):
     result = duck.execute(sql)
     assert df.columns == [d[0] for d in result.description]
     assert multiset(df.collect()) == multiset(result.fetchall())
+
+
+def test_lost_observations_match_result_sql(spark, sf001, duck):
+    from isobar.operators.messages import parse_observations
+    rows = q.republish_lost_observations(spark, sf001)
+    result = duck.execute(recovery_ops.REPUBLISH_LOST_OBSERVATIONS_SQL)
+    names = [d[0] for d in result.description]
+    assert multiset(rows.select(*names).collect()) == multiset(result.fetchall())
+    fields = ["timestamp", "temperature", "weathercode", "is_day", "raw_time"]
+    assert multiset(parse_observations(rows.select("value")).collect()) == multiset(rows.select(*fields).collect())

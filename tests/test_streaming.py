@@ -144,9 +144,9 @@ def test_restart_appends_to_the_same_archive(spark, tmp_dir):
         "planned_at timestamp, committed_at timestamp")
     root = os.path.join(tmp_dir, "run")
     resume = SA.archive_across_restart(spark.read.parquet(os.path.join(tmp_dir, "topic")), commits, root)
-    assert [tuple(r) for r in resume.collect()] == [(0, 12)]
-    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-    keep = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+    assert [tuple(r) for r in resume.collect()] == [("weather_data", 0, 12)]
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+    keep = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType())])
     offsets = sorted(r.offset for r in read_archive(spark, SA.archive_paths(root)[0], keep).collect())
     assert offsets == [r[4] for r in rows]
 
@@ -157,8 +157,10 @@ def test_kafka_resume_names_every_partition(spark):
         [(0, "weather_data", 0, 0, 12, T0, T0), (0, "weather_data", 1, 0, 7, T0, None)],
         "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, "
         "planned_at timestamp, committed_at timestamp")
-    source, _ = SA.resume_source(kafka_topic(), commits, partitions=3)
+    source, _ = SA.resume_source(kafka_topic(partitions=3), commits)
     assert json.loads(source.starting_offsets) == {"weather_data": {"0": 12, "1": -2, "2": -2}}
+    with pytest.raises(ValueError, match="number of partitions"):
+        SA.start_resumed_archive(spark, kafka_topic(), commits, "out", "checkpoint")
 
 
 def _heartbeat(spark, path, ts):
