@@ -13,6 +13,8 @@ from isobar.session import scratch_path, ship_package
 
 #: Joins with texts use this column beside doc_id, so rows that repeat an id with another text stay apart.
 KEY = "_text_key"
+#: Folders of the tables that this process has stored and not dropped.
+_written: set[str] = set()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,7 +27,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    _written.add(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def dropped(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this process, once all that reads it is stored itself."""
+    path = table.stored_at
+    if path in _written:
+        _written.remove(path)
+        jvm, context = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context.hadoopConfiguration()).delete(folder, True)
 
 
 def on_workers(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -36,7 +51,7 @@ def on_workers(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def text_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from isobar.llm.words import Block, blocks, grams, mix
 from isobar.operators.graph import connected_components
 
 #: Counters of the frequency table, as a power of two, and the slices in which tasks hand it in.
-TABLE_BITS, SLICES = 18, 64
+TABLE_BITS, SLICES = 22, 64
 #: Most matches that a lengthened prefix asks for. Longer prefixes also share more, so more than two add candidates.
 MOST_MATCHES = 2
 #: Counters of a document's profile, which bounds the overlap of two sets from above.
@@ -50,18 +50,23 @@ def shingle_sets(block: Block, size: int) -> Iterator[tuple[int, np.ndarray]]:
 def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     """A level for each counter of the table: 0 for common load, then the magnitude of what exceeds it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.int64)
+        table, seen, held = np.zeros(1 << TABLE_BITS, np.int32), [], 0
         for batch in batches:
             for block in blocks(batch.column(0)):
-                table += np.bincount((grams(block.hashes, size) >> np.uint64(64 - TABLE_BITS)).astype(np.int64),
-                                     minlength=len(table))
+                seen.append((grams(block.hashes, size) >> np.uint64(64 - TABLE_BITS)).astype(np.int32))
+                held += len(seen[-1])
+                if held > len(table):
+                    table += np.bincount(np.concatenate(seen), minlength=len(table)).astype(np.int32)
+                    seen, held = [], 0
+        if seen:
+            table += np.bincount(np.concatenate(seen), minlength=len(table)).astype(np.int32)
         yield from _slices(np.split(table, SLICES))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
         for part, counts in parts.items():
             yield from _slices([counts], part)
 

@@ -1,17 +1,15 @@
 """Repeated passages from a sparse suffix array.
 
-Only suffixes that start at minimisers are kept: positions whose gram hash is the
-smallest of some window, chosen by content, so equal passages keep the same ones.
-Suffixes are sorted across the cluster by their words. Equal passages then lie side
-by side; neighbours are compared and matches extended right and left. Neighbours may
-both have larger doc_ids, so the smallest doc_id is also found for the surroundings of
-each seed: for all words around it at once and, where these differ, for each window
-that holds the seed. So every window that a smaller doc_id holds is reported, and no other.
+Only suffixes that start at minimisers are kept: of each window, the position whose gram
+hash is the smallest, chosen by content, so equal windows keep the same one. Suffixes are sorted
+over the cluster by their words. Neighbours are compared: how far the words after the seed
+match says which windows around it can repeat at all. Each of these is extended left and right to
+its full length. Equal windows, sorted by doc_id, then lie side by side as well: all but those of the
+first document repeat it.
 """
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -20,54 +18,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import KEY, keyed, on_workers, stored
+from isobar.llm.jobs import KEY, dropped, keyed, on_workers, stored, text_key
 from isobar.llm.substring_dedup import covered
 from isobar.llm.words import blocks, grams, mix, sliding, within
 
-SUFFIX = f"seed long, after binary, doc_id long, start int, before binary, {KEY} long"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Low bits of a gram hash that give way to its position, so that the smallest of equal hashes is the leftmost.
+_PLACE = np.uint64((1 << 28) - 1)
+SEED = f"doc_id long, {KEY} long, seed long, start int, low int, high int"
+SUFFIX = f"seed long, after binary, doc_id long, start int, before binary, {KEY} long, low int, high int"
+WINDOW = f"window long, doc_id long, {KEY} long, start int"
 
 
 def _minimisers(texts: DataFrame, seed_words: int, length: int) -> DataFrame:
+    """The seed of every window of ``length`` words: ``low`` to ``high`` words lie before it in the windows that chose it."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text"), lower=False):
                 hashes = grams(block.hashes, seed_words)
                 at = within(block, length)
-                lowest = np.zeros(len(hashes), np.uint64)
-                lowest[at] = sliding(hashes, length - seed_words + 1)[at]
-                reach = np.concatenate((np.zeros(length - seed_words, np.uint64), lowest))
-                chosen = np.flatnonzero((sliding(reach, length - seed_words + 1, lowest=False) == hashes)
-                                        if len(hashes) else hashes)
+                if not len(at):
+                    continue
+                ranked = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+                seeds = (sliding(ranked, length - seed_words + 1)[at] & _PLACE).astype(np.int64)
+                first = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1])))
+                last = np.concatenate((first[1:], [len(at)])) - 1
+                chosen = seeds[first]
                 rows = block.owners()[chosen]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows)), batch.column(KEY).take(pa.array(rows)),
                      pa.array(hashes[chosen].view(np.int64)),
-                     pa.array((chosen - block.offsets[rows - block.first]).astype(np.int32))],
-                    ["doc_id", KEY, "seed", "start"])
+                     *(pa.array(x.astype(np.int32)) for x in (chosen - block.offsets[rows - block.first], chosen - at[last], chosen - at[first]))],
+                    ["doc_id", KEY, "seed", "start", "low", "high"])
 
-    return on_workers(texts, choose, f"doc_id long, {KEY} long, seed long, start int")
+    return on_workers(texts, choose, SEED)
 
 
 def _suffixes(texts: DataFrame, starts: DataFrame, seed_words: int, context: int) -> DataFrame:
-    """Each kept suffix with ``context`` words after its seed and, nearest first, before it (32 bits a word)."""
+    """Each kept suffix with the words that its windows have after its seed and, nearest first, before it (32 bits a word)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text"), lower=False):
                 words = block.hashes.astype(np.uint32)
-                for row, begin, end in block.documents():
+                for row, begin, _ in block.documents():
                     found = batch.column("seeds")[row].values
-                    at = found.field("start").to_numpy() + begin
+                    start, low, high = (found.field(c).to_numpy() for c in ("start", "low", "high"))
+                    at = start + begin
                     yield pa.RecordBatch.from_arrays(
                         [found.field("seed"),
-                         pa.array([words[p + seed_words:min(end, p + seed_words + context)].tobytes() for p in at],
-                                  pa.binary()),
+                         pa.array([words[p:q].tobytes() for p, q in zip(at + seed_words, at + seed_words + context - low)], pa.binary()),
                          pa.repeat(batch.column("doc_id")[row], len(at)), found.field("start"),
-                         pa.array([words[max(begin, p - context):p][::-1].tobytes() for p in at], pa.binary()),
-                         pa.repeat(batch.column(KEY)[row], len(at))],
-                        ["seed", "after", "doc_id", "start", "before", KEY])
+                         pa.array([words[q:p][::-1].tobytes() for p, q in zip(at, at - high)], pa.binary()),
+                         pa.repeat(batch.column(KEY)[row], len(at)), found.field("low"), found.field("high")],
+                        ["seed", "after", "doc_id", "start", "before", KEY, "low", "high"])
 
-    lists = starts.groupBy(KEY).agg(F.collect_set(F.struct("seed", "start")).alias("seeds"))
+    lists = starts.groupBy(KEY).agg(F.collect_set(F.struct("seed", "start", "low", "high")).alias("seeds"))
     return on_workers(texts.join(lists, KEY), describe, SUFFIX)
 
 
@@ -79,57 +84,73 @@ def _words(values: pa.Array, context: int) -> np.ndarray:
     return out
 
 
-def _common(left: pa.Array, right: pa.Array, context: int) -> np.ndarray:
-    """How many leading words two columns of word sequences share, row by row."""
-    a, b = _words(left, context), _words(right, context)
-    return np.logical_and.accumulate((a == b) & (a >= 0), axis=1).sum(axis=1)
+def _reach(seeds: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How many words after its seed each suffix shares with a neighbour (-1: not even the seed).
 
-
-def _matches(a: pa.RecordBatch, b: pa.RecordBatch, seed_words: int, context: int, length: int) -> pa.RecordBatch:
-    """Rows of ``a`` and ``b`` are partners: the match of each pair, as words of the larger doc_id."""
-    after, before = (_common(a.column(c), b.column(c), context) for c in ("after", "before"))
-    ids = [x.column("doc_id").to_numpy() for x in (a, b)]
-    same = a.column("seed").to_numpy() == b.column("seed").to_numpy()
-    good = np.flatnonzero(same & (ids[0] != ids[1]) & (before + seed_words + after >= length))
-    first = (ids[0] > ids[1])[good]
-    pick = [np.where(first, *(x.column(c).to_numpy()[good] for x in (a, b))) for c in (KEY, "doc_id", "start")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(pick[0]), pa.array(pick[1]), pa.array((pick[2] - before[good]).astype(np.int32)),
-         pa.array((pick[2] + seed_words + after[good]).astype(np.int32)), pa.array(np.minimum(*ids)[good])],
-        [KEY, "doc_id", "start", "end", "source"])
+    The first and last suffix of a batch may have a neighbour elsewhere and count as sharing all.
+    """
+    common = np.logical_and.accumulate((after[1:] == after[:-1]) & (after[1:] >= 0), axis=1).sum(axis=1)
+    common = np.where(seeds[1:] == seeds[:-1], common, -1)
+    full = [after.shape[1]]
+    return np.maximum(np.concatenate((full, common)), np.concatenate((common, full)))
 
 
-def _windows(batch: pa.RecordBatch, seed_words: int, context: int, length: int) -> pa.RecordBatch:
-    """The suffixes that a smaller doc_id (``source``) has with all words around them, as matches; of others, each window."""
+def _windows(batch: pa.RecordBatch, context: int) -> pa.RecordBatch:
+    """The windows around sorted suffixes that can repeat, each as a hash of all its words."""
     before, after = (_words(batch.column(c), context) for c in ("before", "after"))
-    sizes = [(side >= 0).sum(axis=1) for side in (before, after)]
-    doc, source, start = (batch.column(c).to_numpy() for c in ("doc_id", "source", "start"))
-    whole = np.flatnonzero((doc > source) & (sizes[0] + seed_words + sizes[1] >= length))
-    ahead = np.arange(length - seed_words + 1)
-    held = ((doc == source) & batch.column("several").to_numpy(zero_copy_only=False))[:, None]
-    rows, lead = np.nonzero(held & (ahead <= sizes[0][:, None]) & (ahead[::-1] <= sizes[1][:, None]))
+    seeds, start, low, high = (batch.column(c).to_numpy() for c in ("seed", "start", "low", "high"))
+    lead = np.arange(context + 1)
+    chosen = (lead >= np.maximum(low, context - _reach(seeds, after))[:, None]) & (lead <= high[:, None])
+    rows, lead = np.nonzero(chosen)
     place = np.arange(context, dtype=np.uint64) << np.uint64(32)
     left, right = (np.pad(np.cumsum(mix(side.astype(np.uint64) + place), axis=1), ((0, 0), (1, 0))) for side in (before, after))
-    seeds = batch.column("seed").to_numpy().view(np.uint64)
-    hashes = mix(mix(left[rows, lead] + seeds[rows]) + right[rows, length - seed_words - lead])
-    at = np.concatenate((whole, rows))
-    begin = np.concatenate((start[whole] - sizes[0][whole], start[rows] - lead))
-    end = np.concatenate((start[whole] + seed_words + sizes[1][whole], start[rows] - lead + length))
-    single = np.arange(len(at)) >= len(whole)
-    return pa.RecordBatch.from_arrays(
-        [batch.column(KEY).take(pa.array(at)), pa.array(doc[at]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
-         pa.array(source[at], mask=single), pa.array(np.concatenate((np.zeros(len(whole), np.int64), hashes.view(np.int64))), mask=~single)],
-        [KEY, "doc_id", "start", "end", "source", "window"])
+    hashes = mix(mix(left[rows, lead] + seeds.view(np.uint64)[rows]) + right[rows, context - lead])
+    at = pa.array(rows)
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("doc_id").take(at), batch.column(KEY).take(at),
+                                       pa.array((start[rows] - lead).astype(np.int32))], ["window", "doc_id", KEY, "start"])
 
 
-MATCH = f"{KEY} long, doc_id long, start int, end int, source long"
+def _later_holders(windows: DataFrame) -> DataFrame:
+    """The windows that a smaller doc_id (``source``) has too: doc_id, _text_key, start, source.
+
+    Windows are sorted by hash and doc_id over all tasks, so one in very many documents spreads over several. A task
+    knows the first document of every window but the one that it begins with. Of that one, only the rows of the task's own
+    first document are open. They are compared with the first documents of the tasks before.
+    """
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            window, doc = (batch.column(c).to_numpy() for c in ("window", "doc_id"))
+            if last is None:
+                begun, last = window[0], (window[0], doc[0])
+            fresh = np.concatenate(([window[0] != last[0]], window[1:] != window[:-1]))
+            group = np.maximum.accumulate(np.where(fresh, np.arange(len(doc)), -1))
+            source = np.where(group >= 0, doc[group], last[1])
+            last = window[-1], source[-1]
+            for rows, opened in ((doc > source, False), ((window == begun) & (doc == source), True)):
+                part = batch.filter(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(source[rows], mask=np.full(int(rows.sum()), opened))],
+                                                 [*part.schema.names, "source"])
+        if last is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([last[0]]), pa.array([last[1]]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()),
+                                              pa.nulls(1, pa.int64())], [*batch.schema.names, "source"])
+
+    order = ["window", "doc_id"]
+    judged = stored(on_workers(windows.repartitionByRange(*order).sortWithinPartitions(*order), judge, WINDOW + ", source long"), "judged-windows")
+    borders = judged.where("source is null").drop("source")
+    first = borders.groupBy("window").agg(F.min("doc_id").alias("source"))
+    late = borders.where("start is not null").join(first, "window").where("doc_id > source")
+    columns = ["doc_id", KEY, "start", "source"]
+    return judged.where("source is not null").select(*columns).union(late.select(*columns))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Passages of at least ``length`` words that a document with a smaller doc_id holds too.
 
-    One row for each text that repeats something: doc_id, _text_key, spans (start, end word positions,
-    which may overlap) and sources (doc_ids that hold the passages). Words are compared as written and cut
+    One row for each text that repeats something: doc_id, _text_key, spans (start, end word positions of the longest
+    stretches) and sources (doc_ids that hold parts of them). Words are compared as written and cut
     at ASCII white space. Texts shorter than ``length``, null texts and rows without an id take no part;
     repeated rows of one doc_id give one row.
     """
@@ -137,58 +158,36 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     context = length - seed_words
     texts = keyed(docs).where("doc_id is not null")
     starts = stored(_minimisers(texts, seed_words, length), "minimisers")
-    common = starts.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    common = starts.groupBy("seed").agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id")).where("low_id < high_id").select("seed")
     suffixes = stored(_suffixes(texts, starts.join(common, "seed"), seed_words, context), "suffixes")
+    dropped(starts)
 
-    def compare(batches: Iterator[pa.RecordBatch], ends: bool = True) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if ends and last is None:
-                yield edge(batch.slice(0, 1))
-            rows = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks().to_batches()[0]
-            found = _matches(rows.slice(0, rows.num_rows - 1), rows.slice(1), seed_words, context, length)
-            yield pa.RecordBatch.from_arrays(
-                [*found.columns, *(pa.nulls(found.num_rows, t) for t in (pa.int64(), pa.binary(), pa.binary()))],
-                [*found.schema.names, "seed", "after", "before"])
-            last = batch.slice(batch.num_rows - 1)
-        if ends and last is not None:
-            yield edge(last)
-
-    def edge(row: pa.RecordBatch) -> pa.RecordBatch:
-        """The first and last suffix of a range, to be compared with those of the ranges beside it."""
-        columns = [row.column(KEY), row.column("doc_id"), row.column("start"), pa.nulls(1, pa.int32()),
-                   pa.nulls(1, pa.int64()), row.column("seed"), row.column("after"), row.column("before")]
-        return pa.RecordBatch.from_arrays(columns, [KEY, "doc_id", "start", "end", "source", "seed", "after", "before"])
-
-    # sorted by the words after the seed, then by those before it, so the longest match on either side is a neighbour
-    schema, found = MATCH + ", seed long, after binary, before binary", []
-    for side in ("after", "before"):
-        order = ["seed", side, "doc_id", "start"]
-        ranges = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        compared = stored(on_workers(ranges, compare, schema), "neighbours")
-        borders = compared.where("source is null").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
-        found += [compared.where("source is not null"), on_workers(borders, lambda rows: compare(rows, ends=False), schema)]
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 4096):
-                yield _windows(batch.slice(first, 4096), seed_words, context, length)
-
-    around = suffixes.withColumn("around", F.xxhash64("seed", "after", F.lit(0), "before"))
-    firsts = stored(around.groupBy("seed", "around").agg(F.min("doc_id").alias("source")), "surroundings")
-    several = firsts.groupBy("seed").agg((F.min("source") < F.max("source")).alias("several"))
-    judged = around.join(firsts.join(several, "seed"), ["seed", "around"]).where("doc_id > source or several")
-    judged = stored(on_workers(judged, windows, MATCH + ", window long"), "windows")
-    single = judged.where("source is null").drop("source")
-    lowest = (single.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
-              .where("source < high").drop("high"))
-    led = single.join(lowest, "window").where("doc_id > source")
-    names = [KEY, "doc_id", "start", "end", "source"]
-    matches = functools.reduce(DataFrame.union, [f.select(*names) for f in [*found, judged.where("source is not null"), led]])
-    return stored(matches.groupBy("doc_id", KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"),
-                                                   F.array_sort(F.collect_set("source")).alias("sources")), "passages")
+                yield _windows(batch.slice(first, 4096), context)
+
+    order = ["seed", "after"]
+    windows = stored(on_workers(suffixes.repartitionByRange(*order, "doc_id").sortWithinPartitions(*order), around, WINDOW), "windows")
+    dropped(suffixes)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for starts in batch.column("starts"):
+                at = starts.values.to_numpy()
+                new = np.flatnonzero(np.concatenate(([True], at[1:] > at[:-1] + length)))
+                ends = at[np.concatenate((new[1:], [len(at)])) - 1] + length
+                spans.append([{"start": a, "end": b} for a, b in zip(at[new].tolist(), ends.tolist())])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column(KEY), pa.array(spans, kind), batch.column("sources")],
+                                             ["doc_id", KEY, "spans", "sources"])
+
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    found = (_later_holders(windows).groupBy("doc_id", KEY)
+             .agg(F.array_sort(F.collect_set("start")).alias("starts"), F.array_sort(F.collect_set("source")).alias("sources")))
+    passages = stored(on_workers(found, joined, f"doc_id long, {KEY} long, spans array<struct<start:int,end:int>>, sources array<long>"), "passages")
+    dropped(windows)
+    return passages
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -215,6 +214,6 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     names = docs.columns
     spans = passages.select(F.col(KEY), F.col("spans").alias("_spans"))
-    joined = docs.withColumn(KEY, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(spans, KEY, "left")
+    joined = docs.withColumn(KEY, text_key()).join(spans, KEY, "left")
     left = on_workers(joined.select(*names, "_spans"), cut, docs.schema)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else left

@@ -1,8 +1,11 @@
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from isobar.llm.suffix_dedup import repeated_passages, without_passages
+from isobar.llm.suffix_dedup import _windows, repeated_passages, without_passages
 
 
 def test_passages_agree_with_a_search_for_every_window(spark, corpus):
@@ -45,3 +48,16 @@ def test_cut_texts_keep_the_rest(spark):
     del want[2]
     assert left == sorted(map(str, want))
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_neighbours_limit_the_windows():
+    """Three suffixes of one seed; the last shares 4 words with its neighbour, so windows that reach further are left out."""
+    def row(doc, after):
+        return {"seed": 5, "after": np.array(after, np.uint32).tobytes(), "doc_id": doc, "start": 20, "before": np.arange(10, dtype=np.uint32).tobytes(),
+                "_text_key": doc, "low": 0, "high": 10}
+
+    words = list(range(10))
+    rows = [row(1, words), row(2, words), row(3, words[:4] + [99] * 6), row(4, [100] * 10)]
+    found = _windows(pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.binary() if c in ("after", "before") else pa.int32() if c in ("start", "low", "high")
+                                                                  else pa.int64()) for c in rows[0]])), 10)
+    assert Counter(found.column("doc_id").to_pylist()) == {1: 11, 2: 11, 3: 5, 4: 11}  # the last may have a neighbour in another batch
