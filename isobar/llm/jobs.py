@@ -67,3 +67,15 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder, as a plain path where that is a mounted folder, else a URI."""
     return re.sub(r"^file:/*", "/", scratch_path(spark, name))
+
+
+def hashed_sample(table: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``table``, those with the smallest hash of doc_id.
+
+    Hashes too large for the sample are left out first, so all partitions together sort and send about
+    ``rows`` rows, not each of them.
+    """
+    total = table.count()
+    share = (rows + 10 * rows ** 0.5) / max(total, 1)
+    chosen = table if share >= 1 else table.where(F.xxhash64("doc_id") < int((share * 2 - 1) * 2 ** 63))
+    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)

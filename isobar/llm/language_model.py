@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import on_workers, scratch_folder, stored
+from isobar.llm.jobs import dropped, on_workers, scratch_folder, stored
 from isobar.llm.words import blocks, mix
 
 #: Hashes that stand for the start and the end of a text.
 BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 #: Tokens that a task counts before it hands them on, and pairs aimed at in a bucket.
 CHUNK_TOKENS, BUCKET_PAIRS = 3_000_000, 1_500_000
+#: Files that a task keeps mapped at a time.
+OPEN_MAPS = 16_384
 PART = "kind string, bucket int, data binary"
 #: Tables whose keys are hashes of several words.
 HASHED = ("triple", "context", "pair")
@@ -72,24 +74,47 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], order[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
 
+def _planes(column: np.ndarray) -> bytes:
+    """A column byte plane by byte plane, which compresses well for sorted or small numbers."""
+    width = max(1, (int(column.max()).bit_length() + 7) // 8) if len(column) else 1
+    return bytes([width]) + column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
 def _packed(columns: list[np.ndarray]) -> bytes:
-    """Columns of equal length, byte plane by byte plane, which compresses well for sorted or small numbers."""
-    out = [np.array([len(columns[0]), len(columns)], np.uint32).tobytes()]
+    """Columns of equal length, compressed. Word hashes that repeat are numbered, the most frequent first."""
+    out = []
     for column in columns:
-        width = max(1, (int(column.max()).bit_length() + 7) // 8) if len(column) else 1
-        out += [bytes([width]), column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()]
-    return b"".join(out)
+        kinds, numbers = column[:0], column
+        if len(column) and int(column.max()) >> 24:
+            found, place, times = np.unique(column, return_inverse=True, return_counts=True)
+            if 2 * len(found) < len(column):
+                order = np.argsort(-times, kind="stable")
+                kinds, number = found[order], np.empty(len(found), np.int64)
+                number[order] = np.arange(len(found))
+                numbers = number[place]
+        out += [np.array([len(kinds)], np.uint32).tobytes(), _planes(kinds), _planes(numbers)]
+    data = b"".join(out)
+    return np.array([len(columns[0]), len(columns), len(data)], np.uint32).tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> list[np.ndarray]:
-    rows, count = np.frombuffer(data, np.uint32, 2).tolist()
-    at, columns = 8, []
-    for _ in range(count):
+    rows, count, size = np.frombuffer(data, np.uint32, 3).tolist()
+    data, at = pa.decompress(data[12:], size, "zstd", asbytes=True), 0
+
+    def planes(length: int) -> np.ndarray:
+        nonlocal at
         width = data[at]
-        column = np.zeros((rows, 8), np.uint8)
-        column[:, :width] = np.frombuffer(data, np.uint8, rows * width, at + 1).reshape(width, rows).T
-        columns.append(column.view(np.uint64).ravel())
-        at += 1 + rows * width
+        column = np.zeros((length, 8), np.uint8)
+        column[:, :width] = np.frombuffer(data, np.uint8, length * width, at + 1).reshape(width, length).T
+        at += 1 + length * width
+        return column.view(np.uint64).ravel()
+
+    columns = []
+    for _ in range(count):
+        kinds = int(np.frombuffer(data, np.uint32, 1, at)[0])
+        at += 4
+        named, numbers = planes(kinds), planes(rows)
+        columns.append(named[numbers] if kinds else numbers)
     return columns
 
 
@@ -143,6 +168,8 @@ class TrigramModel:
 
     def _array(self, cache: dict, name: str) -> np.ndarray | None:
         if name not in cache:
+            if len(cache) >= OPEN_MAPS:
+                cache.clear()
             path = f"{self.folder}/{name}.npy"
             cache[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return cache[name]
@@ -207,6 +234,8 @@ def train(texts: DataFrame) -> TrigramModel:
     """Count all of ``texts`` (column text; null counts as empty) and store the model's arrays."""
     spark = texts.sparkSession
     folder = scratch_folder(spark, "language-model")
+    if "://" in folder:
+        raise ValueError(f"the language model needs a checkpoint folder that workers see as a mounted one, not {folder}")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size / 6 / BUCKET_PAIRS)).bit_length()
 
@@ -254,7 +283,8 @@ def train(texts: DataFrame) -> TrigramModel:
                 keys, *figures = spread(contexts[at], times)
                 write_hashed(f"context-{bucket}", keys, **dict(zip(("total", "once", "twice", "more"), figures)))
                 before, words = columns[1][at], columns[2][at]
-                keys, at, preceded = _summed(_pair_keys(before, words), np.ones(len(at), np.uint64))
+                # nothing comes before the start of a text, so pairs there keep their own counts
+                keys, at, preceded = _summed(_pair_keys(before, words), np.where(before == BEGIN >> _SHORT, times, np.uint64(1)))
                 yield _parts("pair", keys, [before[at], words[at], preceded], bits)
             elif kind == "pair":
                 keys, at, times = _summed(_pair_keys(columns[0], columns[1]), columns[2])
@@ -275,14 +305,17 @@ def train(texts: DataFrame) -> TrigramModel:
         dealt = parts.repartition(F.col("kind"), F.col("bucket")).sortWithinPartitions("kind", "bucket")
         return stored(on_workers(dealt, merge, PART), "model-parts")
 
-    first = merged(on_workers(texts.select("text"), count, PART))
-    second = merged(first.where("kind = 'pair'"))
-    third = merged(second.where("kind = 'stat'"))
     sums = {"word": np.zeros(2, np.int64), **{kind: np.zeros(5, np.int64) for kind in ("triples", "pairs", "ending")}}
-    totals = first.where("kind != 'pair'").union(second.where("kind != 'stat'")).union(third).withColumn("figures", F.split(F.col("data").cast("string"), ","))
-    totals = totals.select("kind", F.posexplode("figures")).groupBy("kind", "pos").agg(F.sum(F.col("col").cast("long")))
-    for kind, place, value in totals.collect():
-        sums[kind][place] = value
+    parts = on_workers(texts.select("text"), count, PART)
+    for lower in ("pair", "stat", None):
+        done = merged(parts)
+        if lower != "pair":
+            dropped(source)
+        figures = done.where(~F.col("kind").eqNullSafe(lower)).select("kind", F.posexplode(F.split(F.col("data").cast("string"), ",")))
+        for kind, place, value in figures.groupBy("kind", "pos").agg(F.sum(F.col("col").cast("long"))).collect():
+            sums[kind][place] = value
+        source, parts = done, done.where(F.col("kind") == lower)
+    dropped(source)
     return TrigramModel(folder, bits, *sums["word"].tolist(), *(sums[kind].tolist() for kind in ("triples", "pairs", "ending")))
 
 

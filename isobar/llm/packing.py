@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,6 +30,10 @@ from isobar.llm.jobs import on_workers, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Long runs of white space, in the characters that the split pattern counts as such.
+BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
+
 @functools.lru_cache(maxsize=2)
 def byte_bpe(definition: bytes) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE tokenizer file (JSON); ids equal those of the tokenizers library.
@@ -45,6 +50,19 @@ def byte_bpe(definition: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. The split pattern cannot take very long white space, so such runs are encoded on their own.
+
+    The pattern leaves the last blank before a word to what follows; the rest of the run is one part.
+    """
+    found, at = [], 0
+    for run in BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoder.encode_to_numpy(text[at:run.start()], allowed_special="all"), encoder._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*found, encoder.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
+
+
 def _pieces(docs: DataFrame, definition: bytes, end_id: int, size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import on_workers, stored
+from isobar.llm.jobs import hashed_sample, on_workers, stored
 from isobar.llm.words import blocks, grams
 
 FIGURES = ("words", "word_length", "capitals", "digits", "symbols", "stops", "exclamations", "wide", "spaces",
@@ -148,8 +148,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     found = stored(figures(docs), "text-figures")
     marks = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("quality"))
              .dropna().groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    known = (found.dropDuplicates(["doc_id"]).join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-             .limit(sample_rows).select("figures", "quality").collect())
+    labelled = stored(found.join(marks, "doc_id").dropDuplicates(["doc_id"]), "labelled-figures")
+    known = hashed_sample(labelled, sample_rows).select("figures", "quality").collect()
     x = np.array([r[0] for r in known], np.float32).reshape(-1, len(FIGURES))
     model = docs.sparkSession.sparkContext.broadcast(fit(x, np.array([r[1] for r in known])))
 

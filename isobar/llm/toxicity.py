@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import on_workers, stored
+from isobar.llm.jobs import hashed_sample, on_workers, stored
 from isobar.llm.words import Block, blocks, mix
 
 CATEGORIES = ("junk", "toxic", "toxic_junk")
@@ -116,8 +116,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_00
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marks = (labels.select(*[F.col(c).cast("long").alias(c) for c in ("doc_id", "quality", "toxic")]).dropna()
-             .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+             .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +128,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_00
                                                  ["doc_id", "quality", "toxic", "features"])
 
     # the sample is bounded by sample_rows, so its ids can go to every task
-    sample = stored(on_workers(rows.join(F.broadcast(stored(marks, "label-sample")), "doc_id"), describe,
+    sample = stored(on_workers(rows.join(F.broadcast(stored(hashed_sample(marks, sample_rows), "label-sample")), "doc_id"), describe,
                                "doc_id long, quality long, toxic long, features binary"), "label-features")
     known = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").limit(sample_rows).collect()
     junk, toxic = (np.array([r[i] for r in known], np.float64) for i in (1, 2))

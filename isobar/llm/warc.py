@@ -167,6 +167,10 @@ def salvage(file: _File, begin: int, end: int) -> Iterator[tuple[int, dict | Non
         yield gap, None, file.size - gap, problem
 
 
+#: Tasks that read archives; with more parts than that, each reads several.
+MOST_TASKS = 50_000
+
+
 def read_archives(files: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
     """Every record of ``files`` (path, size), and a row with ``problem`` and ``gap_bytes`` for each damaged stretch.
 
@@ -210,7 +214,9 @@ def read_archives(files: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return on_workers(parts.repartition("path", "begin"), read, RECORDS)
+    # the number is given, since so few small rows would else be merged into one task
+    tasks = min(max(parts.count(), 1), MOST_TASKS)
+    return on_workers(parts.repartition(tasks), read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def test_scores_equal_a_dictionary_model(spark, corpus, monkeypatch, bucket_pair
         tokens = [None, None, *tokens_of(text)]
         count.update(tokens[2:])
         triple.update(zip(tokens, tokens[1:], tokens[2:]))
-    pair = Counter(t[1:] for t in triple)
+    pair = Counter()
+    for t, n in triple.items():
+        pair[t[1:]] += n if t[1] is None else 1
     after, before = defaultdict(list), Counter(w for _, w in pair)
     for (*context, _), n in [*triple.items(), *pair.items()]:
         after[tuple(context)].append(n)
@@ -57,3 +59,9 @@ def test_empty_tables(spark, corpus):
     model = train(docs.limit(0))
     assert scored(docs, model).where("score < 0").count() == len(corpus)
     assert scored(docs.limit(0), model).count() == 0
+
+
+def test_folders_that_workers_cannot_map_are_refused(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "scratch_folder", lambda *_: "hdfs://store/model")
+    with pytest.raises(ValueError, match="mounted"):
+        train(spark.createDataFrame(corpus, "doc_id long, text string"))

@@ -1,10 +1,11 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from isobar.llm.packing import best_fit, packed
+from isobar.llm.packing import best_fit, byte_bpe, packed, token_ids
 
 
 def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark, corpus):
@@ -36,9 +37,24 @@ def test_plan_is_as_good_as_placing_one_by_one():
         if fits:
             free.remove(gap)
         free.append(gap - length)
-    opened = {int(s) for s in plan[plan[:, 3] == 0][:, 2]}
-    assert opened and len(free) >= max(opened)
+    counts = Counter(lengths.tolist())
+    filled = Counter()
+    for i, (length, rank, first, offset) in enumerate(plan.tolist()):
+        after = [r for r in plan.tolist() if r[0] == length and r[1] > rank]
+        for sequence in range(first, first + (min(r[1] for r in after) if after else counts[length]) - rank):
+            filled[sequence] += length
+    assert len(filled) == len(free) and max(filled.values()) <= 100 and filled.total() == lengths.sum()
 
 
 def test_empty_table(spark):
     assert packed(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_long_white_space_keeps_its_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        encoder = byte_bpe(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "x" + " " * 1500 + "word" + "\u3000 \r\n" * 900 + ".", " " * 1001 + "\n" * 999 + "1",
+                 "\x1c" * 3000 + " \x1f" * 2000 + "e", "a" + " " * 1000, "<|endoftext|>" + "\t" * 5000 + "<|endoftext|>"):
+        assert token_ids(encoder, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids

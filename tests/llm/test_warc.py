@@ -3,6 +3,7 @@ import os
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from isobar.llm.warc import archived_pages, read_archives, record, write_archives
 
@@ -24,7 +25,9 @@ def test_round_trip(spark):
 def test_payloads_come_back_from_many_small_ranges(spark, tmp_dir):
     rows = [(i, f"http://p/{i}", f"{i} " * (i * 37 % 900)) for i in range(300)]
     files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), tmp_dir)
-    got = read_archives(files, split_bytes=3000).collect()
+    found = read_archives(files, split_bytes=3000)
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    got = found.collect()
     assert all(r.problem is None for r in got)
     assert sorted(r.payload.decode() for r in got if r.record_type == "response") == sorted(h for _, _, h in rows)
 
