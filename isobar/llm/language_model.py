@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from isobar.llm.words import blocks, mix
 BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 #: Tokens that a task counts before it hands them on, and pairs aimed at in a bucket.
 CHUNK_TOKENS, BUCKET_PAIRS = 3_000_000, 1_500_000
+#: Counts are gathered for one share of the buckets after the other (a power of two), so the disk holds a share at a time.
+SHARES = 4
 #: Files that a task keeps mapped at a time.
 OPEN_MAPS = 16_384
 PART = "kind string, bucket int, data binary"
@@ -131,15 +134,20 @@ def _parts(kind: str, keys: np.ndarray, columns: list[np.ndarray], bits: int, ke
                                        pa.array(data, pa.binary())], ["kind", "bucket", "data"])
 
 
-def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write a bucket's arrays; each file appears at once and whole, also when a task runs again."""
+def _write(folder: str, name: str, keys: dict[str, np.ndarray], *values: np.ndarray) -> None:
+    """Write a bucket's sorted keys and their values; each file appears at once and whole, also when a task runs again.
+
+    Few keys have large counts, so each key only holds the number of its combination of values in a table.
+    """
+    row = values[0].astype(np.uint64)
+    for column in values[1:]:
+        row = mix(row) + column.astype(np.uint64)
+    _, first, code = np.unique(row, return_index=True, return_inverse=True)
     os.makedirs(folder, exist_ok=True)
-    for part, values in arrays.items():
-        if values.dtype != np.uint32 or part != "keys":
-            values = values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
-        partial = f"{folder}/.{uuid.uuid4().hex}.npy"
-        np.save(partial, values)
-        os.replace(partial, f"{folder}/{name}.{part}.npy")
+    for part, array in {**keys, "code": code.astype(np.min_scalar_type(len(first))), "table": np.stack([v[first] for v in values])}.items():
+        begun = f"{folder}/.{uuid.uuid4().hex}.npy"
+        np.save(begun, array)
+        os.replace(begun, f"{folder}/{name}.{part}.npy")
 
 
 def _histogram(counts: np.ndarray) -> list[int]:
@@ -174,9 +182,9 @@ class TrigramModel:
             cache[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return cache[name]
 
-    def _look_up(self, cache: dict, kind: str, keys: np.ndarray, key_bits: int, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """The values stored for sorted keys; 0 where a key is unknown."""
-        out = [np.zeros(len(keys), np.int64) for _ in fields]
+    def _look_up(self, cache: dict, kind: str, keys: np.ndarray, key_bits: int, fields: int) -> np.ndarray:
+        """The values stored for sorted keys, a row for each field; 0 where a key is unknown."""
+        out = np.zeros((fields, len(keys)), np.int64)
         buckets = (keys >> np.uint64(key_bits - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
         found, first = np.unique(buckets, return_index=True)
         for bucket, a, b in zip(found, first, [*first[1:], len(keys)]):
@@ -195,8 +203,8 @@ class TrigramModel:
                 after = np.minimum(at + 1, len(stored_keys) - 1)
                 at = np.where(same & (checks[at] != check) & (stored_keys[after] == wanted), after, at)
                 same &= checks[at] == check
-            for values, field in zip(out, fields):
-                values[a:b][same] = self._array(cache, f"{kind}-{bucket}.{field}")[at[same]]
+            code, table = (self._array(cache, f"{kind}-{bucket}.{part}") for part in ("code", "table"))
+            out[:, a + np.flatnonzero(same)] = table[:, code[at[same]]]
         return out
 
     @staticmethod
@@ -210,22 +218,22 @@ class TrigramModel:
     def score(self, cache: dict, words: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token: how often it was seen in training, and its log10 probability after ``earlier``, ``before``."""
         kinds, place = np.unique(np.concatenate((words, before)), return_inverse=True)
-        seen, = self._look_up(cache, "word", kinds, 64, ("count",))
+        seen, = self._look_up(cache, "word", kinds, 64, 1)
         preceded, total, once, twice, more = self._look_up(
-            cache, "stat", kinds >> _SHORT, 40, ("preceded", "total", "once", "twice", "more"))
+            cache, "stat", kinds >> _SHORT, 40, 5)
         lost = self.discounts(self.endings)
         spread = max(1, self.pairs[4])
         free = (lost[1:] * [*self.endings[:2], self.endings[4] - sum(self.endings[:2])]).sum() / spread
         lower = np.maximum(preceded - lost[np.minimum(preceded, 3)], 0) / spread + max(free, 1e-12) / (self.words + 1)
         keys, pair_place = np.unique(_pair_keys(before >> _SHORT, words >> _SHORT), return_inverse=True)
-        count = self._look_up(cache, "pair", keys, 64, ("count",))[0][pair_place]
+        count = self._look_up(cache, "pair", keys, 64, 1)[0][pair_place]
         word, context = place[:len(words)], place[len(words):]
         chance = self._interpolated(count, [x[context] for x in (total, once, twice, more)], self.discounts(self.pairs), lower[word])
         contexts = _pair_keys(earlier >> _SHORT, before >> _SHORT)
         keys, triple_place = np.unique(_triple_keys(contexts, words >> _SHORT, self.bits), return_inverse=True)
-        count = self._look_up(cache, "triple", keys, 64, ("count",))[0][triple_place]
+        count = self._look_up(cache, "triple", keys, 64, 1)[0][triple_place]
         keys, context = np.unique(contexts, return_inverse=True)
-        found = self._look_up(cache, "context", keys, 64, ("total", "once", "twice", "more"))
+        found = self._look_up(cache, "context", keys, 64, 4)
         chance = self._interpolated(count, [x[context] for x in found], self.discounts(self.triples), chance)
         return seen[word], np.log10(chance)
 
@@ -238,16 +246,21 @@ def train(texts: DataFrame) -> TrigramModel:
         raise ValueError(f"the language model needs a checkpoint folder that workers see as a mounted one, not {folder}")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size / 6 / BUCKET_PAIRS)).bit_length()
+    shares = min(SHARES, 1 << bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
             words, before, earlier = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            kinds, _, times = _summed(words, np.ones(len(words), np.int64))
-            yield _parts("word", kinds, [kinds, times], bits)
+            if share == 0:
+                kinds, _, times = _summed(words, np.ones(len(words), np.int64))
+                yield _parts("word", kinds, [kinds, times], bits)
             words, before, earlier = words >> _SHORT, before >> _SHORT, earlier >> _SHORT
+            if shares > 1:
+                own = _pair_keys(earlier, before) >> np.uint64(64 - bits) & np.uint64(shares - 1) == share
+                words, before, earlier = words[own], before[own], earlier[own]
             keys, at, times = _summed(_triple_keys(_pair_keys(earlier, before), words, bits), np.ones(len(words), np.int64))
             yield _parts("triple", keys, [earlier[at], before[at], words[at], times], bits)
 
@@ -258,9 +271,9 @@ def train(texts: DataFrame) -> TrigramModel:
         if held:
             yield from counted()
 
-    def write_hashed(name: str, keys: np.ndarray, **values: np.ndarray) -> None:
+    def write_hashed(name: str, keys: np.ndarray, *values: np.ndarray) -> None:
         rest = keys << np.uint64(bits)
-        _write(folder, name, {"keys": (rest >> np.uint64(32)).astype(np.uint32), "check": (rest >> np.uint64(24)).astype(np.uint8), **values})
+        _write(folder, name, {"keys": (rest >> np.uint64(32)).astype(np.uint32), "check": (rest >> np.uint64(24)).astype(np.uint8)}, *values)
 
     def spread(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of each key: the sum of its counts, and how many are 1, 2, and more."""
@@ -273,22 +286,22 @@ def train(texts: DataFrame) -> TrigramModel:
         for (kind, bucket), columns in _grouped(batches):
             if kind == "word":
                 keys, _, times = _summed(columns[0], columns[1])
-                _write(folder, f"word-{bucket}", {"keys": keys, "count": times})
+                _write(folder, f"word-{bucket}", {"keys": keys}, times)
                 yield _total("word", [int(times.sum()), len(keys)])
             elif kind == "triple":
                 contexts = _pair_keys(columns[0], columns[1])
                 keys, at, times = _summed(_triple_keys(contexts, columns[2], bits), columns[3])
-                write_hashed(f"triple-{bucket}", keys, count=times)
+                write_hashed(f"triple-{bucket}", keys, times)
                 yield _total("triples", _histogram(times))
                 keys, *figures = spread(contexts[at], times)
-                write_hashed(f"context-{bucket}", keys, **dict(zip(("total", "once", "twice", "more"), figures)))
+                write_hashed(f"context-{bucket}", keys, *figures)
                 before, words = columns[1][at], columns[2][at]
                 # nothing comes before the start of a text, so pairs there keep their own counts
                 keys, at, preceded = _summed(_pair_keys(before, words), np.where(before == BEGIN >> _SHORT, times, np.uint64(1)))
                 yield _parts("pair", keys, [before[at], words[at], preceded], bits)
             elif kind == "pair":
                 keys, at, times = _summed(_pair_keys(columns[0], columns[1]), columns[2])
-                write_hashed(f"pair-{bucket}", keys, count=times)
+                write_hashed(f"pair-{bucket}", keys, times)
                 yield _total("pairs", _histogram(times))
                 before, *figures = spread(columns[0][at], times)
                 none = np.zeros(len(before), np.uint64)
@@ -298,7 +311,7 @@ def train(texts: DataFrame) -> TrigramModel:
                 yield _parts("stat", words, [words, preceded, none, none, none, none], bits, 40)
             else:
                 keys, _, *sums = _summed(columns[0], *columns[1:])
-                _write(folder, f"stat-{bucket}", dict(zip(("keys", "preceded", "total", "once", "twice", "more"), (keys, *sums))))
+                _write(folder, f"stat-{bucket}", {"keys": keys}, *sums)
                 yield _total("ending", _histogram(sums[0][sums[0] > 0]))
 
     def merged(parts: DataFrame) -> DataFrame:
@@ -306,16 +319,22 @@ def train(texts: DataFrame) -> TrigramModel:
         return stored(on_workers(dealt, merge, PART), "model-parts")
 
     sums = {"word": np.zeros(2, np.int64), **{kind: np.zeros(5, np.int64) for kind in ("triples", "pairs", "ending")}}
-    parts = on_workers(texts.select("text"), count, PART)
-    for lower in ("pair", "stat", None):
-        done = merged(parts)
-        if lower != "pair":
-            dropped(source)
-        figures = done.where(~F.col("kind").eqNullSafe(lower)).select("kind", F.posexplode(F.split(F.col("data").cast("string"), ",")))
+    made: list[DataFrame] = []
+    for level, lower in (("triple", "pair"), ("pair", "stat"), ("stat", None)):
+        if made:
+            mine = F.col("bucket").bitwiseAND(shares - 1)
+            source = reduce(DataFrame.union, made).where(F.col("kind") == level)
+            parts = [source.where(mine == share) for share in range(shares)]
+        else:
+            parts = [on_workers(texts.select("text"), partial(count, share), PART) for share in range(shares)]
+        done = [merged(part) for part in parts]
+        for table in made:
+            dropped(table)
+        made = done
+        totals = reduce(DataFrame.union, made).where(~F.col("kind").eqNullSafe(lower))
+        figures = totals.select("kind", F.posexplode(F.split(F.col("data").cast("string"), ",")))
         for kind, place, value in figures.groupBy("kind", "pos").agg(F.sum(F.col("col").cast("long"))).collect():
             sums[kind][place] = value
-        source, parts = done, done.where(F.col("kind") == lower)
-    dropped(source)
     return TrigramModel(folder, bits, *sums["word"].tolist(), *(sums[kind].tolist() for kind in ("triples", "pairs", "ending")))
 
 
