@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import hashed_sample, on_workers, stored
+from isobar.llm.jobs import KEY, hashed_sample, keyed, on_workers, stored
 from isobar.llm.words import blocks, grams
 
 FIGURES = ("words", "word_length", "capitals", "digits", "symbols", "stops", "exclamations", "wide", "spaces",
@@ -28,7 +28,7 @@ for _i, _chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$
 
 
 def figures(docs: DataFrame) -> DataFrame:
-    """doc_id and the figures (array in the order of FIGURES) of every row; null and empty texts have zeros."""
+    """doc_id, _text_key and the figures (array in the order of FIGURES) of every row; null and empty texts have zeros."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -53,12 +53,11 @@ def figures(docs: DataFrame) -> DataFrame:
                     np.bincount(words, lengths <= 3, count) / per_word, np.bincount(words, lengths >= 15, count) / per_word))
                 values = pa.array(table.astype(np.float32).ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[block.first:block.first + count],
+                    [*(batch.column(c)[block.first:block.first + count] for c in ("doc_id", KEY)),
                      pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * len(FIGURES)), values)],
-                    ["doc_id", "figures"])
+                    ["doc_id", KEY, "figures"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return on_workers(rows, describe, "doc_id long, figures array<float>")
+    return on_workers(keyed(docs), describe, f"doc_id long, {KEY} long, figures array<float>")
 
 
 def _best_cut(g: np.ndarray, h: np.ndarray) -> tuple[float, int]:
@@ -142,8 +141,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     """Score every row of ``docs`` (doc_id, text) by what ``labels`` (doc_id, quality 0 or 1) marks as good.
 
     Learns from at most ``sample_rows`` labelled documents, chosen by a hash of doc_id; null labels are left
-    out, and of an id with several labels the lowest counts. Returns doc_id, score (0 to 1) and predicted
-    (1 from ``threshold`` on). Repeated rows get equal scores; null texts count as empty; other columns are ignored.
+    out, and of an id with several labels the lowest counts. Returns doc_id, score (0 to 1), predicted
+    (1 from ``threshold`` on) and _text_key. Repeated rows get equal scores; null texts count as empty; other columns are ignored.
     """
     found = stored(figures(docs), "text-figures")
     marks = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("quality"))
@@ -157,7 +156,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         for batch in batches:
             values = batch.column("figures").flatten().to_numpy().reshape(-1, len(FIGURES))
             result = model.value.score(values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(result), pa.array((result >= threshold).astype(np.int32))],
-                                             ["doc_id", "score", "predicted"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(result), pa.array((result >= threshold).astype(np.int32)),
+                                              batch.column(KEY)], ["doc_id", "score", "predicted", KEY])
 
-    return on_workers(found, score, "doc_id long, score double, predicted int")
+    return on_workers(found, score, f"doc_id long, score double, predicted int, {KEY} long")

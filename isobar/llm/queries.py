@@ -55,7 +55,8 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality score; a quarter of the labels is held out from training."""
     labels = _table(spark, base_dir, "labels").where(~_fold(4, 2))
-    return quality_model.quality_scores(_table(spark, base_dir, "documents"), labels).withColumn("held_out", _fold(4, 2))
+    scores = quality_model.quality_scores(_table(spark, base_dir, "documents"), labels)
+    return scores.select("doc_id", "score", "predicted", _fold(4, 2).alias("held_out"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
