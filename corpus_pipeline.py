@@ -19,10 +19,9 @@ def _only(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects. Rows without an id cannot be told apart and stay."""
+    """Drop texts that the quality model rejects; of repeated ids each text is judged on its own."""
     scores = quality_model.quality_scores(docs, spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet"), threshold=0.5)
-    rejected = scores.where("predicted = 0 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return _only(docs, scores.where("predicted = 0"), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,18 +37,24 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document holds."""
+    """Cut passages of 50 words or more that an earlier document holds.
+
+    Rows without an id, null and empty texts stay as they are; a text left without words goes.
+    """
     return suffix_dedup.without_passages(docs, suffix_dedup.repeated_passages(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold ten or more consecutive words of a benchmark item, or a whole shorter item."""
+    """Drop documents that hold ten or more consecutive words of a benchmark item, or a whole shorter item.
+
+    Repeated rows and rows without an id are judged like others; null and empty texts stay.
+    """
     items = spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
     return _only(docs, decontaminate.benchmark_hits(docs, items).where("n_hit > 0"), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place every document in token sequences of at most 2048."""
+    """Place every document, repeated and empty ones too, in token sequences of at most 2048."""
     return packing.packed(docs)
 
 
