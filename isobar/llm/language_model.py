@@ -30,7 +30,7 @@ from isobar.llm.words import blocks, mix
 #: Hashes that stand for the start and the end of a text.
 BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 #: Tokens that a task counts before it hands them on, and pairs aimed at in a bucket.
-CHUNK_TOKENS, BUCKET_PAIRS = 3_000_000, 1_500_000
+CHUNK_TOKENS, BUCKET_PAIRS = 2_000_000, 1_500_000
 #: Counts are gathered for one share of the buckets after the other (a power of two), so the disk holds a share at a time.
 SHARES = 4
 #: Files that a task keeps mapped at a time.
@@ -249,27 +249,37 @@ def train(texts: DataFrame) -> TrigramModel:
     shares = min(SHARES, 1 << bits)
 
     def count(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        seen: list[np.ndarray] = []
+        held: list[list[np.ndarray]] = []
 
-        def counted() -> Iterator[pa.RecordBatch]:
+        def counted_words() -> pa.RecordBatch:
+            words = np.concatenate(seen)
+            seen.clear()
+            kinds, _, times = _summed(words, np.ones(len(words), np.int64))
+            return _parts("word", kinds, [kinds, times], bits)
+
+        def counted() -> pa.RecordBatch:
             words, before, earlier = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            if share == 0:
-                kinds, _, times = _summed(words, np.ones(len(words), np.int64))
-                yield _parts("word", kinds, [kinds, times], bits)
-            words, before, earlier = words >> _SHORT, before >> _SHORT, earlier >> _SHORT
-            if shares > 1:
-                own = _pair_keys(earlier, before) >> np.uint64(64 - bits) & np.uint64(shares - 1) == share
-                words, before, earlier = words[own], before[own], earlier[own]
             keys, at, times = _summed(_triple_keys(_pair_keys(earlier, before), words, bits), np.ones(len(words), np.int64))
-            yield _parts("triple", keys, [earlier[at], before[at], words[at], times], bits)
+            return _parts("triple", keys, [earlier[at], before[at], words[at], times], bits)
 
         for _, _, words, before, bounds in _tokens(batches):
-            held.append((words, before, _earlier(before, bounds)))
-            if sum(len(w) for w, *_ in held) >= CHUNK_TOKENS:
-                yield from counted()
+            if share == 0:
+                seen.append(words)
+                if sum(map(len, seen)) >= CHUNK_TOKENS:
+                    yield counted_words()
+            run = [x >> _SHORT for x in (words, before, _earlier(before, bounds))]
+            if shares > 1:
+                own = _pair_keys(run[2], run[1]) >> np.uint64(64 - bits) & np.uint64(shares - 1) == share
+                run = [x[own] for x in run]
+            held.append(run)
+            if sum(len(r[0]) for r in held) >= CHUNK_TOKENS:
+                yield counted()
+        if seen:
+            yield counted_words()
         if held:
-            yield from counted()
+            yield counted()
 
     def write_hashed(name: str, keys: np.ndarray, *values: np.ndarray) -> None:
         rest = keys << np.uint64(bits)
