@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.jobs import KEY, keyed, on_workers, stored
+from isobar.llm.jobs import KEY, dropped, keyed, on_workers, stored
 from isobar.llm.words import Block, blocks, grams, mix
 from isobar.operators.graph import connected_components
 
@@ -60,15 +60,16 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
                     seen, held = [], 0
         if seen:
             table += np.bincount(np.concatenate(seen), minlength=len(table)).astype(np.int32)
-        yield from _slices(np.split(table, SLICES))
+        yield from _slices([pa.compress(part, "zstd", asbytes=True) for part in np.split(table, SLICES)])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+                own = pa.decompress(counts.as_buffer(), (1 << TABLE_BITS) // SLICES * 4, "zstd")
+                parts[part] = parts.get(part, 0) + np.frombuffer(own, np.int32).astype(np.int64)
         for part, counts in parts.items():
-            yield from _slices([counts], part)
+            yield from _slices([counts.tobytes()], part)
 
     schema = "part int, counts binary"
     summed = on_workers(on_workers(texts.select("text"), count, schema).repartition(SLICES, "part"), add, schema)
@@ -80,9 +81,9 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     return np.ceil(np.log2(excess + 1)).astype(np.uint8)
 
 
-def _slices(arrays: list[np.ndarray], first: int = 0) -> Iterator[pa.RecordBatch]:
+def _slices(arrays: list[bytes], first: int = 0) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(range(first, first + len(arrays)), pa.int32()),
-                                      pa.array([a.tobytes() for a in arrays], pa.binary())], ["part", "counts"])
+                                      pa.array(arrays, pa.binary())], ["part", "counts"])
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -203,6 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .withColumn("part", F.coalesce("part", "set_id"))
              .withColumn("hub_part", F.coalesce("hub_part", "hub_id")))
     parts = stored(parts, "shingle-parts")
+    dropped(shared)
     # of two sets in different parts at least one is outside the hub's part
     outside = parts.where("part != hub_part").alias("x")
     rest = (outside.join(parts.alias("y"), F.expr(
