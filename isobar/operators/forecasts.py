@@ -52,6 +52,25 @@ def forecast_errors_by_lead(issued: DataFrame, obs: DataFrame) -> DataFrame:
                  F.avg("temperature").alias("mean_forecast"), F.avg("observed").alias("mean_observed")))
 
 
+def corrected_forecasts(issued: DataFrame, obs: DataFrame, cutoff: str = "2026-05-12 00:00:00", prior: float = 5.0) -> DataFrame:
+    """Forecasts issued from ``cutoff`` on, less the mean error that earlier forecasts had at their hour of the day.
+
+    Errors are learned only from forecasts and observations for times before the cut-off (local times as written).
+    ``prior`` counts as so many errors of zero, so hours with few errors change little. ``observed`` is what was measured
+    at the forecast time, null if nothing was. The table of errors has one row for each hour of the day.
+    """
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    seen = with_temperature(obs).select("location_id", F.col("obs_time").alias("time"), F.col("temperature").alias("observed"))
+    rows = issued.join(seen, ["location_id", "time"], "left").withColumn("hour", F.hour("time"))
+    error = F.col("temperature") - F.col("observed")
+    learned = (rows.where((F.col("time") < start) & (F.abs(error) < float("inf"))).groupBy("hour")
+               .agg((F.sum(error) / (F.count("*") + prior)).alias("usual_error")))
+    corrected = F.col("temperature") - F.coalesce("usual_error", F.lit(0.0))
+    return (rows.where(F.col("issue_time") >= start).join(F.broadcast(learned), "hour", "left")
+            .select("response_id", "position", "location_id", "issue_time", F.col("time").alias("forecast_time"),
+                    F.col("temperature").alias("forecast"), corrected.alias("corrected"), "observed"))
+
+
 def missed_hours(hourly: DataFrame, measured: DataFrame) -> DataFrame:
     """A temperature for every hour between a place's first and last measured one that only API responses have.
 

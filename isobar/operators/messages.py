@@ -45,18 +45,18 @@ def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return flatten_payload(parse_messages(decode_value(messages, keep), keep), keep)
 
 
-def keyed_observations(messages: DataFrame) -> DataFrame:
-    """Every message as a typed observation with its place (from the key) and topic position."""
+def keyed_observations(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message as a typed observation with its place (from the key) and topic position, after ``keep``."""
     base = messages.select(
-        "partition", "offset",
+        *keep, "partition", "offset",
         location_id_from_key(F.col("key")).alias("location_id"),
         F.col("timestamp").alias("message_ts"),
         utf8_text(F.col("value")).alias("_text"))
-    parsed = parse_record_frame(base, F.col("_text"), ["partition", "offset", "location_id", "message_ts"])
+    parsed = parse_record_frame(base, F.col("_text"), [*keep, "partition", "offset", "location_id", "message_ts"])
     return parsed.withColumn("obs_time", obs_time_from_raw(F.col("raw_time")))
 
 
-def _first_ingest_order() -> Column:
+def first_ingest_order() -> Column:
     """Order of polls of one observation: earliest ingest first, null ingest last, then position."""
     return F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("partition"), F.col("offset"))
 
@@ -70,7 +70,7 @@ def dedup_observations(keyed: DataFrame) -> DataFrame:
     rows = keyed.where(F.col("location_id").isNotNull() & F.col("obs_time").isNotNull())
     values = F.struct("temperature", "weathercode", "is_day", "timestamp", "partition", "offset")
     return (rows.groupBy("location_id", "obs_time")
-            .agg(F.min_by(values, _first_ingest_order()).alias("r"), F.count(F.lit(1)).alias("polls"))
+            .agg(F.min_by(values, first_ingest_order()).alias("r"), F.count(F.lit(1)).alias("polls"))
             .select("location_id", "obs_time", "r.temperature", "r.weathercode", "r.is_day",
                     "r.timestamp", "r.partition", "r.offset", "polls"))
 
@@ -183,6 +183,15 @@ def duplicate_publishes(messages: DataFrame) -> DataFrame:
                     F.col("first.offset").alias("first_offset")))
 
 
+def create_times_before(messages: DataFrame, block_size: int) -> DataFrame:
+    """Per topic partition and block of offsets, the greatest create time of all earlier blocks (``before_block``)."""
+    blocks = (messages.groupBy("topic", "partition", F.floor(F.col("offset") / F.lit(block_size)).alias("block"))
+              .agg(F.max("timestamp").alias("block_max")))
+    earlier = (Window.partitionBy("topic", "partition").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return blocks.select("topic", "partition", "block", F.max("block_max").over(earlier).alias("before_block"))
+
+
 def late_messages(messages: DataFrame, min_lateness_s: float = 3600.0,
                   block_size: int = 1 << 20) -> DataFrame:
     """Messages created well before records that reached their partition earlier.
@@ -195,15 +204,10 @@ def late_messages(messages: DataFrame, min_lateness_s: float = 3600.0,
     """
     m = messages.select("topic", "partition", "offset", "timestamp",
                         F.floor(F.col("offset") / F.lit(block_size)).alias("block"))
-    block_max = m.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_max"))
-    carry_w = (Window.partitionBy("topic", "partition").orderBy("block")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = block_max.select("topic", "partition", "block",
-                               F.max("block_max").over(carry_w).alias("before_block"))
     in_block_w = (Window.partitionBy("topic", "partition", "block").orderBy("offset")
                   .rowsBetween(Window.unboundedPreceding, -1))
     with_prior = (m.withColumn("in_block", F.max("timestamp").over(in_block_w))
-                  .join(carried, ["topic", "partition", "block"], "left")
+                  .join(create_times_before(messages, block_size), ["topic", "partition", "block"], "left")
                   .withColumn("prior_max", F.greatest("in_block", "before_block")))
     lateness = epoch_seconds(F.col("prior_max")) - epoch_seconds(F.col("timestamp"))
     return (with_prior.select("partition", "offset", "timestamp", lateness.alias("lateness_s"))

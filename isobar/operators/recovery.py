@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.functions.fields import utc_date
 from isobar.operators.archive import archive_read_committed
 from isobar.operators.messages import KEYED_OBSERVATIONS_CTE, keyed_observations, parse_observations
-from isobar.operators.responses import ACCEPTED_OBSERVATIONS_CTE, ingest_observations
+from isobar.operators.responses import ACCEPTED_OBSERVATIONS_CTE, classify, ingest_observations, project_observation
 from isobar.schemas import RECORD_FIELDS
 
 #: Messages and stretches meet in blocks of so many offsets.
@@ -102,6 +103,31 @@ def lost_observations(responses: DataFrame, messages: DataFrame) -> DataFrame:
             .select("location_id", "raw_time", "r.response_id", "r.timestamp", "r.temperature", "r.weathercode", "r.is_day", "r.value"))
 
 
+def delivery_losses_daily(responses: DataFrame, messages: DataFrame, stream_commits: DataFrame,
+                          archive_files: DataFrame) -> DataFrame:
+    """Per day of the first poll, how many accepted observations reached the topic, a committed batch and the archive.
+
+    An observation is a place with a local time text and counts once, however often it was polled, published or read.
+    Observations without a poll slot have no day and are left out.
+    """
+    accepted = project_observation(classify(responses).where("outcome = 'ok'"), keep=("location_id", "scheduled_at"))
+    observed = (accepted.where("raw_time is not null").groupBy("location_id", "raw_time")
+                .agg(F.min("scheduled_at").alias("first_slot")).where("first_slot is not null"))
+    filed = archive_files.where("batch_id is not null").select("batch_id").distinct().withColumn("filed", F.lit(1))
+    ranges = committed_batches(stream_commits).join(filed, "batch_id", "left")
+    spans = stretches(ranges, F.count("filed").alias("filed"))
+    block = F.explode(F.expr(f"sequence(start_offset div {BLOCK}, (end_offset - 1) div {BLOCK})"))
+    sent = (keyed_observations(messages, keep=("topic",)).where("location_id is not null and raw_time is not null")
+            .select(*PLACE, "offset", "location_id", "raw_time", F.expr(f"offset div {BLOCK}").alias("block")))
+    read = sent.alias("m").join(spans.withColumn("block", block).alias("s"), F.expr(
+        "m.topic = s.topic and m.partition = s.partition and m.block = s.block and offset >= start_offset and offset < end_offset"), "left")
+    step = F.when(F.col("filed").isNull(), 1).when(F.col("filed") == 0, 2).otherwise(3)
+    reached = read.groupBy("location_id", "raw_time").agg(F.max(step).alias("step"))
+    return (observed.join(reached, ["location_id", "raw_time"], "left").groupBy(utc_date(F.col("first_slot")).alias("day"))
+            .agg(F.count("*").alias("accepted"), *[F.count(F.when(F.col("step") >= n, 1)).alias(name)
+                                                   for n, name in enumerate(("published", "committed", "archived"), 1)]))
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB)
 
@@ -129,3 +155,16 @@ REPUBLISH_LOST_OBSERVATIONS_SQL = "WITH " + KEYED_OBSERVATIONS_CTE + ", " + ACCE
 )
 SELECT location_id, raw_time, response_id, "timestamp", temperature, weathercode, is_day FROM ranked r
 WHERE rk = 1 AND NOT EXISTS (SELECT 1 FROM keyed k WHERE k.location_id = r.location_id AND k.raw_time = r.raw_time)"""
+
+
+DELIVERY_LOSSES_DAILY_SQL = "WITH " + _BATCHES_CTE + ", " + ACCEPTED_OBSERVATIONS_CTE + r""", observed AS (
+  SELECT a.location_id, a.raw_time, MIN(c.scheduled_at) AS first_slot
+  FROM accepted a JOIN classified c USING (response_id) WHERE a.raw_time IS NOT NULL GROUP BY 1, 2
+), reached AS (
+  SELECT k.location_id, k.raw_time, MAX(CASE WHEN r.batch_id IS NULL THEN 1 WHEN r.saved THEN 3 ELSE 2 END) AS step
+  FROM keyed k LEFT JOIN ranges r ON r.partition = k.partition AND k."offset" >= r.start_offset AND k."offset" < r.end_offset
+  GROUP BY 1, 2
+)
+SELECT CAST(timezone('UTC', first_slot) AS DATE) AS day, COUNT(*) AS accepted, COUNT(step) AS published,
+  COUNT(*) FILTER (WHERE step >= 2) AS committed, COUNT(*) FILTER (WHERE step = 3) AS archived
+FROM observed LEFT JOIN reached USING (location_id, raw_time) WHERE first_slot IS NOT NULL GROUP BY 1"""

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar.operators import archive as A
+from isobar.operators import clocks as CL
 from isobar.operators import forecasts as FC
 from isobar.operators import locations as L
 from isobar.operators import messages as M
@@ -21,8 +22,10 @@ from isobar.operators import observations as O
 from isobar.operators import repairs as RP
 from isobar.operators import reports as RE
 from isobar.operators import responses as R
+from isobar.operators import restatements as RS
 from isobar.operators import series as S
 from isobar.operators import recovery as RC
+from isobar.operators import wind as W
 from isobar.plans import recovery as PR
 from isobar.plans import tables as T
 from isobar.session import scratch_path
@@ -560,3 +563,25 @@ def forecast_errors_by_lead(spark, base_dir):
 
 def backfill_missed_hours(spark, base_dir):
     return FC.missed_hours(FC.hourly_values(_t(spark, base_dir, "responses")), _stored(_hourly(spark, base_dir)))
+
+
+def correct_forecasts(spark, base_dir):
+    """Forecasts of the last weeks, corrected by the errors that earlier ones had."""
+    issued = _stored(FC.forecasts(FC.hourly_values(_t(spark, base_dir, "responses"))))
+    return FC.corrected_forecasts(issued, _stored(_dedup(spark, base_dir)))
+
+
+def restated_daily_temperatures(spark, base_dir):
+    return RS.restated_daily_temperatures(RS.arrivals(_t(spark, base_dir, "messages")))
+
+
+def observations_in_utc(spark, base_dir):
+    return CL.observations_in_utc(_dedup(spark, base_dir), _t(spark, base_dir, "locations"), _t(spark, base_dir, "responses"))
+
+
+def delivery_losses_daily(spark, base_dir):
+    return RC.delivery_losses_daily(*(_t(spark, base_dir, n) for n in ("responses", "messages", "stream_commits", "archive_files")))
+
+
+def wind_rose(spark, base_dir):
+    return W.wind_rose(W.wind_readings(_t(spark, base_dir, "responses")))

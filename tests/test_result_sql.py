@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from isobar.operators import archive as archive_ops
+from isobar.operators import clocks as clock_ops
 from isobar.operators import locations as location_ops
 from isobar.operators import messages as message_ops
 from isobar.operators import observations as observation_ops
@@ -12,7 +13,9 @@ from isobar.operators import recovery as recovery_ops
 from isobar.operators import repairs as repair_ops
 from isobar.operators import reports as report_ops
 from isobar.operators import responses as response_ops
+from isobar.operators import restatements as restatement_ops
 from isobar.operators import series as series_ops
+from isobar.operators import wind as wind_ops
 from isobar.plans import queries as q
 from isobar.plans import tables as table_plans
 from isobar.sources.tables import TABLES
@@ -91,6 +94,10 @@ CASES = [
     (q.hourly_weathercode_shares, report_ops.HOURLY_WEATHERCODE_SHARES_SQL),
     (q.forecast_errors_by_lead, forecast_ops.FORECAST_ERRORS_BY_LEAD_SQL),
     (q.backfill_missed_hours, forecast_ops.BACKFILL_MISSED_HOURS_SQL),
+    (q.restated_daily_temperatures, restatement_ops.RESTATED_DAILY_TEMPERATURES_SQL),
+    (q.observations_in_utc, clock_ops.OBSERVATIONS_IN_UTC_SQL),
+    (q.delivery_losses_daily, recovery_ops.DELIVERY_LOSSES_DAILY_SQL),
+    (q.wind_rose, wind_ops.WIND_ROSE_SQL),
 ]
 
 
