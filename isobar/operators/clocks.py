@@ -14,12 +14,15 @@ from isobar.operators.messages import DEDUP_OBSERVATIONS_CTE
 from isobar.operators.responses import CLASSIFIED_ATTEMPTS_CTE, classify
 
 DAY = 86_400
+#: Listed by Python among the zones, but without a clock of their own; ROC is an old name that Java does not know.
+NO_CLOCK = {"Factory", "localtime"}
+RENAMED = {"ROC": "Asia/Taipei"}
 
 
 def listed_zones(locations: DataFrame) -> DataFrame:
     """location_id and zone of the places listed with an exact IANA zone name (the first by name if several)."""
-    named = locations.where(F.col("timezone").isin(*sorted(available_timezones())))
-    return named.groupBy("location_id").agg(F.min("timezone").alias("zone"))
+    named = locations.where(F.col("timezone").isin(*sorted(available_timezones() - NO_CLOCK)))
+    return named.groupBy("location_id").agg(F.min("timezone").alias("zone")).replace(RENAMED, subset="zone")
 
 
 def echoed_offsets(responses: DataFrame) -> DataFrame:
