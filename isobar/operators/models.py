@@ -7,6 +7,8 @@ handful of numbers, never data) reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,23 +72,33 @@ def temperature_nowcast(hourly: DataFrame, split: str = NOWCAST_SPLIT, validatio
             .select("location_id", "hour", "prediction", F.col("mean_temp").alias("actual")))
 
 
-def reading_anomaly_scores(obs: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
-    """Score each observation against its place's normal readings at that local hour of day.
+def reading_anomaly_scores(obs: DataFrame, new_days: int = 14, threshold: float = 3.5, prior: float = 10.0,
+                           accuracy: int = 10_000) -> DataFrame:
+    """Score the observations of the last ``new_days`` dates against what was normal at that place and hour before.
 
-    The model per (place, hour of day) is the median temperature and the median
+    The model per (place, local hour of day) is the median temperature and the median
     absolute deviation (robust to the outliers it looks for), both from
-    ``percentile_approx`` sketches. score = |t - median| / (1.4826 * MAD); a score
-    above ``threshold`` flags an anomaly.
+    ``percentile_approx`` sketches over all earlier dates. A few readings say little about their
+    spread (1.4826 * MAD), so it is drawn towards the mean one, which counts as ``prior`` readings,
+    and widened by the median's own error. score = |t - median| / spread; a score above
+    ``threshold`` flags an anomaly. Where nothing was measured before, score and
+    anomaly are null and n is 0. ``obs`` is read several times, so it should be a stored table.
     """
     rows = with_temperature(obs).select("location_id", "obs_time", "temperature", F.hour("obs_time").alias("hod"))
-    med = rows.groupBy("location_id", "hod").agg(
-        F.percentile_approx("temperature", 0.5, accuracy).alias("expected"), F.count(F.lit(1)).alias("n"))
-    dev = rows.join(med, ["location_id", "hod"]).withColumn("absdev", F.abs(F.col("temperature") - F.col("expected")))
-    mad = dev.groupBy("location_id", "hod").agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
-    scale = F.greatest(F.col("mad") * 1.4826, F.lit(0.1))
-    return (dev.join(mad, ["location_id", "hod"])
-            .select("location_id", "obs_time", "temperature", "expected", (F.col("mad") * 1.4826).alias("spread"),
-                    (F.abs(F.col("temperature") - F.col("expected")) / scale).alias("score"), "n")
+    last = rows.agg(F.max(F.to_date("obs_time"))).first()[0]
+    is_new = F.to_date("obs_time") > F.date_sub(F.lit(last).cast("date"), new_days)
+    known, keys = rows.where(~is_new), ["location_id", "hod"]
+    med = known.groupBy(*keys).agg(F.percentile_approx("temperature", 0.5, accuracy).alias("expected"), F.count("*").alias("n"))
+    mad = (known.join(med, keys).groupBy(*keys)
+           .agg(F.percentile_approx(F.abs(F.col("temperature") - F.col("expected")), 0.5, accuracy).alias("mad")))
+    normal = med.join(mad, keys)
+    usual = normal.agg(F.sum(F.col("mad") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+    drawn = (F.col("mad") * F.col("n") + usual * prior) / (F.col("n") + prior)
+    spread = 1.4826 * drawn * F.sqrt(1 + math.pi / 2 / F.col("n"))
+    score = F.abs(F.col("temperature") - F.col("expected")) / F.greatest(spread, F.lit(0.1))
+    return (rows.where(is_new).join(normal, keys, "left")
+            .select("location_id", "obs_time", "temperature", "expected", spread.alias("spread"),
+                    F.when(F.col("expected").isNotNull(), score).alias("score"), F.coalesce("n", F.lit(0)).alias("n"))
             .withColumn("anomaly", F.col("score") > threshold))
 
 

@@ -419,7 +419,7 @@ def temperature_nowcast(spark, base_dir):
 
 
 def reading_anomaly_model(spark, base_dir):
-    return ML.reading_anomaly_scores(_dedup(spark, base_dir))
+    return ML.reading_anomaly_scores(_stored(_dedup(spark, base_dir)))
 
 
 def location_profile_clusters(spark, base_dir):

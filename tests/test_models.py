@@ -91,6 +91,18 @@ def test_anomaly_scores_flag_injected_outlier(spark):
     assert scored[35.0] is True and scored[10.0] is False
 
 
+def test_new_readings_do_not_shape_their_own_norm(spark):
+    from datetime import datetime, timedelta
+    base = datetime(2026, 3, 1, 5)
+    # 10 degrees for six days, then a fault that lasts longer than all good days; place 2 is new
+    rows = [(1, base + timedelta(days=d), 10.0 if d < 6 else 30.0) for d in range(20)] + [(2, base + timedelta(days=19), 5.0)]
+    obs = spark.createDataFrame(rows, "location_id bigint, obs_time timestamp_ntz, temperature double")
+    scored = ML.reading_anomaly_scores(obs).collect()
+    assert sorted((r.location_id, r.expected, r.n, r.anomaly) for r in scored if r.location_id == 1) == [(1, 10.0, 6, True)] * 14
+    assert [(r.score, r.n, r.anomaly) for r in scored if r.location_id == 2] == [(None, 0, None)]
+    assert ML.reading_anomaly_scores(obs.where("false")).count() == 0
+
+
 def test_profile_clusters_cover_places(spark, sf001):
     obs = _dedup(spark, sf001)
     got = ML.location_profile_clusters(ML.location_profiles(obs), k=4).collect()
