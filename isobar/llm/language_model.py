@@ -8,7 +8,8 @@ must see as a mounted folder. For scoring, each worker maps the files and looks
 hashes of its texts in sorted order; the model is never loaded or sent as a whole.
 
 Runs, pairs and the statistics of single words use 40 bits of each word's hash; exact word
-counts use 64. A run or pair is looked up by bucket and 40 bits more.
+counts use 64. A run or pair is looked up by bucket and 40 bits more: 16 name its cell in the
+bucket, so only 24 are stored.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.jobs import dropped, on_workers, scratch_folder, stored
-from isobar.llm.words import blocks, mix
+from isobar.llm.words import BLOCK_BYTES, blocks, mix
 
 #: Hashes that stand for the start and the end of a text.
 BEGIN, END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
@@ -35,16 +36,20 @@ CHUNK_TOKENS, BUCKET_PAIRS = 2_000_000, 1_500_000
 SHARES = 4
 #: Files that a task keeps mapped at a time.
 OPEN_MAPS = 16_384
+#: Bytes of text scored at once. Each block visits most buckets, so larger ones make fewer visits.
+SCORED_BYTES = 2 * BLOCK_BYTES
+#: Texts, and characters of each, that short codes for frequent words are chosen from.
+CODE_TEXTS, CODE_CHARS = 4_000, 2_000
 PART = "kind string, bucket int, data binary"
 #: Tables whose keys are hashes of several words.
 HASHED = ("triple", "context", "pair")
 _SHORT = np.uint64(24)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray, np.ndarray]]:
+def _tokens(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray, np.ndarray]]:
     """(batch, first row, tokens, the token before each, bounds of the texts); every text ends with END."""
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), block_bytes=block_bytes):
             words = np.insert(block.hashes, block.offsets[1:], END)
             bounds = block.offsets + np.arange(len(block.offsets))
             before = np.concatenate(([BEGIN], words[:-1]))
@@ -69,11 +74,16 @@ def _triple_keys(contexts: np.ndarray, words: np.ndarray, bits: int) -> np.ndarr
     return contexts >> np.uint64(64 - bits) << np.uint64(64 - bits) | keys >> np.uint64(bits) if bits else keys
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.empty(0, np.int64)
+
+
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys, the place of one row of each, and the values summed by key."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
+    first = _changes(keys)
     return keys[first], order[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
 
@@ -83,24 +93,44 @@ def _planes(column: np.ndarray) -> bytes:
     return bytes([width]) + column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _packed(columns: list[np.ndarray]) -> bytes:
-    """Columns of equal length, compressed. Word hashes that repeat are numbered, the most frequent first."""
+def _frequent_words(texts: DataFrame, rows: int) -> np.ndarray:
+    """The words that get codes of two bytes, the most frequent first; place 0 stands for all others.
+
+    They are chosen from the beginnings of some texts. The choice changes the size of what tasks hand on, never a count.
+    """
+    begun = texts.select(F.substring("text", 1, CODE_CHARS).alias("text"))
+    some = begun.sample(min(1.0, CODE_TEXTS / max(rows, 1)), seed=1).limit(2 * CODE_TEXTS).toArrow().column("text")
+    seen = [block.hashes >> _SHORT for chunk in some.chunks for block in blocks(chunk)]
+    kinds, times = np.unique(np.concatenate([np.array([BEGIN >> _SHORT, END >> _SHORT]), *seen]), return_counts=True)
+    return np.concatenate((np.array([2 ** 64 - 1], np.uint64), kinds[np.argsort(-times)][:65_535]))
+
+
+def _codes(frequent: np.ndarray) -> np.ndarray:
+    """The place in ``frequent`` by 20 bits of the hash; of words that share them the most frequent has a code."""
+    codes = np.zeros(1 << 20, np.uint16)
+    codes[(frequent[:0:-1] >> np.uint64(20)).astype(np.int64)] = np.arange(len(frequent) - 1, 0, -1)
+    return codes
+
+
+def _packed(columns: list[np.ndarray], frequent: np.ndarray, codes: np.ndarray) -> bytes:
+    """Columns of equal length, compressed. In columns of hashes frequent words are written as their codes."""
     out = []
     for column in columns:
-        kinds, numbers = column[:0], column
-        if len(column) and int(column.max()) >> 24:
-            found, place, times = np.unique(column, return_inverse=True, return_counts=True)
-            if 2 * len(found) < len(column):
-                order = np.argsort(-times, kind="stable")
-                kinds, number = found[order], np.empty(len(found), np.int64)
-                number[order] = np.arange(len(found))
-                numbers = number[place]
-        out += [np.array([len(kinds)], np.uint32).tobytes(), _planes(kinds), _planes(numbers)]
+        hashed = len(column) > 0 and int(column.max()) >> 24 > 0
+        others = column
+        if hashed:
+            code = codes[(column >> np.uint64(20) & np.uint64((1 << 20) - 1)).astype(np.int64)]
+            code[frequent[code] != column] = 0
+            others = column[code == 0]
+            out += [b"\1", _planes(code)]
+        else:
+            out.append(b"\0")
+        out += [np.array([len(others)], np.uint32).tobytes(), _planes(others)]
     data = b"".join(out)
     return np.array([len(columns[0]), len(columns), len(data)], np.uint32).tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes) -> list[np.ndarray]:
+def _unpacked(data: bytes, frequent: np.ndarray) -> list[np.ndarray]:
     rows, count, size = np.frombuffer(data, np.uint32, 3).tolist()
     data, at = pa.decompress(data[12:], size, "zstd", asbytes=True), 0
 
@@ -114,22 +144,28 @@ def _unpacked(data: bytes) -> list[np.ndarray]:
 
     columns = []
     for _ in range(count):
-        kinds = int(np.frombuffer(data, np.uint32, 1, at)[0])
+        hashed = data[at]
+        at += 1
+        code = planes(rows).astype(np.int64) if hashed else None
+        others = int(np.frombuffer(data, np.uint32, 1, at)[0])
         at += 4
-        named, numbers = planes(kinds), planes(rows)
-        columns.append(named[numbers] if kinds else numbers)
+        column = planes(others)
+        if hashed:
+            named = frequent[code]
+            named[code == 0] = column
+            column = named
+        columns.append(column)
     return columns
 
 
-def _parts(kind: str, keys: np.ndarray, columns: list[np.ndarray], bits: int, key_bits: int = 64) -> pa.RecordBatch:
+def _parts(kind: str, keys: np.ndarray, columns: list[np.ndarray], bits: int, frequent: np.ndarray, key_bits: int = 64) -> pa.RecordBatch:
     """One row for each bucket that the sorted keys fall in."""
     buckets = (keys >> np.uint64(key_bits - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-    found, first = np.unique(buckets, return_index=True)
-    last = [*first[1:], len(keys)]
-    data = []
-    for a, b in zip(first, last):
-        order = np.argsort(columns[0][a:b], kind="stable")
-        data.append(_packed([c[a:b][order] for c in columns]))
+    first = _changes(buckets)
+    found, codes, data = buckets[first], _codes(frequent), []
+    for a, b in zip(first, [*first[1:], len(keys)]):
+        order = np.argsort(columns[0][a:b])
+        data.append(_packed([c[a:b][order] for c in columns], frequent, codes))
     return pa.RecordBatch.from_arrays([pa.array([kind] * len(found), pa.string()), pa.array(found.astype(np.int32)),
                                        pa.array(data, pa.binary())], ["kind", "bucket", "data"])
 
@@ -142,7 +178,9 @@ def _write(folder: str, name: str, keys: dict[str, np.ndarray], *values: np.ndar
     row = values[0].astype(np.uint64)
     for column in values[1:]:
         row = mix(row) + column.astype(np.uint64)
-    _, first, code = np.unique(row, return_index=True, return_inverse=True)
+    kinds, code = np.unique(row, return_inverse=True)
+    first = np.zeros(len(kinds), np.int64)
+    first[code] = np.arange(len(code))
     os.makedirs(folder, exist_ok=True)
     for part, array in {**keys, "code": code.astype(np.min_scalar_type(len(first))), "table": np.stack([v[first] for v in values])}.items():
         begun = f"{folder}/.{uuid.uuid4().hex}.npy"
@@ -155,6 +193,22 @@ def _histogram(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)] + [len(counts)]
 
 
+def _found(cells: np.ndarray, stored_keys: np.ndarray, checks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the upper 40 bits of ``keys`` lie in a bucket, and whether they do; all keys halve their cells together."""
+    cell = (keys >> np.uint64(48)).astype(np.int64)
+    wanted, check = (keys >> np.uint64(32)).astype(np.uint16), (keys >> np.uint64(24)).astype(np.uint8)
+    at, end = cells[cell].astype(np.int64), cells[cell + 1].astype(np.int64)
+    step = 1 << int((end - at).max()).bit_length() >> 1
+    while step:
+        ahead = at + step
+        last = np.minimum(ahead, end) - 1
+        less = (stored_keys[last] < wanted) | (stored_keys[last] == wanted) & (checks[last] < check)
+        at = np.where((ahead <= end) & less, ahead, at)
+        step >>= 1
+    place = np.minimum(at, len(stored_keys) - 1)
+    return place, (at < end) & (stored_keys[place] == wanted) & (checks[place] == check)
+
+
 @dataclass
 class TrigramModel:
     """Where the arrays lie, and the totals of the corpus. Made by ``train``."""
@@ -179,30 +233,24 @@ class TrigramModel:
             if len(cache) >= OPEN_MAPS:
                 cache.clear()
             path = f"{self.folder}/{name}.npy"
-            cache[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            cache[name] = np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
         return cache[name]
 
     def _look_up(self, cache: dict, kind: str, keys: np.ndarray, key_bits: int, fields: int) -> np.ndarray:
         """The values stored for sorted keys, a row for each field; 0 where a key is unknown."""
         out = np.zeros((fields, len(keys)), np.int64)
         buckets = (keys >> np.uint64(key_bits - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
-        found, first = np.unique(buckets, return_index=True)
-        for bucket, a, b in zip(found, first, [*first[1:], len(keys)]):
+        first = _changes(buckets)
+        for bucket, a, b in zip(buckets[first].tolist(), first.tolist(), [*first[1:].tolist(), len(keys)]):
             stored_keys = self._array(cache, f"{kind}-{bucket}.keys")
             if stored_keys is None or not len(stored_keys):
                 continue
-            wanted, hashed = keys[a:b], kind in HASHED
-            if hashed:
-                wanted = (wanted << np.uint64(self.bits) >> np.uint64(32)).astype(np.uint32)
-                check = (keys[a:b] << np.uint64(self.bits) >> np.uint64(24)).astype(np.uint8)
-            wanted = wanted.astype(stored_keys.dtype) if hashed else wanted
-            at = np.minimum(np.searchsorted(stored_keys, wanted), len(stored_keys) - 1)
-            same = stored_keys[at] == wanted
-            if hashed:
-                checks = self._array(cache, f"{kind}-{bucket}.check")
-                after = np.minimum(at + 1, len(stored_keys) - 1)
-                at = np.where(same & (checks[at] != check) & (stored_keys[after] == wanted), after, at)
-                same &= checks[at] == check
+            if kind in HASHED:
+                at, same = _found(*(self._array(cache, f"{kind}-{bucket}.{part}") for part in ("cells", "keys", "check")),
+                                  keys[a:b] << np.uint64(self.bits))
+            else:
+                at = np.minimum(np.searchsorted(stored_keys, keys[a:b]), len(stored_keys) - 1)
+                same = stored_keys[at] == keys[a:b]
             code, table = (self._array(cache, f"{kind}-{bucket}.{part}") for part in ("code", "table"))
             out[:, a + np.flatnonzero(same)] = table[:, code[at[same]]]
         return out
@@ -217,7 +265,7 @@ class TrigramModel:
 
     def score(self, cache: dict, words: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token: how often it was seen in training, and its log10 probability after ``earlier``, ``before``."""
-        kinds, place = np.unique(np.concatenate((words, before)), return_inverse=True)
+        kinds, place = np.unique(np.concatenate((words, [BEGIN])), return_inverse=True)
         seen, = self._look_up(cache, "word", kinds, 64, 1)
         preceded, total, once, twice, more = self._look_up(
             cache, "stat", kinds >> _SHORT, 40, 5)
@@ -227,7 +275,8 @@ class TrigramModel:
         lower = np.maximum(preceded - lost[np.minimum(preceded, 3)], 0) / spread + max(free, 1e-12) / (self.words + 1)
         keys, pair_place = np.unique(_pair_keys(before >> _SHORT, words >> _SHORT), return_inverse=True)
         count = self._look_up(cache, "pair", keys, 64, 1)[0][pair_place]
-        word, context = place[:len(words)], place[len(words):]
+        word = place[:-1]
+        context = np.where(before == BEGIN, place[-1], np.concatenate((place[-1:], word[:-1])))
         chance = self._interpolated(count, [x[context] for x in (total, once, twice, more)], self.discounts(self.pairs), lower[word])
         contexts = _pair_keys(earlier >> _SHORT, before >> _SHORT)
         keys, triple_place = np.unique(_triple_keys(contexts, words >> _SHORT, self.bits), return_inverse=True)
@@ -244,9 +293,10 @@ def train(texts: DataFrame) -> TrigramModel:
     folder = scratch_folder(spark, "language-model")
     if "://" in folder:
         raise ValueError(f"the language model needs a checkpoint folder that workers see as a mounted one, not {folder}")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("text")).first()
     bits = max(0, int(size / 6 / BUCKET_PAIRS)).bit_length()
     shares = min(SHARES, 1 << bits)
+    coded = spark.sparkContext.broadcast(_frequent_words(texts, rows))
 
     def count(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
@@ -256,13 +306,13 @@ def train(texts: DataFrame) -> TrigramModel:
             words = np.concatenate(seen)
             seen.clear()
             kinds, _, times = _summed(words, np.ones(len(words), np.int64))
-            return _parts("word", kinds, [kinds, times], bits)
+            return _parts("word", kinds, [kinds, times], bits, coded.value)
 
         def counted() -> pa.RecordBatch:
             words, before, earlier = (np.concatenate(c) for c in zip(*held))
             held.clear()
             keys, at, times = _summed(_triple_keys(_pair_keys(earlier, before), words, bits), np.ones(len(words), np.int64))
-            return _parts("triple", keys, [earlier[at], before[at], words[at], times], bits)
+            return _parts("triple", keys, [earlier[at], before[at], words[at], times], bits, coded.value)
 
         for _, _, words, before, bounds in _tokens(batches):
             if share == 0:
@@ -283,7 +333,8 @@ def train(texts: DataFrame) -> TrigramModel:
 
     def write_hashed(name: str, keys: np.ndarray, *values: np.ndarray) -> None:
         rest = keys << np.uint64(bits)
-        _write(folder, name, {"keys": (rest >> np.uint64(32)).astype(np.uint32), "check": (rest >> np.uint64(24)).astype(np.uint8)}, *values)
+        cells = np.searchsorted(rest >> np.uint64(48), np.arange((1 << 16) + 1, dtype=np.uint64)).astype(np.uint32)
+        _write(folder, name, {"cells": cells, "keys": (rest >> np.uint64(32)).astype(np.uint16), "check": (rest >> np.uint64(24)).astype(np.uint8)}, *values)
 
     def spread(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of each key: the sum of its counts, and how many are 1, 2, and more."""
@@ -293,7 +344,7 @@ def train(texts: DataFrame) -> TrigramModel:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by kind and bucket; each bucket is merged, written, and reported."""
-        for (kind, bucket), columns in _grouped(batches):
+        for (kind, bucket), columns in _grouped(batches, coded.value):
             if kind == "word":
                 keys, _, times = _summed(columns[0], columns[1])
                 _write(folder, f"word-{bucket}", {"keys": keys}, times)
@@ -308,17 +359,17 @@ def train(texts: DataFrame) -> TrigramModel:
                 before, words = columns[1][at], columns[2][at]
                 # nothing comes before the start of a text, so pairs there keep their own counts
                 keys, at, preceded = _summed(_pair_keys(before, words), np.where(before == BEGIN >> _SHORT, times, np.uint64(1)))
-                yield _parts("pair", keys, [before[at], words[at], preceded], bits)
+                yield _parts("pair", keys, [before[at], words[at], preceded], bits, coded.value)
             elif kind == "pair":
                 keys, at, times = _summed(_pair_keys(columns[0], columns[1]), columns[2])
                 write_hashed(f"pair-{bucket}", keys, times)
                 yield _total("pairs", _histogram(times))
                 before, *figures = spread(columns[0][at], times)
                 none = np.zeros(len(before), np.uint64)
-                yield _parts("stat", before, [before, none, *figures], bits, 40)
+                yield _parts("stat", before, [before, none, *figures], bits, coded.value, 40)
                 words, _, preceded = _summed(columns[1][at], np.ones(len(at), np.uint64))
                 none = np.zeros(len(words), np.uint64)
-                yield _parts("stat", words, [words, preceded, none, none, none, none], bits, 40)
+                yield _parts("stat", words, [words, preceded, none, none, none, none], bits, coded.value, 40)
             else:
                 keys, _, *sums = _summed(columns[0], *columns[1:])
                 _write(folder, f"stat-{bucket}", {"keys": keys}, *sums)
@@ -353,7 +404,7 @@ def _total(kind: str, figures: list[int]) -> pa.RecordBatch:
                                        pa.array([",".join(map(str, figures)).encode()], pa.binary())], ["kind", "bucket", "data"])
 
 
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], list[np.ndarray]]]:
+def _grouped(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[tuple[str, int], list[np.ndarray]]]:
     key, held = None, []
     for batch in batches:
         for kind, bucket, data in zip(*batch.columns):
@@ -362,7 +413,7 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int
                 yield key, [np.concatenate(c) for c in zip(*held)]
                 held = []
             key = here
-            held.append(_unpacked(data.as_py()))
+            held.append(_unpacked(data.as_py(), frequent))
     if held:
         yield key, [np.concatenate(c) for c in zip(*held)]
 
@@ -376,7 +427,7 @@ def scored(texts: DataFrame, model: TrigramModel) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict = {}
-        for batch, first, words, before, bounds in _tokens(batches):
+        for batch, first, words, before, bounds in _tokens(batches, SCORED_BYTES):
             seen, chance = model.score(cache, words, before, _earlier(before, bounds))
             base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             starts, count = bounds[:-1], np.diff(bounds)

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from isobar.llm import language_model
-from isobar.llm.language_model import TrigramModel, scored, train
+from isobar.llm.language_model import TrigramModel, _found, scored, train
 
 
 def tokens_of(text):
@@ -65,3 +66,12 @@ def test_folders_that_workers_cannot_map_are_refused(spark, corpus, monkeypatch)
     monkeypatch.setattr(language_model, "scratch_folder", lambda *_: "hdfs://store/model")
     with pytest.raises(ValueError, match="mounted"):
         train(spark.createDataFrame(corpus, "doc_id long, text string"))
+
+
+def test_keys_are_found_by_their_cells():
+    draw = np.random.default_rng(4)
+    keys = np.unique(np.concatenate((draw.integers(0, 2 ** 40, 3_000, np.uint64), 77 * 2 ** 24 + draw.integers(0, 2 ** 10, 300, np.uint64))))
+    cells = np.searchsorted(keys >> np.uint64(24), np.arange(2 ** 16 + 1, dtype=np.uint64)).astype(np.uint32)
+    wanted = np.concatenate((keys, keys + np.uint64(1), [np.uint64(0), np.uint64(2 ** 40 - 1)]))
+    at, same = _found(cells, (keys >> np.uint64(8)).astype(np.uint16), keys.astype(np.uint8), wanted << np.uint64(24))
+    assert np.array_equal(same, np.isin(wanted, keys)) and np.array_equal(keys[at[same]], wanted[same])
