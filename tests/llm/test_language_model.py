@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from isobar.llm import language_model
-from isobar.llm.language_model import TrigramModel, _found, scored, train
+from isobar.llm.language_model import TrigramModel, _codes, _found, _packed, _unpacked, scored, train
 
 
 def tokens_of(text):
@@ -68,6 +68,16 @@ def test_folders_that_workers_cannot_map_are_refused(spark, corpus, monkeypatch)
         train(spark.createDataFrame(corpus, "doc_id long, text string"))
 
 
+def test_frequent_words_take_two_bytes_and_others_stay_whole():
+    draw = np.random.default_rng(3)
+    frequent = np.concatenate((np.array([2 ** 64 - 1], np.uint64), draw.integers(0, 2 ** 40, 2_000, np.uint64)))
+    rare = draw.integers(0, 2 ** 40, 50, np.uint64)
+    columns = [draw.choice(frequent[1:], 5_000), np.concatenate((rare, draw.choice(frequent[1:], 4_950))), draw.integers(1, 4, 5_000, np.uint64)]
+    data = _packed(columns, frequent, _codes(frequent))
+    assert all(np.array_equal(a, b) for a, b in zip(_unpacked(data, frequent), columns))
+    assert len(data) < 5_000 * 4.5
+
+
 def test_keys_are_found_by_their_cells():
     draw = np.random.default_rng(4)
     keys = np.unique(np.concatenate((draw.integers(0, 2 ** 40, 3_000, np.uint64), 77 * 2 ** 24 + draw.integers(0, 2 ** 10, 300, np.uint64))))
