@@ -185,6 +185,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY, "n_shingles", "matches", "profile", "prefix"))
     classes = stored(described.where("n_shingles > 0").groupBy("set_id").agg(best.alias("best"))
                      .select("set_id", "best.*").drop("col1"), "shingle-classes")
+    # the classes hold one prefix for each set; those of the single documents would only fill the disk from here on
+    owners = stored(described.select("doc_id", KEY, "n_shingles", "set_id"), "shingle-sets")
+    dropped(described)
 
     places = classes.select("set_id", "n_shingles", "matches", F.posexplode("prefix").alias("place", "shingle"))
     places = places.withColumn("place", F.col("place") + 1)
@@ -222,7 +225,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     alone = classes.select("set_id", F.col("doc_id").alias("lowest"))
     found = alone.join(found, "set_id", "left").select("set_id", F.coalesce("component_id", "lowest").alias("component_id"),
                                                        F.coalesce("part", "set_id").alias("group_id"))
-    return (described.join(stored(found, "set-components"), "set_id", "left")
+    return (owners.join(stored(found, "set-components"), "set_id", "left")
             .select("doc_id", KEY, "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
                     .alias("component_id"), "group_id"))

@@ -54,6 +54,33 @@ def _minimisers(texts: DataFrame, seed_words: int, length: int) -> DataFrame:
     return on_workers(texts, choose, SEED)
 
 
+def _of_several_documents(starts: DataFrame) -> DataFrame:
+    """The rows whose seed more than one document has.
+
+    Rows are sorted by seed and doc_id over all tasks, so a seed in very many documents spreads over several. A task keeps the
+    seeds that it begins and ends with, as another may hold the rest of them; one kept in vain repeats nothing later on.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = waiting = None  # the last seed that is kept, and the rows of one that has a single document so far
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if waiting is not None:
+                batch = pa.concat_batches([waiting, batch])
+            seeds, docs = (batch.column(c).to_numpy() for c in ("seed", "doc_id"))
+            known = seeds[0] if known is None else known
+            first = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1])))
+            end = np.concatenate((first[1:], [len(seeds)]))
+            several = (docs[first] != docs[end - 1]) | (seeds[first] == known)
+            known, waiting = (seeds[-1], None) if several[-1] else (known, batch.slice(first[-1]))
+            yield batch.filter(pa.array(np.repeat(several, end - first)))
+        if waiting is not None:
+            yield waiting
+
+    order = ["seed", "doc_id"]
+    return on_workers(starts.repartitionByRange(*order).sortWithinPartitions(*order), keep, SEED)
+
+
 def _suffixes(texts: DataFrame, starts: DataFrame, seed_words: int, context: int) -> DataFrame:
     """Each kept suffix with the words that its windows have after its seed and, nearest first, before it (32 bits a word)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +185,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     context = length - seed_words
     texts = keyed(docs).where("doc_id is not null")
     starts = stored(_minimisers(texts, seed_words, length), "minimisers")
-    common = starts.groupBy("seed").agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id")).where("low_id < high_id").select("seed")
-    suffixes = stored(_suffixes(texts, starts.join(common, "seed"), seed_words, context), "suffixes")
+    suffixes = stored(_suffixes(texts, _of_several_documents(starts), seed_words, context), "suffixes")
     dropped(starts)
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from isobar.llm.ngram_join import near_duplicates
+from isobar.session import checkpoint_root
 
 
 def components(rows, size, percent):
@@ -37,3 +40,13 @@ def test_empty_table_and_rows_without_id(spark):
     rows = [(None, "a b c"), (None, None), (3, "a b c"), (3, "a b c"), (2, "d")]
     got = near_duplicates(spark.createDataFrame(rows, schema)).select("doc_id", "component_id").collect()
     assert sorted(map(str, map(tuple, got))) == ["(2, 2)", "(3, 3)", "(3, 3)", "(None, 3)", "(None, None)"]
+
+
+def test_prefixes_of_single_documents_do_not_stay_on_disk(spark, corpus):
+    def stored_prefixes():
+        return {f for f in os.listdir(checkpoint_root(spark)) if f.startswith("shingle-prefixes")}
+
+    before = stored_prefixes()
+    found = near_duplicates(spark.createDataFrame(corpus, "doc_id long, text string"))
+    assert stored_prefixes() <= before
+    assert found.count() == len(corpus)

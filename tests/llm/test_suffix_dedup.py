@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from isobar.llm.suffix_dedup import _windows, repeated_passages, without_passages
+from isobar.llm.suffix_dedup import SEED, _of_several_documents, _windows, repeated_passages, without_passages
 
 
 def test_passages_agree_with_a_search_for_every_window(spark, corpus):
@@ -61,3 +62,18 @@ def test_neighbours_limit_the_windows():
     found = _windows(pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.binary() if c in ("after", "before") else pa.int32() if c in ("start", "low", "high")
                                                                   else pa.int64()) for c in rows[0]])), 10)
     assert Counter(found.column("doc_id").to_pylist()) == {1: 11, 2: 11, 3: 5, 4: 11}  # the last may have a neighbour in another batch
+
+
+def test_seeds_of_several_documents_are_kept_and_a_frequent_one_spreads_over_tasks(spark):
+    rows = [(doc, doc, 5, 0, 0, 25) for doc in range(20_000)] + [(7, 7, seed, at, 0, 25) for seed in range(100, 400) for at in range(3)]
+    rows += [(doc, doc, seed, 9, 0, 25) for seed in range(500, 600) for doc in (3, 4)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = _of_several_documents(spark.createDataFrame(rows, SEED)).select("seed", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    times = Counter(r.seed for r in kept)
+    assert times[5] == 20_000 and all(times[seed] == 2 for seed in range(500, 600))
+    tasks = Counter(r.task for r in kept if r.seed == 5)
+    assert len(tasks) > 4 and max(tasks.values()) < 10_000
+    assert sum(seed in times for seed in range(100, 400)) <= 2 * 8  # only those at the borders of tasks
