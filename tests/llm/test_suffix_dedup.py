@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from isobar.llm.suffix_dedup import SEED, _of_several_documents, _windows, repeated_passages, without_passages
+from isobar.llm.jobs import keyed
+from isobar.llm.suffix_dedup import SEED, _minimisers, _of_several_documents, _windows, repeated_passages, without_passages
 
 
 def test_passages_agree_with_a_search_for_every_window(spark, corpus):
@@ -77,3 +78,20 @@ def test_seeds_of_several_documents_are_kept_and_a_frequent_one_spreads_over_tas
     tasks = Counter(r.task for r in kept if r.seed == 5)
     assert len(tasks) > 4 and max(tasks.values()) < 10_000
     assert sum(seed in times for seed in range(100, 400)) <= 2 * 8  # only those at the borders of tasks
+
+
+def test_words_said_over_and_over_are_compared_once(spark):
+    """Texts that repeat a word, a pair or a longer phrase, made up for the test, against a search for every window."""
+    phrase, other = [f"p{i}" for i in range(60)], [f"q{i}" for i in range(30)]
+    texts = {1: ["a"] * 300, 2: other + ["a"] * 700 + other, 3: ["a", "b"] * 200, 4: other + ["b", "a"] * 300 + ["c"] + ["a", "b"] * 40,
+             5: phrase + other + phrase, 6: other[::-1] + phrase + ["d"] + phrase[:55] + other + phrase[5:], 7: ["e"] * 400, 8: phrase * 9,
+             9: ["a"] * 49 + ["f"] + ["a"] * 50, 10: phrase[:30] * 8}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    rows = Counter(r.doc_id for r in _minimisers(keyed(docs), 25, 50).collect())
+    assert max(rows[d] for d in (1, 2, 3, 7)) < 20 and rows[4] < 30
+    found, first = {r.doc_id: r.spans for r in repeated_passages(docs).collect()}, {}
+    for doc, text in texts.items():
+        windows = [tuple(text[i:i + 50]) for i in range(len(text) - 49)]
+        want = {j for i, w in enumerate(windows) if first.setdefault(w, doc) < doc for j in range(i, i + 50)}
+        assert {j for a, b in found.get(doc, []) for j in range(a, b)} == want, doc
+    assert set(found) == {2, 4, 6, 8, 9}
