@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -58,7 +58,8 @@ def _tokens(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -
 
 
 def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9FB21C651E98DF25) + mix(words))
+    """Keys of pairs; both sides are hashes themselves, so one round of mixing is enough."""
+    return mix(before * np.uint64(0x9FB21C651E98DF25) + words)
 
 
 def _earlier(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ def _earlier(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _triple_keys(contexts: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
     """Keys that lie in the bucket of their context, the pair of words before."""
-    keys = mix(contexts * np.uint64(0x9FB21C651E98DF25) + mix(words))
+    keys = mix(contexts * np.uint64(0x9FB21C651E98DF25) + words)
     return contexts >> np.uint64(64 - bits) << np.uint64(64 - bits) | keys >> np.uint64(bits) if bits else keys
 
 
@@ -79,10 +80,36 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.empty(0, np.int64)
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and the place of each before.
+
+    The places are sorted as the lowest bits of the keys, which takes half the time of ``np.argsort``. Where keys
+    differ only in the bits that the places take, these few are put in order by a full sort.
+    """
+    if not len(keys):
+        return keys, np.empty(0, np.int64)
+    low = len(keys).bit_length()
+    spare = min(64 - int(keys.max()).bit_length(), 63)
+    order = _placed(keys << np.uint64(spare), low)
+    found = keys[order]
+    if low > spare and (found[1:] < found[:-1]).any():
+        order = np.argsort(keys)
+        found = keys[order]
+    return found, order
+
+
+def _placed(keys: np.ndarray, low: int) -> np.ndarray:
+    """Places of the keys in the order of all but their ``low`` lowest bits, which hold the places meanwhile."""
+    keys = keys >> np.uint64(low) << np.uint64(low)
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= np.uint64((1 << low) - 1)
+    return keys.view(np.int64)
+
+
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys, the place of one row of each, and the values summed by key."""
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys, order = _sorted(keys)
     first = _changes(keys)
     return keys[first], order[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
@@ -162,14 +189,49 @@ def _parts(kind: str, keys: np.ndarray, columns: list[np.ndarray], bits: int, fr
     """One row for each bucket that the sorted keys fall in."""
     buckets = (keys >> np.uint64(key_bits - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
     first = _changes(buckets)
-    found, codes, data = buckets[first], _codes(frequent), []
-    for a, b in zip(first, [*first[1:], len(keys)]):
-        order = np.argsort(columns[0][a:b])
-        data.append(_packed([c[a:b][order] for c in columns], frequent, codes))
+    found, codes = buckets[first], _codes(frequent)
+    data = [_packed([c[a:b] for c in columns], frequent, codes) for a, b in zip(first, [*first[1:], len(keys)])]
     return pa.RecordBatch.from_arrays([pa.array([kind] * len(found), pa.string()), pa.array(found.astype(np.int32)),
                                        pa.array(data, pa.binary())], ["kind", "bucket", "data"])
 
 
+def _handed_on(kind: str, keys: np.ndarray, columns: list[np.ndarray], times: np.ndarray | None, bits: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``columns`` by the buckets of their keys, with how often each occurs (``times``, or once).
+
+    One sort puts rows of a bucket together, in it those with the same first word, which compress well, and among
+    these equal rows, which become one. A few equal rows may stay apart; their counts are added up in the bucket.
+    """
+    near = (columns[0] >> _SHORT & np.uint64(0xFFFF)) << np.uint64(48 - bits)
+    rest = (keys ^ columns[-1]) * np.uint64(0x9FB21C651E98DF25) >> np.uint64(bits + 16)
+    bucket = keys >> np.uint64(64 - bits) << np.uint64(64 - bits) if bits else np.uint64(0)
+    order = _placed(bucket | near | rest, len(keys).bit_length())
+    columns = [c[order] for c in columns]
+    new = np.ones(len(keys), bool)
+    new[1:] = reduce(np.logical_or, [c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(new)
+    times = np.diff(first, append=len(keys)).astype(np.uint64) if times is None else np.add.reduceat(times[order], first)
+    return _parts(kind, keys[order[first]], [*(c[first] for c in columns), times], bits, frequent)
+
+
+def _kinds(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row, the same for equal rows, and one place of each number.
+
+    Most rows are of few kinds, so 16 bits tell them apart; only the others are sorted.
+    """
+    slots = (rows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+    holder = np.full(1 << 16, -1)
+    holder[slots] = np.arange(len(rows))
+    used = holder >= 0
+    first = holder[used]
+    code = (np.cumsum(used) - 1)[slots]
+    others = np.flatnonzero(rows[first][code] != rows) if len(rows) else slots
+    if len(others):
+        _, place, number = np.unique(rows[others], return_index=True, return_inverse=True)
+        code[others] = len(first) + number
+        first = np.concatenate((first, others[place]))
+    return code, first
+
+
 def _write(folder: str, name: str, keys: dict[str, np.ndarray], *values: np.ndarray) -> None:
     """Write a bucket's sorted keys and their values; each file appears at once and whole, also when a task runs again.
 
@@ -178,9 +240,7 @@ def _write(folder: str, name: str, keys: dict[str, np.ndarray], *values: np.ndar
     row = values[0].astype(np.uint64)
     for column in values[1:]:
         row = mix(row) + column.astype(np.uint64)
-    kinds, code = np.unique(row, return_inverse=True)
-    first = np.zeros(len(kinds), np.int64)
-    first[code] = np.arange(len(code))
+    code, first = _kinds(row)
     os.makedirs(folder, exist_ok=True)
     for part, array in {**keys, "code": code.astype(np.min_scalar_type(len(first))), "table": np.stack([v[first] for v in values])}.items():
         begun = f"{folder}/.{uuid.uuid4().hex}.npy"
@@ -201,12 +261,18 @@ def _found(cells: np.ndarray, stored_keys: np.ndarray, checks: np.ndarray, keys:
     step = 1 << int((end - at).max()).bit_length() >> 1
     while step:
         ahead = at + step
-        last = np.minimum(ahead, end) - 1
-        less = (stored_keys[last] < wanted) | (stored_keys[last] == wanted) & (checks[last] < check)
-        at = np.where((ahead <= end) & less, ahead, at)
+        at += step * ((stored_keys[np.minimum(ahead, end) - 1] < wanted) & (ahead <= end))
         step >>= 1
     place = np.minimum(at, len(stored_keys) - 1)
-    return place, (at < end) & (stored_keys[place] == wanted) & (checks[place] == check)
+    same = (at < end) & (stored_keys[place] == wanted)
+    # few keys of a cell share these 16 bits, so the last 8 are compared one after the other
+    behind = np.flatnonzero(same & (checks[place] < check))
+    while len(behind):
+        place[behind] += 1
+        behind = behind[place[behind] < end[behind]]
+        behind = behind[(stored_keys[place[behind]] == wanted[behind]) & (checks[place[behind]] < check[behind])]
+    place = np.minimum(place, len(stored_keys) - 1)
+    return place, same & (stored_keys[place] == wanted) & (checks[place] == check)
 
 
 @dataclass
@@ -236,9 +302,10 @@ class TrigramModel:
             cache[name] = np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
         return cache[name]
 
-    def _look_up(self, cache: dict, kind: str, keys: np.ndarray, key_bits: int, fields: int) -> np.ndarray:
-        """The values stored for sorted keys, a row for each field; 0 where a key is unknown."""
-        out = np.zeros((fields, len(keys)), np.int64)
+    def _look_up(self, cache: dict, kind: str, keys: np.ndarray, key_bits: int, unknown: list[float],
+                 figures: Callable[[np.ndarray], list[np.ndarray]] = list) -> np.ndarray:
+        """The figures made from the values stored for sorted keys, a row for each; ``unknown`` where a key is not stored."""
+        out = np.repeat(np.array(unknown, float)[:, None], len(keys), 1)
         buckets = (keys >> np.uint64(key_bits - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
         first = _changes(buckets)
         for bucket, a, b in zip(buckets[first].tolist(), first.tolist(), [*first[1:].tolist(), len(keys)]):
@@ -252,39 +319,67 @@ class TrigramModel:
                 at = np.minimum(np.searchsorted(stored_keys, keys[a:b]), len(stored_keys) - 1)
                 same = stored_keys[at] == keys[a:b]
             code, table = (self._array(cache, f"{kind}-{bucket}.{part}") for part in ("code", "table"))
-            out[:, a + np.flatnonzero(same)] = table[:, code[at[same]]]
+            known = np.flatnonzero(same)
+            code, known = code[at[known]], known + a
+            many = len(code) > table.shape[1]
+            for row, column in zip(out, figures(table if many else table[:, code])):
+                row[known] = column[code] if many else column
         return out
 
     @staticmethod
-    def _interpolated(count: np.ndarray, context: list[np.ndarray], lost: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Discounted counts, with what the context's counts lost spread as in ``lower``; unknown contexts: ``lower``."""
-        total, once, twice, more = context
-        whole = np.maximum(total, 1)
-        left = (lost[1] * once + lost[2] * twice + lost[3] * more) / whole
-        return np.where(total > 0, np.maximum(count - lost[np.minimum(count, 3)], 0) / whole + left * lower, lower)
-
-    def score(self, cache: dict, words: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token: how often it was seen in training, and its log10 probability after ``earlier``, ``before``."""
-        kinds, place = np.unique(np.concatenate((words, [BEGIN])), return_inverse=True)
-        seen, = self._look_up(cache, "word", kinds, 64, 1)
-        preceded, total, once, twice, more = self._look_up(
-            cache, "stat", kinds >> _SHORT, 40, 5)
-        lost = self.discounts(self.endings)
-        spread = max(1, self.pairs[4])
+    def _kept(lost: np.ndarray) -> Callable[[np.ndarray], list[np.ndarray]]:
+        """Makes discounted counts of counts."""
+        return lambda table: [np.maximum(table[0] - lost[np.minimum(table[0], 3).astype(np.int64)], 0)]
+
+    @staticmethod
+    def _shares(lost: np.ndarray) -> Callable[[np.ndarray], list[np.ndarray]]:
+        """Makes the sum of a context's counts and the share they lose of its last four values: the sum, and how many are 1, 2, and more."""
+        def shares(table: np.ndarray) -> list[np.ndarray]:
+            total, once, twice, more = table[-4:]
+            whole = np.where(total > 0, total, np.inf)
+            return [whole, np.where(total > 0, (lost[1] * once + lost[2] * twice + lost[3] * more) / whole, 1)]
+        return shares
+
+    def score(self, cache: dict, words: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: whether it was seen in training, and its log10 probability, first by word frequency, then by the model."""
+        unknown = [np.inf, 1]  # a context that was never seen leaves all to the order below
+        tokens, order = _sorted(np.append(words, BEGIN))
+        new = np.ones(len(tokens), bool)
+        new[1:] = tokens[1:] != tokens[:-1]
+        kinds, place = tokens[new], np.empty(len(tokens), np.int64)
+        place[order] = np.cumsum(new) - 1
+        word, begin = place[:-1], place[-1]
+        seen, = self._look_up(cache, "word", kinds, 64, [0])
+        base = np.log10((seen + 0.1) / (self.tokens + 0.1 * (self.words + 1)))
+        lost, spread = self.discounts(self.endings), max(1, self.pairs[4])
         free = (lost[1:] * [*self.endings[:2], self.endings[4] - sum(self.endings[:2])]).sum() / spread
-        lower = np.maximum(preceded - lost[np.minimum(preceded, 3)], 0) / spread + max(free, 1e-12) / (self.words + 1)
-        keys, pair_place = np.unique(_pair_keys(before >> _SHORT, words >> _SHORT), return_inverse=True)
-        count = self._look_up(cache, "pair", keys, 64, 1)[0][pair_place]
-        word = place[:-1]
-        context = np.where(before == BEGIN, place[-1], np.concatenate((place[-1:], word[:-1])))
-        chance = self._interpolated(count, [x[context] for x in (total, once, twice, more)], self.discounts(self.pairs), lower[word])
-        contexts = _pair_keys(earlier >> _SHORT, before >> _SHORT)
-        keys, triple_place = np.unique(_triple_keys(contexts, words >> _SHORT, self.bits), return_inverse=True)
-        count = self._look_up(cache, "triple", keys, 64, 1)[0][triple_place]
-        keys, context = np.unique(contexts, return_inverse=True)
-        found = self._look_up(cache, "context", keys, 64, 4)
-        chance = self._interpolated(count, [x[context] for x in found], self.discounts(self.triples), chance)
-        return seen[word], np.log10(chance)
+        pair_lost, triple_lost = self.discounts(self.pairs), self.discounts(self.triples)
+        preceded, total, left = self._look_up(cache, "stat", kinds >> _SHORT, 40, [0, *unknown],
+                                              lambda table: self._kept(lost)(table) + self._shares(pair_lost)(table))
+        lower = preceded / spread + max(free, 1e-12) / (self.words + 1)
+
+        starts = bounds[:-1]
+        context = np.append(begin, word[:-1])
+        context[starts] = begin
+        # a pair is the context of the token after it; the last key is the context of first tokens
+        pairs = _pair_keys(np.append(before, BEGIN) >> _SHORT, np.append(words, BEGIN) >> _SHORT)
+        keys, order = _sorted(pairs)
+        found = np.empty((3, len(pairs)))
+        found[0, order] = self._look_up(cache, "pair", keys, 64, [0], self._kept(pair_lost))[0]
+        for row, column in zip(found[1:], self._look_up(cache, "context", keys, 64, unknown, self._shares(triple_lost))):
+            row[order] = column
+        chance = found[0, :-1] / total[context] + left[context] * lower[word]
+
+        def shifted(values: np.ndarray) -> np.ndarray:
+            values = np.append(values[-1], values[:-2])
+            values[starts] = values[0]
+            return values
+
+        keys, order = _sorted(_triple_keys(shifted(pairs), words >> _SHORT, self.bits))
+        count = np.empty(len(words))
+        count[order] = self._look_up(cache, "triple", keys, 64, [0], self._kept(triple_lost))[0]
+        chance = count / shifted(found[1]) + shifted(found[2]) * chance
+        return seen[word] > 0, base[word], np.log10(chance)
 
 
 def train(texts: DataFrame) -> TrigramModel:
@@ -305,14 +400,12 @@ def train(texts: DataFrame) -> TrigramModel:
         def counted_words() -> pa.RecordBatch:
             words = np.concatenate(seen)
             seen.clear()
-            kinds, _, times = _summed(words, np.ones(len(words), np.int64))
-            return _parts("word", kinds, [kinds, times], bits, coded.value)
+            return _handed_on("word", words, [words], None, bits, coded.value)
 
         def counted() -> pa.RecordBatch:
             words, before, earlier = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            keys, at, times = _summed(_triple_keys(_pair_keys(earlier, before), words, bits), np.ones(len(words), np.int64))
-            return _parts("triple", keys, [earlier[at], before[at], words[at], times], bits, coded.value)
+            return _handed_on("triple", _pair_keys(earlier, before), [earlier, before, words], None, bits, coded.value)
 
         for _, _, words, before, bounds in _tokens(batches):
             if share == 0:
@@ -358,8 +451,8 @@ def train(texts: DataFrame) -> TrigramModel:
                 write_hashed(f"context-{bucket}", keys, *figures)
                 before, words = columns[1][at], columns[2][at]
                 # nothing comes before the start of a text, so pairs there keep their own counts
-                keys, at, preceded = _summed(_pair_keys(before, words), np.where(before == BEGIN >> _SHORT, times, np.uint64(1)))
-                yield _parts("pair", keys, [before[at], words[at], preceded], bits, coded.value)
+                preceded = np.where(before == BEGIN >> _SHORT, times, np.uint64(1))
+                yield _handed_on("pair", _pair_keys(before, words), [before, words], preceded, bits, coded.value)
             elif kind == "pair":
                 keys, at, times = _summed(_pair_keys(columns[0], columns[1]), columns[2])
                 write_hashed(f"pair-{bucket}", keys, times)
@@ -428,12 +521,11 @@ def scored(texts: DataFrame, model: TrigramModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict = {}
         for batch, first, words, before, bounds in _tokens(batches, SCORED_BYTES):
-            seen, chance = model.score(cache, words, before, _earlier(before, bounds))
-            base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
+            known, base, chance = model.score(cache, words, before, bounds)
             starts, count = bounds[:-1], np.diff(bounds)
             score = np.add.reduceat(chance, starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:first + len(count)], pa.array(count), pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)),
+                [batch.column("doc_id")[first:first + len(count)], pa.array(count), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                  pa.array(np.full(len(count), model.tokens)), pa.array(np.add.reduceat(base, starts)), pa.array(score),
                  pa.array(10 ** np.minimum(-score / count, 300))],
                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])

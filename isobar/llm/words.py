@@ -16,15 +16,18 @@ import pyarrow as pa
 
 #: Bytes of text hashed at once; one longer text forms a block of its own.
 BLOCK_BYTES = 2 << 20
+#: Bytes of words that are summed up at once, few enough for a processor's cache.
+_PIECE_BYTES = 1 << 15
 
 _BYTES = np.arange(256)
-_LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64)
+_LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 #: Bytes of words cut at ASCII white space, and of words made of ASCII letters, digits and all non-ASCII characters.
 NOT_SPACE = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 ALPHANUMERIC = (_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (
     (_BYTES >= 65) & (_BYTES <= 90))
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
+_BYTE_INVERSE = pow(_BYTE_BASE, -1, 1 << 64)
 _WORD_BASE = 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
 
@@ -42,10 +45,11 @@ def powers(base: int, count: int) -> np.ndarray:
 def mix(h: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser, so every bit of a hash depends on all bits of its input."""
     h = h ^ (h >> np.uint64(30))
-    h = h * np.uint64(0xBF58476D1CE4E5B9)
-    h = h ^ (h >> np.uint64(27))
-    h = h * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 @dataclass
@@ -86,8 +90,13 @@ def blocks(texts: pa.Array, lower: bool = True, letters: np.ndarray = NOT_SPACE,
         first = last
 
 
+def _translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes and a table of 256 one-byte values, in half the time."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def _hashed(first: int, data: np.ndarray, bounds: np.ndarray, lower: bool, letters: np.ndarray) -> Block:
-    inside = letters[data]
+    inside = _translated(data, letters)
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -96,12 +105,20 @@ def _hashed(first: int, data: np.ndarray, bounds: np.ndarray, lower: bool, lette
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     if not len(starts):
         return Block(first, np.empty(0, np.uint64), np.zeros(len(bounds), np.int64), starts, ends, data)
-    lengths = ends - starts
-    at = np.flatnonzero(inside)
-    place = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    code = (_LOWERED[data[at]] if lower else data[at].astype(np.uint64)) + np.uint64(1)
-    code *= powers(_BYTE_BASE, int(lengths.max()))[place]
-    hashes = mix(np.add.reduceat(code, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+    sums = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        begin = int(starts[a])
+        b = max(a + 1, int(np.searchsorted(ends, begin + _PIECE_BYTES, "right")))
+        size = int(ends[b - 1]) - begin
+        total = np.zeros(size + 1, np.uint64)
+        piece = data[begin:begin + size]
+        codes = (_translated(piece, _LOWERED) if lower else piece).astype(np.uint64) + np.uint64(1)
+        np.cumsum(codes * powers(_BYTE_BASE, size), out=total[1:])
+        places = starts[a:b] - begin
+        sums[a:b] = (total[ends[a:b] - begin] - total[places]) * powers(_BYTE_INVERSE, _PIECE_BYTES)[places]
+        a = b
+    hashes = mix(sums + (ends - starts).astype(np.uint64))
     return Block(first, hashes, np.searchsorted(starts, bounds), starts, ends, data)
 
 

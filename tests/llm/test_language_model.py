@@ -2,10 +2,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from isobar.llm import language_model
-from isobar.llm.language_model import TrigramModel, _codes, _found, _packed, _unpacked, scored, train
+from isobar.llm.language_model import TrigramModel, _codes, _found, _handed_on, _kinds, _packed, _sorted, _unpacked, scored, train
+from isobar.llm.words import blocks, mix
 
 
 def tokens_of(text):
@@ -85,3 +87,49 @@ def test_keys_are_found_by_their_cells():
     wanted = np.concatenate((keys, keys + np.uint64(1), [np.uint64(0), np.uint64(2 ** 40 - 1)]))
     at, same = _found(cells, (keys >> np.uint64(8)).astype(np.uint16), keys.astype(np.uint8), wanted << np.uint64(24))
     assert np.array_equal(same, np.isin(wanted, keys)) and np.array_equal(keys[at[same]], wanted[same])
+
+
+@pytest.mark.parametrize("keys", [
+    np.random.default_rng(5).integers(0, 2 ** 64, 5_000, np.uint64),
+    np.random.default_rng(5).integers(0, 2 ** 40, 5_000, np.uint64) % np.uint64(700),
+    np.uint64(2 ** 63) + np.random.default_rng(5).integers(0, 900, 5_000, np.uint64),
+    np.zeros(3, np.uint64), np.zeros(0, np.uint64)])
+def test_keys_are_sorted_with_their_places(keys):
+    found, order = _sorted(keys)
+    assert np.array_equal(found, np.sort(keys)) and np.array_equal(keys[order], found)
+    assert np.array_equal(np.sort(order), np.arange(len(keys)))
+
+
+def test_equal_rows_of_values_share_a_number():
+    draw = np.random.default_rng(6)
+    rows = np.concatenate((draw.integers(1, 5, 3_000, np.uint64), draw.integers(0, 2 ** 64, 100_000, np.uint64)))
+    code, first = _kinds(rows)
+    assert np.array_equal(rows[first][code], rows) and len(first) == len(np.unique(rows))
+
+
+@pytest.mark.parametrize("bits", [0, 5])
+def test_tasks_hand_on_equal_runs_once(bits):
+    draw = np.random.default_rng(7)
+    kinds = draw.integers(0, 2 ** 40, (3, 400), np.uint64)
+    drawn = draw.integers(0, 400, 9_000)
+    keys = draw.integers(0, 2 ** 64, 400, np.uint64)
+    frequent = np.concatenate((np.array([2 ** 64 - 1], np.uint64), kinds[0, :50]))
+    parts = _handed_on("triple", keys[drawn], list(kinds[:, drawn]), None, bits, frequent)
+    got, rows = Counter(), 0
+    for bucket, data in zip(parts.column("bucket").to_pylist(), parts.column("data").to_pylist()):
+        *words, times = _unpacked(data, frequent)
+        rows += len(times)
+        for *run, n in zip(*(w.tolist() for w in words), times.tolist()):
+            got[bucket, *run] += n
+    wanted = Counter((int(keys[i]) >> 64 - bits, *kinds[:, i].tolist()) for i in drawn.tolist())
+    assert got == wanted and rows == len(wanted)
+
+
+def test_words_have_the_same_hash_wherever_they_stand():
+    words = ["a", "Bc", "\u00fc" * 30_000, "def", "x" * 70_000]
+    alone = [next(blocks(pa.array([w]))).hashes[0] for w in words]
+    text = " ".join(w for _ in range(3_000) for w in words[:2]) + " " + " ".join(words)
+    found = next(blocks(pa.array(["", text]))).hashes
+    assert found.tolist() == alone[:2] * 3_000 + alone
+    # the sum of (byte + 1) * base ** place and the length, mixed
+    assert alone[1] == mix(np.array([99 + 100 * 0x9E3779B97F4A7C15 + 2 & 2 ** 64 - 1], np.uint64))[0]
